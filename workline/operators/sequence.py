@@ -146,3 +146,21 @@ def day_number(c: str | Column) -> Column:
     """Days since 1970-01-01 of a date column (an integer order key)."""
     col = F.col(c) if isinstance(c, str) else c
     return F.datediff(col, F.lit("1970-01-01").cast("date"))
+
+
+def running_max_before(df: DataFrame, order_col: str, value_col: str, width: int = 1 << 16) -> DataFrame:
+    """Largest ``value_col`` among rows with a smaller ``order_col``, over the whole table.
+
+    ``order_col`` is an integer with distinct values.  Rows are split into
+    ranges of ``width`` order values; each range takes a running maximum of its
+    own, and the maxima of all earlier ranges (one row per range) supply the
+    rest.  Adds ``prior_max`` (NULL for the first row).
+    """
+    b = df.withColumn("_bucket", F.floor(F.col(order_col) / F.lit(width)).cast("long"))
+    w = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    inner = b.withColumn("_in", F.max(value_col).over(w))
+    tops = b.groupBy("_bucket").agg(F.max(value_col).alias("_bmax"))
+    wb = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offs = tops.select("_bucket", F.max("_bmax").over(wb).alias("_off"))
+    out = inner.join(offs, "_bucket")
+    return out.withColumn("prior_max", F.greatest("_in", "_off")).drop("_bucket", "_in", "_off")
