@@ -164,3 +164,45 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, width: int
     offs = tops.select("_bucket", F.max("_bmax").over(wb).alias("_off"))
     out = inner.join(offs, "_bucket")
     return out.withColumn("prior_max", F.greatest("_in", "_off")).drop("_bucket", "_in", "_off")
+
+
+def ordered_prefix(df: DataFrame, key: str, order_col: str, sums: dict[str, Column],
+                   track: tuple[str, Column] | None = None, hot: DataFrame | None = None,
+                   width: int = 1 << 12) -> DataFrame:
+    """Exclusive running sums per key in ``order_col`` order, and optionally a running minimum.
+
+    For each name ``n`` in ``sums`` adds ``n_before``: the sum of that delta over
+    the key's earlier rows.  With ``track = (n, dip)``, adds ``min_before``: the
+    minimum over earlier rows of (inclusive running sum of ``n``) minus ``dip``,
+    NULL on a key's first row.  Keys listed in ``hot`` are split into ranges of
+    ``width`` order values, each windowed separately and stitched with per-range
+    offsets, so a key holding a large share of rows never fills one task.
+    """
+    names = list(sums)
+    base = df.select("*", *[e.alias(f"_d_{n}") for n, e in sums.items()],
+                     *( [track[1].alias("_dip")] if track else []))
+    if hot is not None:
+        base = base.join(F.broadcast(hot), key, "left").withColumn(
+            "_sub", F.when(F.col("_hot"), F.floor(F.col(order_col) / F.lit(width))).otherwise(F.lit(0)).cast("long")
+        ).drop("_hot")
+    else:
+        base = base.withColumn("_sub", F.lit(0).cast("long"))
+    w_ex = Window.partitionBy(key, "_sub").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    w_in = Window.partitionBy(key, "_sub").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    loc = base.select("*", *[F.coalesce(F.sum(f"_d_{n}").over(w_ex), F.lit(0)).alias(f"_le_{n}") for n in names],
+                      *([(F.sum(f"_d_{track[0]}").over(w_in) - F.col("_dip")).alias("_v")] if track else []))
+    if track:
+        loc = loc.withColumn("_lm", F.min("_v").over(w_ex))
+    subs = loc.groupBy(key, "_sub").agg(*[F.sum(f"_d_{n}").alias(f"_t_{n}") for n in names],
+                                        *([F.min("_v").alias("_mn")] if track else []))
+    wb = Window.partitionBy(key).orderBy("_sub").rowsBetween(Window.unboundedPreceding, -1)
+    subs = subs.select(key, "_sub", *[F.coalesce(F.sum(f"_t_{n}").over(wb), F.lit(0)).alias(f"_o_{n}") for n in names],
+                       *([F.col("_mn")] if track else []))
+    if track:
+        subs = subs.withColumn("_mb", F.min(F.col(f"_o_{track[0]}") + F.col("_mn")).over(wb)).drop("_mn")
+    out = loc.join(subs, [key, "_sub"])
+    cols = [c for c in df.columns]
+    extra = [(F.col(f"_o_{n}") + F.col(f"_le_{n}")).alias(f"{n}_before") for n in names]
+    if track:
+        extra.append(F.least(F.col("_mb"), F.col(f"_o_{track[0]}") + F.col("_lm")).alias("min_before"))
+    return out.select(*cols, *extra)

@@ -22,9 +22,9 @@ BASE_CONF = {
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None, app_name: str = "workline",
-                  extra: dict | None = None) -> SparkSession:
+                  extra: dict | None = None, driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.master(master).appName(app_name).config("spark.driver.memory", driver_memory)
     for key, value in BASE_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -50,3 +50,17 @@ def scratch_root(spark: SparkSession) -> str:
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
     return path.rstrip("/")
+
+
+def cut_lineage(df):
+    """Materialize ``df`` in the shared checkpoint folder and return a frame reading it.
+
+    Used after expensive ordered passes that several later branches reuse, so
+    the plan stays small and a lost executor recomputes from the checkpoint
+    rather than from the source tables.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(scratch_root(spark))
+    return df.checkpoint(eager=True)

@@ -5,7 +5,12 @@ Files are always read with these schemas; nothing is inferred.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+import re
+
+from pyspark.sql.types import (
+    BooleanType, DataType, DateType, DecimalType, DoubleType, IntegerType, LongType, StringType, StructField,
+    StructType, TimestampNTZType, TimestampType,
+)
 
 _DDL = {
     "employees": "emp_no BIGINT, birth_date DATE, first_name STRING, last_name STRING, "
@@ -26,7 +31,23 @@ _DDL = {
     "customer": "c_custkey BIGINT, c_name STRING, c_nationkey INT, c_mktsegment STRING",
 }
 
-SCHEMAS: dict[str, StructType] = {name: StructType.fromDDL(ddl) for name, ddl in _DDL.items()}
+_SIMPLE: dict[str, DataType] = {
+    "BIGINT": LongType(), "INT": IntegerType(), "STRING": StringType(), "DATE": DateType(),
+    "TIMESTAMP": TimestampType(), "TIMESTAMP_NTZ": TimestampNTZType(), "DOUBLE": DoubleType(),
+    "BOOLEAN": BooleanType(),
+}
+
+
+def _parse(ddl: str) -> StructType:
+    """Build a StructType from ``name TYPE, ...`` without needing a running session."""
+    fields = []
+    for name, typ in re.findall(r"(\w+) (\w+(?:\(\d+,\d+\))?)", ddl):
+        m = re.fullmatch(r"DECIMAL\((\d+),(\d+)\)", typ)
+        fields.append(StructField(name, DecimalType(int(m[1]), int(m[2])) if m else _SIMPLE[typ], True))
+    return StructType(fields)
+
+
+SCHEMAS: dict[str, StructType] = {name: _parse(ddl) for name, ddl in _DDL.items()}
 
 HISTORY_TABLES = ("salaries", "dept_emp", "titles", "dept_manager")
 
