@@ -11,7 +11,7 @@ from workline.functions.dates import as_of_date
 from workline.functions.text import fold_trimmed, nfc_lower_trim
 from workline.operators.sequence import day_number, running_max_before, running_sum_by_value
 from workline.session import scratch_root
-from workline.sources.schemas import HISTORY_TABLES, REQUEST_KIND
+from workline.sources.schemas import HISTORY_TABLES, VALUE_COLUMN
 from workline.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
@@ -19,47 +19,54 @@ DEFAULT_AS_OF = dt.date(2026, 1, 1)
 ISSUES = ["REPEATED_ROW", "NULL_TO_DATE", "REVERSED", "ZERO_LENGTH", "MULTIPLE_CURRENT", "OVERLAP"]
 
 
-def overlapping_pairs(history: DataFrame) -> DataFrame:
-    """Per employee, the number of unordered pairs of rows whose intervals share a day.
+def overlapping_pairs(history: DataFrame, keys: tuple[str, ...] = ("emp_no",)) -> DataFrame:
+    """Per key, the number of unordered pairs of rows whose intervals share a day.
 
     Rows need ``from_date < to_date``.  With ``C(t)`` the number of rows starting
     before ``t``, the count is ``sum_i C(to_i) - n(n+1)/2``; ``C`` comes from a
     bucketed running count over start days, so no pairs are ever formed.
     """
+    k = list(keys)
     v = history.where(F.col("from_date") < F.col("to_date"))
-    starts = v.select("emp_no", day_number("from_date").alias("_day"), F.lit(1).alias("_s"), F.lit(0).alias("_q"))
-    probes = v.select("emp_no", (day_number("to_date") - 1).alias("_day"), F.lit(0).alias("_s"), F.lit(1).alias("_q"))
-    cum = running_sum_by_value(starts.unionByName(probes), ["emp_no"], "_day",
+    starts = v.select(*k, day_number("from_date").alias("_day"), F.lit(1).alias("_s"), F.lit(0).alias("_q"))
+    probes = v.select(*k, (day_number("to_date") - 1).alias("_day"), F.lit(0).alias("_s"), F.lit(1).alias("_q"))
+    cum = running_sum_by_value(starts.unionByName(probes), k, "_day",
                                {"s": F.col("_s").cast("long"), "q": F.col("_q").cast("long")})
-    g = cum.groupBy("emp_no").agg(F.sum(F.col("q") * F.col("cum_s")).alias("_cross"), F.sum("s").alias("_n"))
-    return g.select("emp_no", (F.col("_cross") - F.col("_n") * (F.col("_n") + 1) / 2).cast("bigint").alias("overlap"))
+    g = cum.groupBy(*k).agg(F.sum(F.col("q") * F.col("cum_s")).alias("_cross"), F.sum("s").alias("_n"))
+    return g.select(*k, (F.col("_cross") - F.col("_n") * (F.col("_n") + 1) / 2).cast("bigint").alias("overlap"))
 
 
-def interval_defects(history: DataFrame, table_name: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Counts of interval defects per employee of one history table, one row per issue found."""
-    repeats = (history.groupBy(*history.columns).count().groupBy("emp_no")
-               .agg(F.sum(F.col("count") - 1).alias("REPEATED_ROW")))
-    d = history.distinct()
-    per = d.groupBy("emp_no").agg(
+def interval_defects(history: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Counts of interval defects per (table_name, emp_no), one row per issue found.
+
+    ``history`` has ``table_name, emp_no, value, from_date, to_date``.  One
+    grouping on every column yields both the distinct rows and their copy
+    counts, so repeats and the per-row defects cost a single shuffle.
+    """
+    k = ["table_name", "emp_no"]
+    rows = history.groupBy(*history.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per = rows.groupBy(*k).agg(
+        F.sum(F.col("_copies") - 1).alias("REPEATED_ROW"),
         F.sum(F.col("to_date").isNull().cast("long")).alias("NULL_TO_DATE"),
         F.sum((F.col("to_date") < F.col("from_date")).cast("long")).alias("REVERSED"),
         F.sum((F.col("to_date") == F.col("from_date")).cast("long")).alias("ZERO_LENGTH"),
         F.sum((F.col("to_date") > F.lit(as_of)).cast("long")).alias("_cur"))
     per = per.withColumn("MULTIPLE_CURRENT", F.when(F.col("_cur") > 1, F.col("_cur")).otherwise(0))
-    ov = overlapping_pairs(d).withColumnRenamed("overlap", "OVERLAP")
-    wide = repeats.join(per, "emp_no", "full").join(ov, "emp_no", "full")
+    ov = overlapping_pairs(rows, tuple(k)).withColumnRenamed("overlap", "OVERLAP")
+    wide = per.join(ov, k, "left")
     stack = ", ".join(f"'{i}', coalesce(CAST({i} AS BIGINT), 0)" for i in ISSUES)
-    long = wide.selectExpr("emp_no", f"stack({len(ISSUES)}, {stack}) AS (issue, n)")
-    return long.where(F.col("n") > 0).select(F.lit(table_name).alias("table_name"), "emp_no", "issue", "n")
+    long = wide.selectExpr(*k, f"stack({len(ISSUES)}, {stack}) AS (issue, n)")
+    return long.where(F.col("n") > 0).select("table_name", "emp_no", "issue", "n")
 
 
 def history_integrity_report(tables: dict[str, DataFrame], as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Interval defects of every history table: repeats, NULL ends, reversed, zero-length, overlaps, multiple current."""
-    parts = [interval_defects(tables[n], n, as_of) for n in HISTORY_TABLES]
-    out = parts[0]
+    parts = [tables[n].select(F.lit(n).alias("table_name"), "emp_no", F.col(VALUE_COLUMN[n]).cast("string").alias("value"),
+                              "from_date", "to_date") for n in HISTORY_TABLES]
+    u = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        u = u.unionByName(p)
+    return interval_defects(u, as_of)
 
 
 def orphan_history_rows(employees: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
