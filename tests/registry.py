@@ -3,7 +3,7 @@
 import importlib
 from pathlib import Path
 
-MODULES = ["salary_reports", "headcount", "integrity", "courses", "maintenance", "reports", "prediction"]
+MODULES = ["salary_reports", "headcount", "integrity", "courses", "maintenance", "reports", "prediction", "table_ops"]
 SQL_DIR = Path(__file__).resolve().parents[1] / "workline" / "plans" / "sql"
 
 

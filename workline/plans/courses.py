@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from workline.functions.dates import as_of_date, birth_range
 from workline.functions.text import fold
 from workline.operators.keys import any_null, first_per_key, too_long
+from workline.operators.quality import duplicate_rows
 from workline.session import scratch_root
 from workline.sources.layout import (
     create_table_if_absent, read_partition_pruned, write_for_lookup, write_range_partitioned,
@@ -29,13 +30,7 @@ def duplicate_students(students: DataFrame) -> DataFrame:
     Strings match ignoring case, accents and normalization form; blanks count.
     Each group reports the smallest spelling by code point.
     """
-    keyed = students.select("teacher_no", "course_no", "birth_date", "student_name", "email",
-                            fold("student_name").alias("_kn"), fold("email").alias("_ke"))
-    g = keyed.groupBy("teacher_no", "course_no", "_kn", "_ke", "birth_date").agg(
-        F.count(F.lit(1)).alias("dup_count"), F.min("student_name").alias("student_name"),
-        F.min("email").alias("email"))
-    return g.where(F.col("dup_count") > 1).select("teacher_no", "course_no", "student_name", "email", "birth_date",
-                                                  "dup_count")
+    return duplicate_rows(students, ["teacher_no", "course_no", "student_name", "email", "birth_date"])
 
 
 def validate_students(raw: DataFrame, stored: DataFrame | None = None) -> DataFrame:
