@@ -206,3 +206,20 @@ def ordered_prefix(df: DataFrame, key: str, order_col: str, sums: dict[str, Colu
     if track:
         extra.append(F.least(F.col("_mb"), F.col(f"_o_{track[0]}") + F.col("_lm")).alias("min_before"))
     return out.select(*cols, *extra)
+
+
+def position_in_order(df: DataFrame, keys: list[str], date_col: str, tiebreak: list[Column],
+                      name: str = "pos") -> DataFrame:
+    """Number rows from 1 within ``keys``: latest ``date_col`` first, then by ``tiebreak``.
+
+    Rows before a given start day are counted with a bucketed running sum over
+    distinct days, so only rows sharing a key and a start day meet in one window
+    partition; a key with very many rows is never ranked in a single task.
+    """
+    d = df.withColumn("_day", -day_number(date_col))
+    per_day = running_sum_by_value(d, keys, "_day", {"_n": F.lit(1).cast("long")})
+    before = per_day.select(*keys, "_day", (F.col("cum__n") - F.col("_n")).alias("_before"))
+    w = Window.partitionBy(*keys, "_day").orderBy(*tiebreak)
+    within = d.withColumn("_rn", F.row_number().over(w))
+    return (within.join(before, [*keys, "_day"])
+            .withColumn(name, (F.col("_before") + F.col("_rn")).cast("long")).drop("_day", "_before", "_rn"))

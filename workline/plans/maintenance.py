@@ -29,12 +29,12 @@ import heapq
 import uuid
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workline.functions.dates import OPEN_END, as_of_date
 from workline.operators.keys import assign_next_keys
-from workline.operators.sequence import hot_keys, ordered_prefix
+from workline.operators.sequence import hot_keys, ordered_prefix, position_in_order
 from workline.operators.temporal import close_latest_open, current_rows
 from workline.session import cut_lineage, scratch_root
 from workline.sources.publish import publish_tables
@@ -74,9 +74,8 @@ def _ranked_current(history: DataFrame, value_col: str, as_of: dt.date, emps: Da
         "emp_no", value_col, "from_date", "to_date", F.lit(False).alias("_new"))
     if extra is not None:
         cur = cur.unionByName(extra)
-    w = Window.partitionBy("emp_no").orderBy(F.col("from_date").desc(), F.col(value_col).asc_nulls_first(),
-                                             F.col("to_date").asc())
-    return cur.withColumn("_pos", F.row_number().over(w))
+    return position_in_order(cur, ["emp_no"], "from_date", [F.col(value_col).asc_nulls_first(), F.col("to_date").asc()],
+                             "_pos")
 
 
 def _heap_closures(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -188,9 +187,8 @@ def replay_requests(tables: dict[str, DataFrame], hire: DataFrame | None, salary
         "emp_no", "salary", "from_date", "to_date",
         F.when(F.col("from_date") > F.lit(as_of), "H").when(F.col("from_date") == F.lit(as_of), "E")
         .otherwise("L").alias("cls"))
-    wcls = Window.partitionBy("emp_no", "cls").orderBy(F.col("from_date").desc(), F.col("salary").asc_nulls_first(),
-                                                       F.col("to_date").asc())
-    ranked = ranked.withColumn("pos", F.row_number().over(wcls))
+    ranked = position_in_order(ranked, ["emp_no", "cls"], "from_date",
+                               [F.col("salary").asc_nulls_first(), F.col("to_date").asc()])
     targets = (steps.where(F.col("is_h") | F.col("is_l"))
                .select("emp_no", "request_id", F.when(F.col("is_h"), "H").otherwise("L").alias("cls"),
                        F.when(F.col("is_h"), F.col("k")).otherwise(F.col("j_l")).alias("pos")))
