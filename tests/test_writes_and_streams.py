@@ -61,3 +61,31 @@ def test_top_k_plan_uses_take_ordered(spark, root):
     from workline.plans.salary_reports import top_salary_deviation_job
     plan = top_salary_deviation_job(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def _split_folder(spark, root):
+    """Copy the tables into folders; each request table becomes two files, the later one holding smaller ids."""
+    folder = tempfile.mkdtemp(prefix="split-")
+    t = Tables(spark, root)
+    for name in ("employees", "salaries", "dept_emp", "titles"):
+        t.get(name).write.parquet(f"{folder}/{name}.parquet")
+    for name in ("hire_requests", "salary_requests", "retire_requests"):
+        df = t.get(name)
+        mid = df.approxQuantile("request_id", [0.5], 0.0)[0]
+        df.where(F.col("request_id") > mid).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+        df.where(F.col("request_id") <= mid).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_stream_batches_in_any_order_equal_the_ordered_replay(spark, root):
+    from workline.plans.maintenance import replay_requests
+    folder = _split_folder(spark, root)
+    out = tempfile.mkdtemp(prefix="apply-")
+    got = st.apply_requests_stream(spark, folder, out, dt.date(2026, 1, 1), files_per_trigger=1)
+    t = Tables(spark, root)
+    want = replay_requests({n: t.get(n) for n in ("employees", "salaries", "dept_emp", "titles")},
+                           t.hire_requests, t.salary_requests, t.retire_requests, dt.date(2026, 1, 1))["outcomes"]
+    assert sorted(got.collect()) == sorted(want.select("request_id", "kind", "emp_no", "error_code").collect())
+    hourly = st.requests_per_hour_stream(spark, folder, tempfile.mkdtemp(prefix="hourly-"), files_per_trigger=1)
+    once = st.requests_per_hour_stream(spark, root, tempfile.mkdtemp(prefix="hourly-"))
+    assert sorted(hourly.collect()) == sorted(once.collect())

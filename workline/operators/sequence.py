@@ -177,16 +177,17 @@ def ordered_prefix(df: DataFrame, key: str, order_col: str, sums: dict[str, Colu
     NULL on a key's first row.  Keys listed in ``hot`` are split into ranges of
     ``width`` order values, each windowed separately and stitched with per-range
     offsets, so a key holding a large share of rows never fills one task.
+    Without ``hot`` every key is windowed whole, for keys known to be of
+    ordinary size.
     """
     names = list(sums)
+    if hot is None:
+        return _plain_prefix(df, key, order_col, sums, track)
     base = df.select("*", *[e.alias(f"_d_{n}") for n, e in sums.items()],
                      *( [track[1].alias("_dip")] if track else []))
-    if hot is not None:
-        base = base.join(F.broadcast(hot), key, "left").withColumn(
-            "_sub", F.when(F.col("_hot"), F.floor(F.col(order_col) / F.lit(width))).otherwise(F.lit(0)).cast("long")
-        ).drop("_hot")
-    else:
-        base = base.withColumn("_sub", F.lit(0).cast("long"))
+    base = base.join(F.broadcast(hot), key, "left").withColumn(
+        "_sub", F.when(F.col("_hot"), F.floor(F.col(order_col) / F.lit(width))).otherwise(F.lit(0)).cast("long")
+    ).drop("_hot")
     w_ex = Window.partitionBy(key, "_sub").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     w_in = Window.partitionBy(key, "_sub").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     loc = base.select("*", *[F.coalesce(F.sum(f"_d_{n}").over(w_ex), F.lit(0)).alias(f"_le_{n}") for n in names],
@@ -223,3 +224,19 @@ def position_in_order(df: DataFrame, keys: list[str], date_col: str, tiebreak: l
     within = d.withColumn("_rn", F.row_number().over(w))
     return (within.join(before, [*keys, "_day"])
             .withColumn(name, (F.col("_before") + F.col("_rn")).cast("long")).drop("_day", "_before", "_rn"))
+
+
+def _plain_prefix(df: DataFrame, key: str, order_col: str, sums: dict[str, Column],
+                  track: tuple[str, Column] | None) -> DataFrame:
+    """:func:`ordered_prefix` for keys of ordinary size: windows over the key alone.
+
+    Successive calls on the same key and order reuse one partitioning, so a
+    chain of passes costs one shuffle.
+    """
+    w_ex = Window.partitionBy(key).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    w_in = Window.partitionBy(key).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    out = df.select("*", *[F.coalesce(F.sum(e).over(w_ex), F.lit(0)).alias(f"{n}_before") for n, e in sums.items()],
+                    *([(F.sum(sums[track[0]]).over(w_in) - track[1]).alias("_v")] if track else []))
+    if track:
+        out = out.withColumn("min_before", F.min("_v").over(w_ex)).drop("_v")
+    return out

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,6 +134,8 @@ def quarantine_rule(df: DataFrame, history: bool) -> F.Column:
 def load_workforce_history(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Validate raw workforce tables, write clean tables and quarantined rows, and report counts.
 
+    ``out_dir`` must be a new folder: nothing already there is replaced.
+
     Clean tables keep one copy of repeated rows; quarantined rows keep every
     copy with a ``reason`` column.  Counts are read back from what was written.
     """
@@ -142,9 +145,9 @@ def load_workforce_history(tables: dict[str, DataFrame], out_dir: str) -> DataFr
         raw = tables[name]
         spark = raw.sparkSession
         tagged = raw.withColumn("reason", quarantine_rule(raw, name != "employees"))
-        tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine/{name}")
+        tagged.where(F.col("reason").isNotNull()).write.parquet(f"{out_dir}/quarantine/{name}")
         tagged.where(F.col("reason").isNull()).drop("reason").distinct() \
-            .write.mode("overwrite").parquet(f"{out_dir}/clean/{name}")
+            .write.parquet(f"{out_dir}/clean/{name}")
         stats.append(tagged.groupBy().agg(
             F.count(F.lit(1)).alias("rows_read"),
             F.sum(F.col("reason").isNotNull().cast("long")).alias("rows_quarantined"),
@@ -212,7 +215,7 @@ def history_consistency_report_job(spark: SparkSession, root: str, as_of=DEFAULT
 
 def load_workforce_history_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    out = out_dir or f"{scratch_root(spark)}/load_workforce_history"
+    out = out_dir or f"{scratch_root(spark)}/load_workforce_history/{uuid.uuid4().hex}"
     return load_workforce_history({n: t.get(n) for n in ("employees", *HISTORY_TABLES)}, out)
 
 

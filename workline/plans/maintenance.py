@@ -37,7 +37,7 @@ from workline.operators.keys import assign_next_keys
 from workline.operators.sequence import hot_keys, ordered_prefix, position_in_order
 from workline.operators.temporal import close_latest_open, current_rows
 from workline.session import cut_lineage, scratch_root
-from workline.sources.publish import publish_tables
+from workline.sources.publish import publish_tables, read_published
 from workline.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
@@ -99,6 +99,43 @@ def _heap_closures(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["emp_no", "kind", "ident"])
 
 
+def _ordered_steps(ev: DataFrame, hot: DataFrame | None) -> DataFrame:
+    """The three ordered passes of the replay over one employee's requests.
+
+    With ``hot`` the passes split those employees into request ranges;
+    without it each employee is windowed whole and the passes share one
+    partitioning.
+    """
+    # Pass 1: active count before each request (running sum minus running minimum).
+    a = ordered_prefix(ev, "emp_no", "request_id", {"c": F.col("d")}, ("c", F.lit(0)), hot)
+    active_before = F.col("c_before") - F.least(-F.col("c0"), F.col("min_before"))
+    a = a.withColumn("accepted", (F.col("kind") == "hire") | (active_before > 0)).drop("c_before", "min_before")
+    pop = F.col("accepted") & F.col("kind").isin("salary", "retire")
+    retired = F.col("accepted") & (F.col("kind") == "retire")
+
+    # Pass 2: position of each pop, and of each departure, among the employee's accepted ones.
+    b = ordered_prefix(a, "emp_no", "request_id", {"pops": pop.cast("int"), "rets": retired.cast("int")}, None, hot)
+    b = b.withColumns({"pop": pop, "k": F.col("pops_before") + 1, "j_ret": F.col("rets_before") + 1})
+    b = b.withColumn("is_h", F.col("pop") & (F.col("k") <= F.col("h0")))
+    d1 = F.when(F.col("pop") & ~F.col("is_h"), -1).otherwise(0)
+    d2 = F.when(F.col("accepted") & F.col("kind").isin("salary", "hire"), 1).otherwise(0)
+    b = b.withColumns({"d1": d1, "d2": d2})
+
+    # Pass 3: rows opened on the run date that are pending before each pop.
+    c = ordered_prefix(b, "emp_no", "request_id", {"p": F.col("d1") + F.col("d2")}, ("p", F.col("d2")), hot)
+    pending = F.col("p_before") - F.least(-F.col("e0"), F.col("min_before"))
+    c = c.withColumn("pending", pending)
+    c = c.withColumns({
+        "is_l": F.col("pop") & ~F.col("is_h") & (F.col("pending") == 0),
+        "is_p": F.col("pop") & ~F.col("is_h") & (F.col("pending") >= 1),
+        "j_l": F.greatest(F.lit(0), -F.col("e0") - F.least(F.col("min_before"), F.col("p_before") + F.col("d1"))),
+    })
+    c = c.withColumn("multi", F.col("is_p") & (F.col("pending") >= 2))
+    steps = c.select("emp_no", "request_id", "kind", "new_salary", "accepted", "pop", "k", "j_ret", "is_h", "is_l",
+                     "is_p", "j_l", "d2", "multi", "e0")
+    return steps
+
+
 def replay_requests(tables: dict[str, DataFrame], hire: DataFrame | None, salary: DataFrame | None,
                     retire: DataFrame | None, as_of: dt.date = DEFAULT_AS_OF, min_salary: int = MIN_SALARY,
                     hot_threshold: int = HOT_REQUESTS) -> dict[str, DataFrame]:
@@ -150,33 +187,9 @@ def replay_requests(tables: dict[str, DataFrame], hire: DataFrame | None, salary
         F.sum((F.col("from_date") == F.lit(as_of)).cast("int")).alias("e0"))
     ev = events.join(stats, "emp_no", "left").fillna(0, ["c0", "h0", "e0"])
 
-    # Pass 1: active count before each request (running sum minus running minimum).
-    a = ordered_prefix(ev, "emp_no", "request_id", {"c": F.col("d")}, ("c", F.lit(0)), hot)
-    active_before = F.col("c_before") - F.least(-F.col("c0"), F.col("min_before"))
-    a = a.withColumn("accepted", (F.col("kind") == "hire") | (active_before > 0)).drop("c_before", "min_before")
-    pop = F.col("accepted") & F.col("kind").isin("salary", "retire")
-    retired = F.col("accepted") & (F.col("kind") == "retire")
-
-    # Pass 2: position of each pop, and of each departure, among the employee's accepted ones.
-    b = ordered_prefix(a, "emp_no", "request_id", {"pops": pop.cast("int"), "rets": retired.cast("int")}, None, hot)
-    b = b.withColumns({"pop": pop, "k": F.col("pops_before") + 1, "j_ret": F.col("rets_before") + 1})
-    b = b.withColumn("is_h", F.col("pop") & (F.col("k") <= F.col("h0")))
-    d1 = F.when(F.col("pop") & ~F.col("is_h"), -1).otherwise(0)
-    d2 = F.when(F.col("accepted") & F.col("kind").isin("salary", "hire"), 1).otherwise(0)
-    b = b.withColumns({"d1": d1, "d2": d2})
-
-    # Pass 3: rows opened on the run date that are pending before each pop.
-    c = ordered_prefix(b, "emp_no", "request_id", {"p": F.col("d1") + F.col("d2")}, ("p", F.col("d2")), hot)
-    pending = F.col("p_before") - F.least(-F.col("e0"), F.col("min_before"))
-    c = c.withColumn("pending", pending)
-    c = c.withColumns({
-        "is_l": F.col("pop") & ~F.col("is_h") & (F.col("pending") == 0),
-        "is_p": F.col("pop") & ~F.col("is_h") & (F.col("pending") >= 1),
-        "j_l": F.greatest(F.lit(0), -F.col("e0") - F.least(F.col("min_before"), F.col("p_before") + F.col("d1"))),
-    })
-    c = c.withColumn("multi", F.col("is_p") & (F.col("pending") >= 2))
-    steps = c.select("emp_no", "request_id", "kind", "new_salary", "accepted", "pop", "k", "j_ret", "is_h", "is_l",
-                     "is_p", "j_l", "d2", "multi", "e0")
+    cold = ev.join(F.broadcast(hot), "emp_no", "left_anti")
+    warm = ev.join(F.broadcast(hot), "emp_no", "left_semi")
+    steps = _ordered_steps(cold, None).unionByName(_ordered_steps(warm, hot))
     steps = cut_lineage(steps)
     flagged = steps.groupBy("emp_no").agg(F.max(F.col("multi").cast("int")).alias("_f")).where(F.col("_f") == 1) \
         .select("emp_no")
@@ -461,7 +474,7 @@ def headcount_after_requests_job(spark: SparkSession, root: str, as_of=DEFAULT_A
     out_root, batch = _out(spark, "replay_mixed_requests"), uuid.uuid4().hex
     outcomes = apply_batch(_hr(t), t.hire_requests, t.salary_requests, t.retire_requests, out_root, batch,
                            as_of_date(as_of))
-    dept = spark.read.parquet(f"{out_root}/versions/{batch}/dept_emp")
+    dept = read_published(spark, out_root, "dept_emp", batch)
     return headcount_after_requests(outcomes, dept, as_of_date(as_of))
 
 

@@ -46,18 +46,18 @@ def standard_reports(t: Tables, as_of: dt.date) -> dict[str, DataFrame]:
 
 
 def workforce_reports(spark: SparkSession, root: str, out_dir: str, as_of: dt.date) -> DataFrame:
-    """Run the seven reports, write each to ``<out_dir>/<report>/as_of=<date>``, and count their rows.
+    """Run the seven reports for one pinned date, publish each to its own folder, and count their rows.
 
-    The date is fixed once for the whole run; a rerun for the same date
-    replaces that date's folders.  Counts come from what was written.
+    The reports of one run are published together under ``<out_dir>/as_of=<date>``;
+    a rerun for the same date publishes a newer version that replaces the
+    earlier one for readers, without deleting it.  Counts come from what was written.
     """
     reports = standard_reports(Tables(spark, root), as_of)
-    parts = []
-    for name, df in reports.items():
-        path = f"{out_dir}/{name}/as_of={as_of.isoformat()}"
-        df.write.mode("overwrite").parquet(path)
-        parts.append(spark.read.parquet(path).groupBy().count().select(F.lit(name).alias("report"),
-                                                                        F.col("count").alias("rows")))
+    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    paths = publish_tables(reports, f"{out_dir}/as_of={as_of.isoformat()}", version)
+    parts = [spark.read.parquet(paths[name]).groupBy().count().select(F.lit(name).alias("report"),
+                                                                      F.col("count").alias("rows"))
+             for name in reports]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -17,7 +17,7 @@ from workline.functions.dates import birth_range, birth_range_of
 
 
 def write_range_partitioned(df: DataFrame, path: str, date_col: str = "birth_date",
-                            sort_col: str | None = None, mode: str = "overwrite") -> None:
+                            sort_col: str | None = None, mode: str = "errorifexists") -> None:
     """Write rows split into the twelve birth-year ranges (column ``birth_range``).
 
     Within each range, rows are clustered on ``sort_col`` when given so that
@@ -43,7 +43,8 @@ def read_partition_pruned(spark: SparkSession, path: str, day: dt.date, date_col
     return df.where((F.col("birth_range") == F.lit(birth_range_of(day))) & (F.col(date_col) == F.lit(day)))
 
 
-def write_for_lookup(df: DataFrame, path: str, key: str, files: int | None = None, mode: str = "overwrite") -> None:
+def write_for_lookup(df: DataFrame, path: str, key: str, files: int | None = None,
+                     mode: str = "errorifexists") -> None:
     """Write rows range-clustered and sorted on ``key`` with a Bloom filter on it.
 
     Each file then covers a narrow key range, so an equality filter on ``key``

@@ -1,17 +1,21 @@
 """Publishing several tables as one version that readers see all at once.
 
-Each table of a version is written under ``<root>/versions/<version>/<table>``.
-Only after every table is written does a manifest file appear, created under a
-temporary name and renamed into place, so a reader that lists manifests sees
-either the previous version in full or the new one in full.  A publish that
-stops midway leaves no manifest; rerunning it rewrites the version's folders.
-A version whose manifest exists is never written again, so reruns of a batch
-apply nothing twice.
+Each publish attempt writes its tables into a folder of its own,
+``<root>/versions/<version>/<attempt>/<table>``, which nothing else uses.  Only
+after every table is written does a manifest naming those folders appear; it
+is written under a temporary name and renamed into place, so a reader that
+lists manifests sees either the previous version in full or the new one in
+full.  A publish that stops midway leaves no manifest, and rerunning it writes
+a fresh attempt; nothing is ever deleted or overwritten.  A version whose
+manifest exists is never written again, so reruns of a batch apply nothing
+twice.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,23 +35,46 @@ def is_published(spark: SparkSession, root: str, version: str) -> bool:
     return bool(fs.exists(p))
 
 
-def publish_tables(tables: dict[str, DataFrame], root: str, version: str) -> dict[str, str]:
-    """Write every table of a version, then publish its manifest; returns the table paths."""
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, p, jvm = _fs(spark, path)
+    f = fs.open(p)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(f, "UTF-8"))
+    text = "".join(iter(reader.readLine, None))
+    reader.close()
+    return text
+
+
+def read_manifest(spark: SparkSession, root: str, version: str) -> dict:
+    return json.loads(_read_text(spark, manifest_path(root, version)))
+
+
+def publish_tables(tables: dict[str, DataFrame], root: str, version: str,
+                   extra: Callable[[dict[str, str]], dict] | None = None) -> dict[str, str]:
+    """Write every table of a version, then publish its manifest; returns the published table paths.
+
+    ``extra`` may add fields to the manifest, given the paths being published.
+    """
     spark = next(iter(tables.values())).sparkSession
-    paths = {name: f"{root.rstrip('/')}/versions/{version}/{name}" for name in tables}
     if is_published(spark, root, version):
-        return paths
+        return read_manifest(spark, root, version)["tables"]
+    attempt = uuid.uuid4().hex
+    paths = {name: f"{root.rstrip('/')}/versions/{version}/{attempt}/{name}" for name in tables}
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(paths[name])
-    body = json.dumps({"version": version, "tables": paths}, sort_keys=True)
+        df.write.mode("errorifexists").parquet(paths[name])
+    manifest = {"version": version, "attempt": attempt, "tables": paths}
+    if extra is not None:
+        manifest.update(extra(paths))
+    body = json.dumps(manifest, sort_keys=True)
     fs, final, jvm = _fs(spark, manifest_path(root, version))
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{manifest_path(root, version)}.tmp")
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{manifest_path(root, version)}.{attempt}.tmp")
     fs.mkdirs(final.getParent())
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     out.write(bytearray(body.encode("utf-8")))
     out.close()
-    if not fs.rename(tmp, final) and not fs.exists(final):
-        raise RuntimeError(f"could not publish {final}")
+    if not fs.rename(tmp, final):
+        if not fs.exists(final):
+            raise RuntimeError(f"could not publish {final}")
+        return read_manifest(spark, root, version)["tables"]
     return paths
 
 
@@ -60,11 +87,7 @@ def latest_version(spark: SparkSession, root: str) -> dict | None:
                    if str(s.getPath().getName()).endswith(".json"))
     if not names:
         return None
-    f = fs.open(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/manifests/{names[-1]}"))
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(f, "UTF-8"))
-    text = "".join(iter(reader.readLine, None))
-    reader.close()
-    return json.loads(text)
+    return json.loads(_read_text(spark, f"{root.rstrip('/')}/manifests/{names[-1]}"))
 
 
 def read_published(spark: SparkSession, root: str, table: str, version: str | None = None) -> DataFrame:
@@ -73,7 +96,8 @@ def read_published(spark: SparkSession, root: str, table: str, version: str | No
         man = latest_version(spark, root)
         if man is None:
             raise FileNotFoundError(f"nothing published under {root}")
-        return spark.read.parquet(man["tables"][table])
-    if not is_published(spark, root, version):
-        raise FileNotFoundError(f"version {version} is not published under {root}")
-    return spark.read.parquet(f"{root.rstrip('/')}/versions/{version}/{table}")
+    else:
+        if not is_published(spark, root, version):
+            raise FileNotFoundError(f"version {version} is not published under {root}")
+        man = read_manifest(spark, root, version)
+    return spark.read.parquet(man["tables"][table])

@@ -4,8 +4,8 @@ Each job reads the request tables as a file stream and handles every
 micro-batch in ``foreachBatch``:
 
 1. Requests already seen (redeliveries, including copies arriving in later
-   batches) are dropped by an anti-join against a log of seen request ids.
-   The log is a Parquet table partitioned by batch id in the output folder.
+   batches) are dropped by an anti-join against the log of seen requests:
+   one fresh slice folder per batch, listed in the published manifest.
 2. The job's result is merged with the new requests and published, together
    with the batch's slice of the log, as version ``<batch id>``.  A batch whose
    version is already published is skipped, so a restart after a stop replays
@@ -18,6 +18,7 @@ every request id is counted in the window of its own ``submitted_at``.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,11 +38,21 @@ UNIFIED = ["request_id", "submitted_at", "kind", "emp_no", "salary", "birth_date
 
 
 def read_request_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """One request table of ``root`` as a file stream with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """One request table of ``root`` as a file stream with its declared schema.
+
+    ``<root>/<name>.parquet`` may be a folder of files (new files are picked up
+    as they land) or a single file.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    is_dir = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(jpath).isDirectory()
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(root)
+    if is_dir:
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def unify(df: DataFrame, name: str) -> DataFrame:
@@ -68,7 +79,12 @@ def request_stream(spark: SparkSession, root: str, names=("hire_requests", "sala
 
 
 class BatchMerger:
-    """foreachBatch handler: drop seen requests, merge the rest into a published result."""
+    """foreachBatch handler: drop seen requests, merge the rest into a published result.
+
+    Every batch writes its new requests to a fresh slice folder; the manifest
+    of the published version lists all slices so far, which together are the
+    log of seen requests.
+    """
 
     def __init__(self, out_dir: str, merge):
         self.out_dir = out_dir.rstrip("/")
@@ -80,17 +96,19 @@ class BatchMerger:
         if is_published(spark, self.out_dir, version):
             return
         prev = latest_version(spark, self.out_dir)
+        slices = list(prev.get("slices", [])) if prev else []
         fresh = batch.dropDuplicates(["request_id"])
-        if prev is not None:
-            last = int(prev["version"])
-            seen = spark.read.parquet(f"{self.out_dir}/seen").where(F.col("batch") <= F.lit(last)).select("request_id")
+        if slices:
+            seen = spark.read.schema(batch.schema).parquet(*slices).select("request_id")
             fresh = fresh.join(seen, "request_id", "left_anti")
-            previous = spark.read.parquet(prev["tables"]["result"])
-        else:
-            previous = None
-        fresh.select("request_id").write.mode("overwrite").parquet(f"{self.out_dir}/seen/batch={batch_id}")
-        all_seen = spark.read.parquet(f"{self.out_dir}/seen").where(F.col("batch") <= F.lit(batch_id))
-        publish_tables({"result": self.merge(previous, fresh, all_seen)}, self.out_dir, version)
+        slice_path = f"{self.out_dir}/log/{uuid.uuid4().hex}"
+        fresh.write.parquet(slice_path)
+        slices.append(slice_path)
+        fresh = spark.read.schema(batch.schema).parquet(slice_path)
+        log = spark.read.schema(batch.schema).parquet(*slices)
+        previous = spark.read.parquet(prev["tables"]["result"]) if prev else None
+        publish_tables({"result": self.merge(previous, fresh, log, batch_id)}, self.out_dir, version,
+                       extra=lambda _paths: {"slices": slices})
 
 
 def run_stream(stream: DataFrame, out_dir: str, merge) -> DataFrame:
@@ -112,7 +130,7 @@ def _add_counts(previous: DataFrame | None, new_counts: DataFrame, keys: list[st
     return previous.unionByName(new_counts).groupBy(*keys).agg(F.sum("requests").cast("bigint").alias("requests"))
 
 
-def hourly_counts(previous: DataFrame | None, fresh: DataFrame, _seen: DataFrame) -> DataFrame:
+def hourly_counts(previous: DataFrame | None, fresh: DataFrame, _log: DataFrame, _batch: int) -> DataFrame:
     """Add a batch of new request ids to the hourly counts by kind."""
     c = fresh.groupBy("kind", F.window("submitted_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("requests"))
@@ -122,7 +140,7 @@ def hourly_counts(previous: DataFrame | None, fresh: DataFrame, _seen: DataFrame
 
 def hire_outcomes_merge(titles: DataFrame, min_salary: int = MIN_SALARY):
     """Merge function adding a batch of new hire requests to the daily outcome counts."""
-    def merge(previous: DataFrame | None, fresh: DataFrame, _seen: DataFrame) -> DataFrame:
+    def merge(previous: DataFrame | None, fresh: DataFrame, _log: DataFrame, _batch: int) -> DataFrame:
         hires = fresh.select("request_id", "submitted_at", "birth_date", "first_name", "last_name", "gender",
                              "dept_no", F.col("hire_salary").alias("salary"), "title")
         tagged = validate_hires(hires, titles, min_salary)
@@ -133,10 +151,11 @@ def hire_outcomes_merge(titles: DataFrame, min_salary: int = MIN_SALARY):
     return merge
 
 
-def requests_per_hour_stream(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+def requests_per_hour_stream(spark: SparkSession, root: str, out_dir: str,
+                             files_per_trigger: int | None = None) -> DataFrame:
     """Hourly counts of distinct change requests by kind, maintained from the request stream."""
-    return run_stream(request_stream(spark, root).select("request_id", "kind", "submitted_at"), out_dir,
-                      hourly_counts)
+    stream = request_stream(spark, root, files_per_trigger=files_per_trigger)
+    return run_stream(stream.select("request_id", "kind", "submitted_at"), out_dir, hourly_counts)
 
 
 def hire_request_outcomes_by_day_stream(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
@@ -146,7 +165,8 @@ def hire_request_outcomes_by_day_stream(spark: SparkSession, root: str, out_dir:
     return run_stream(stream, out_dir, hire_outcomes_merge(titles))
 
 
-def apply_requests_stream(spark: SparkSession, root: str, out_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def apply_requests_stream(spark: SparkSession, root: str, out_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                          files_per_trigger: int | None = None) -> DataFrame:
     """Apply the request stream to the history tables, publishing tables and rejects per batch.
 
     Each batch logs its new requests; the published version is the ordered
@@ -155,24 +175,20 @@ def apply_requests_stream(spark: SparkSession, root: str, out_dir: str, as_of: d
     """
     t = Tables(spark, root)
     base = {n: t.get(n) for n in ("employees", "salaries", "dept_emp", "titles")}
-    log_dir = f"{out_dir.rstrip('/')}/requests"
+    tables_dir = f"{out_dir.rstrip('/')}/tables"
 
-    def merge(_previous: DataFrame | None, fresh: DataFrame, seen: DataFrame) -> DataFrame:
-        batch = seen.agg(F.max("batch")).first()[0]
-        fresh.write.mode("overwrite").parquet(f"{log_dir}/batch={batch}")
-        log = spark.read.parquet(log_dir).where(F.col("batch") <= F.lit(batch)).drop("batch")
+    def merge(_previous: DataFrame | None, _fresh: DataFrame, log: DataFrame, batch: int) -> DataFrame:
         hire = log.where(F.col("kind") == "hire").select(
             "request_id", "submitted_at", "birth_date", "first_name", "last_name", "gender", "dept_no",
             F.col("hire_salary").alias("salary"), "title")
         sal = log.where(F.col("kind") == "salary").select("request_id", "emp_no", "salary")
         ret = log.where(F.col("kind") == "retire").select("request_id", "emp_no")
         res = replay_requests(base, hire, sal, ret, as_of)
-        tables_dir = f"{out_dir.rstrip('/')}/tables"
         publish_tables({n: res[n] for n in ("employees", "salaries", "dept_emp", "titles", "rejects")},
                        tables_dir, f"{batch:012d}")
         return res["outcomes"].select("request_id", "kind", "emp_no", "error_code")
 
-    return run_stream(request_stream(spark, root), out_dir, merge)
+    return run_stream(request_stream(spark, root, files_per_trigger=files_per_trigger), out_dir, merge)
 
 
 # ---- jobs over a folder of tables -------------------------------------------------------------
