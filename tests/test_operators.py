@@ -64,3 +64,24 @@ def test_interval_coverage_counts_distinct_entities(spark):
     for (g, p), (n, ents) in cov.items():
         inside = [r for r in rows if r[0] == g and max(r[2], 0) <= p < min(r[3], 25)]
         assert n == len(inside) and ents == len({r[1] for r in inside})
+
+
+def test_overlapping_pairs_both_paths_match_brute_force(spark):
+    import datetime as dt
+    from workline.plans.integrity import overlapping_pairs
+    rnd = random.Random(11)
+    base = dt.date(2020, 1, 1)
+    rows = []
+    for _ in range(300):
+        emp = 0 if rnd.random() < 0.6 else rnd.randint(1, 4)
+        a = base + dt.timedelta(days=rnd.randint(0, 400))
+        rows.append((emp, a, a + dt.timedelta(days=rnd.randint(-3, 60))))
+    df = spark.createDataFrame(rows, "emp_no long, from_date date, to_date date")
+    want = {}
+    for e in {r[0] for r in rows}:
+        v = [r for r in rows if r[0] == e and r[1] < r[2]]
+        want[e] = sum(1 for i in range(len(v)) for j in range(i + 1, len(v))
+                      if v[i][1] < v[j][2] and v[j][1] < v[i][2])
+    for threshold in (10, 100_000):
+        got = {r.emp_no: r.overlap for r in overlapping_pairs(df, ("emp_no",), threshold).collect()}
+        assert {e: got.get(e, 0) for e in want} == want

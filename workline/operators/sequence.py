@@ -98,13 +98,14 @@ def expand_points(cov: DataFrame, groups: list[str], n_points: int, value_cols:
                         *value_cols))
 
 
-def hot_keys(df: DataFrame, key: str, threshold: int) -> DataFrame:
+def hot_keys(df: DataFrame, key: str | list[str], threshold: int) -> DataFrame:
     """Keys holding more than ``threshold`` rows.
 
     At most ``rows / threshold`` keys qualify, so the result is small by
     construction and safe to broadcast.
     """
-    return df.groupBy(key).count().where(F.col("count") > threshold).select(key, F.lit(True).alias("_hot"))
+    keys = [key] if isinstance(key, str) else list(key)
+    return df.groupBy(*keys).count().where(F.col("count") > threshold).select(*keys, F.lit(True).alias("_hot"))
 
 
 def with_previous(df: DataFrame, key: str, order: list[Column], carry: list[str],

@@ -5,35 +5,52 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from workline.functions.dates import as_of_date
 from workline.functions.text import fold_trimmed, nfc_lower_trim
-from workline.operators.sequence import day_number, running_max_before, running_sum_by_value
+from workline.operators.sequence import day_number, hot_keys, running_max_before, running_sum_by_value
 from workline.session import scratch_root
 from workline.sources.schemas import HISTORY_TABLES, VALUE_COLUMN
 from workline.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
 
+# Employees with more history rows than this are counted with the bucketed sweep.
+HOT_KEY_ROWS = 100_000
+
 ISSUES = ["REPEATED_ROW", "NULL_TO_DATE", "REVERSED", "ZERO_LENGTH", "MULTIPLE_CURRENT", "OVERLAP"]
 
 
-def overlapping_pairs(history: DataFrame, keys: tuple[str, ...] = ("emp_no",)) -> DataFrame:
+def overlapping_pairs(history: DataFrame, keys: tuple[str, ...] = ("emp_no",),
+                      hot_threshold: int = HOT_KEY_ROWS) -> DataFrame:
     """Per key, the number of unordered pairs of rows whose intervals share a day.
 
     Rows need ``from_date < to_date``.  With ``C(t)`` the number of rows starting
-    before ``t``, the count is ``sum_i C(to_i) - n(n+1)/2``; ``C`` comes from a
-    bucketed running count over start days, so no pairs are ever formed.
+    before ``t``, the count is ``sum_i C(to_i) - n(n+1)/2``, so no pairs are ever
+    formed.  ``C`` is a running count of starts over each key's start and end
+    events: one window per key for ordinary keys, and a bucketed running sum
+    over days for keys with more than ``hot_threshold`` rows.
     """
     k = list(keys)
     v = history.where(F.col("from_date") < F.col("to_date"))
     starts = v.select(*k, day_number("from_date").alias("_day"), F.lit(1).alias("_s"), F.lit(0).alias("_q"))
     probes = v.select(*k, (day_number("to_date") - 1).alias("_day"), F.lit(0).alias("_s"), F.lit(1).alias("_q"))
-    cum = running_sum_by_value(starts.unionByName(probes), k, "_day",
-                               {"s": F.col("_s").cast("long"), "q": F.col("_q").cast("long")})
-    g = cum.groupBy(*k).agg(F.sum(F.col("q") * F.col("cum_s")).alias("_cross"), F.sum("s").alias("_n"))
+    events = starts.unionByName(probes)
+    hot = F.broadcast(hot_keys(v, k, hot_threshold))
+
+    cold = events.join(hot, k, "left_anti")
+    w = Window.partitionBy(*k).orderBy("_day", "_q").rowsBetween(Window.unboundedPreceding, 0)
+    cold = cold.withColumn("_c", F.sum("_s").over(w))
+    cold = cold.groupBy(*k).agg(F.sum(F.when(F.col("_q") == 1, F.col("_c"))).alias("_cross"),
+                                F.sum("_s").alias("_n"))
+
+    warm = events.join(hot, k, "left_semi")
+    cum = running_sum_by_value(warm, k, "_day", {"s": F.col("_s").cast("long"), "q": F.col("_q").cast("long")})
+    warm = cum.groupBy(*k).agg(F.sum(F.col("q") * F.col("cum_s")).alias("_cross"), F.sum("s").alias("_n"))
+
+    g = cold.unionByName(warm)
     return g.select(*k, (F.col("_cross") - F.col("_n") * (F.col("_n") + 1) / 2).cast("bigint").alias("overlap"))
 
 
