@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from workline.functions.dates import as_of_date
 from workline.functions.numeric import exact_ratio, round_whole
-from workline.operators.sequence import running_sum_by_value
-from workline.operators.temporal import current_rows
+from workline.operators.sequence import day_number, hot_keys, running_sum_by_value, with_previous
+from workline.operators.temporal import current_rows, first_by_order, order_key
 from workline.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
@@ -275,6 +275,48 @@ def current_salary_lookup(keys: DataFrame, salaries: DataFrame, as_of: dt.date =
                     F.when(F.col("_n") > 1, F.lit("MULTIPLE_CURRENT_ROWS")).alias("error"))
 
 
+# Employees with more salary rows than this are split by start day when ordering their rows.
+HOT_KEY_ROWS = 100_000
+
+
+def salary_raises(salaries: DataFrame, hot_threshold: int = HOT_KEY_ROWS) -> DataFrame:
+    """Every change between consecutive salary rows of an employee, with amount and percentage.
+
+    Rows are distinct with a salary, ordered by start, then end (NULL last),
+    then salary.  Decreases are negative raises.  The previous row comes from
+    a skew-safe lookup, so the pooled record's many rows are split by day.
+    """
+    rows = salaries.where(F.col("salary").isNotNull()).distinct()
+    order = [F.col("from_date"), F.col("to_date").isNull(), F.col("to_date"), F.col("salary")]
+    prev = with_previous(rows, "emp_no", order, ["salary"], hot_keys(rows, "emp_no", hot_threshold),
+                         day_number("from_date"))
+    pairs = prev.where(F.col("prev_salary").isNotNull())
+    raise_ = F.col("salary") - F.col("prev_salary")
+    return pairs.select(
+        "emp_no", "from_date", F.col("prev_salary").alias("old_salary"), F.col("salary").alias("new_salary"),
+        raise_.alias("raise"),
+        F.when(F.col("prev_salary") != 0, F.lit(100.0) * raise_ / F.col("prev_salary")).alias("raise_pct"))
+
+
+def avg_raise_pct_by_year(salaries: DataFrame) -> DataFrame:
+    """Number of salary changes and their mean percentage by calendar year of the change."""
+    r = salary_raises(salaries)
+    return r.groupBy(F.year("from_date").alias("year")).agg(F.count(F.lit(1)).alias("changes"),
+                                                            F.avg("raise_pct").alias("avg_raise_pct"))
+
+
+def salary_growth_since_hire(salaries: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """First salary, current salary and growth in percent of each currently paid employee."""
+    rows = salaries.where(F.col("salary").isNotNull()).distinct()
+    first = first_by_order(rows, ["emp_no"], [F.col("from_date"), F.col("salary")], ["salary"], "first_")
+    cur = first_by_order(current_rows(rows, as_of), ["emp_no"],
+                         [order_key("from_date", True, "date"), F.col("salary")], ["salary"], "current_")
+    j = cur.join(first, "emp_no")
+    growth = F.when(F.col("first_salary") != 0, F.lit(100.0) * (F.col("current_salary") - F.col("first_salary"))
+                    / F.col("first_salary"))
+    return j.select("emp_no", "first_salary", "current_salary", growth.alias("growth_pct"))
+
+
 # ---- jobs over a folder of tables -------------------------------------------------------------
 
 
@@ -366,3 +408,15 @@ def salary_band_histogram_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_O
 def current_salary_lookup_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, root)
     return current_salary_lookup(t.salary_requests, t.salaries, as_of_date(as_of))
+
+
+def salary_raises_job(spark: SparkSession, root: str) -> DataFrame:
+    return salary_raises(Tables(spark, root).salaries)
+
+
+def avg_raise_pct_by_year_job(spark: SparkSession, root: str) -> DataFrame:
+    return avg_raise_pct_by_year(Tables(spark, root).salaries)
+
+
+def salary_growth_since_hire_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return salary_growth_since_hire(Tables(spark, root).salaries, as_of_date(as_of))
