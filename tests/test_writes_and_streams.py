@@ -89,3 +89,11 @@ def test_stream_batches_in_any_order_equal_the_ordered_replay(spark, root):
     hourly = st.requests_per_hour_stream(spark, folder, tempfile.mkdtemp(prefix="hourly-"), files_per_trigger=1)
     once = st.requests_per_hour_stream(spark, root, tempfile.mkdtemp(prefix="hourly-"))
     assert sorted(hourly.collect()) == sorted(once.collect())
+
+
+def test_streamed_upsert_equals_batch_merge(spark, root):
+    from workline.plans.maintenance import upsert_latest_salary_requests
+    folder = _split_folder(spark, root)
+    got = st.upsert_latest_salary_requests_stream(spark, folder, tempfile.mkdtemp(prefix="upsert-"), files_per_trigger=1)
+    want = upsert_latest_salary_requests(None, Tables(spark, root).salary_requests)
+    assert sorted(got.collect()) == sorted(want.collect())

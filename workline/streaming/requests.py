@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workline.functions.dates import as_of_date
-from workline.plans.maintenance import MIN_SALARY, replay_requests, validate_hires
+from workline.plans.maintenance import MIN_SALARY, replay_requests, upsert_latest_salary_requests, validate_hires
 from workline.session import scratch_root
 from workline.sources.publish import is_published, latest_version, publish_tables
 from workline.sources.schemas import REQUEST_KIND, SCHEMAS
@@ -151,6 +151,19 @@ def hire_outcomes_merge(titles: DataFrame, min_salary: int = MIN_SALARY):
     return merge
 
 
+def latest_salary_merge(previous: DataFrame | None, fresh: DataFrame, _log: DataFrame, _batch: int) -> DataFrame:
+    """Upsert a batch of new salary requests into the latest-requested-salary table."""
+    batch = fresh.select("request_id", "submitted_at", "emp_no", "salary")
+    return upsert_latest_salary_requests(previous, batch)
+
+
+def upsert_latest_salary_requests_stream(spark: SparkSession, root: str, out_dir: str,
+                                         files_per_trigger: int | None = None) -> DataFrame:
+    """Each employee's latest requested salary, upserted from the salary-request stream batch by batch."""
+    stream = request_stream(spark, root, names=("salary_requests",), files_per_trigger=files_per_trigger)
+    return run_stream(stream, out_dir, latest_salary_merge)
+
+
 def requests_per_hour_stream(spark: SparkSession, root: str, out_dir: str,
                              files_per_trigger: int | None = None) -> DataFrame:
     """Hourly counts of distinct change requests by kind, maintained from the request stream."""
@@ -198,6 +211,10 @@ def _fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark)}/{name}/{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
 
 
+def upsert_latest_salary_requests_stream_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return upsert_latest_salary_requests_stream(spark, root, out_dir or _fresh_dir(spark, "latest_salary"))
+
+
 def requests_per_hour_stream_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     return requests_per_hour_stream(spark, root, out_dir or _fresh_dir(spark, "requests_per_hour"))
 
