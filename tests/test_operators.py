@@ -85,3 +85,18 @@ def test_overlapping_pairs_both_paths_match_brute_force(spark):
     for threshold in (10, 100_000):
         got = {r.emp_no: r.overlap for r in overlapping_pairs(df, ("emp_no",), threshold).collect()}
         assert {e: got.get(e, 0) for e in want} == want
+
+
+def test_position_in_order_hot_path_matches_row_number(spark):
+    import datetime as dt
+    from workline.operators.sequence import position_in_order
+    rnd = random.Random(5)
+    rows = [(0 if rnd.random() < 0.7 else rnd.randint(1, 3), dt.date(2020, 1, 1) + dt.timedelta(days=rnd.randint(0, 30)),
+             rnd.randint(0, 50), i) for i in range(300)]
+    df = spark.createDataFrame(rows, "k long, d date, v long, id long")
+    tb = [F.col("v").asc(), F.col("id").asc()]
+    w = Window.partitionBy("k").orderBy(F.col("d").desc(), *tb)
+    want = sorted(df.select("id", F.row_number().over(w).alias("pos")).collect())
+    for threshold in (10, 100_000):
+        got = sorted(position_in_order(df, ["k"], "d", tb, hot_threshold=threshold).select("id", "pos").collect())
+        assert got == want

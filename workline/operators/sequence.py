@@ -211,20 +211,29 @@ def ordered_prefix(df: DataFrame, key: str, order_col: str, sums: dict[str, Colu
 
 
 def position_in_order(df: DataFrame, keys: list[str], date_col: str, tiebreak: list[Column],
-                      name: str = "pos") -> DataFrame:
+                      name: str = "pos", hot_threshold: int = 100_000) -> DataFrame:
     """Number rows from 1 within ``keys``: latest ``date_col`` first, then by ``tiebreak``.
 
-    Rows before a given start day are counted with a bucketed running sum over
-    distinct days, so only rows sharing a key and a start day meet in one window
-    partition; a key with very many rows is never ranked in a single task.
+    Keys with more than ``hot_threshold`` rows are ranked in pieces: rows
+    before a given start day are counted with a bucketed running sum over
+    distinct days, so only rows sharing a key and a start day meet in one
+    window partition.  Other keys use one ``row_number`` window each.  The
+    list of hot keys is small by construction and checked on the driver.
     """
-    d = df.withColumn("_day", -day_number(date_col))
-    per_day = running_sum_by_value(d, keys, "_day", {"_n": F.lit(1).cast("long")})
+    w_all = Window.partitionBy(*keys).orderBy(F.col(date_col).desc(), *tiebreak)
+    hot = hot_keys(df, keys, hot_threshold)
+    if hot.isEmpty():
+        return df.withColumn(name, F.row_number().over(w_all).cast("long"))
+    hot = F.broadcast(hot.drop("_hot"))
+    cold = df.join(hot, keys, "left_anti").withColumn(name, F.row_number().over(w_all).cast("long"))
+    warm = df.join(hot, keys, "left_semi").withColumn("_day", -day_number(date_col))
+    per_day = running_sum_by_value(warm, keys, "_day", {"_n": F.lit(1).cast("long")})
     before = per_day.select(*keys, "_day", (F.col("cum__n") - F.col("_n")).alias("_before"))
     w = Window.partitionBy(*keys, "_day").orderBy(*tiebreak)
-    within = d.withColumn("_rn", F.row_number().over(w))
-    return (within.join(before, [*keys, "_day"])
-            .withColumn(name, (F.col("_before") + F.col("_rn")).cast("long")).drop("_day", "_before", "_rn"))
+    within = warm.withColumn("_rn", F.row_number().over(w))
+    ranked = (within.join(before, [*keys, "_day"])
+              .withColumn(name, (F.col("_before") + F.col("_rn")).cast("long")).drop("_day", "_before", "_rn"))
+    return cold.unionByName(ranked)
 
 
 def _plain_prefix(df: DataFrame, key: str, order_col: str, sums: dict[str, Column],

@@ -187,9 +187,13 @@ def replay_requests(tables: dict[str, DataFrame], hire: DataFrame | None, salary
         F.sum((F.col("from_date") == F.lit(as_of)).cast("int")).alias("e0"))
     ev = events.join(stats, "emp_no", "left").fillna(0, ["c0", "h0", "e0"])
 
-    cold = ev.join(F.broadcast(hot), "emp_no", "left_anti")
-    warm = ev.join(F.broadcast(hot), "emp_no", "left_semi")
-    steps = _ordered_steps(cold, None).unionByName(_ordered_steps(warm, hot))
+    hot = cut_lineage(hot)
+    if hot.isEmpty():
+        steps = _ordered_steps(ev, None)
+    else:
+        cold = ev.join(F.broadcast(hot), "emp_no", "left_anti")
+        warm = ev.join(F.broadcast(hot), "emp_no", "left_semi")
+        steps = _ordered_steps(cold, None).unionByName(_ordered_steps(warm, hot))
     steps = cut_lineage(steps)
     flagged = steps.groupBy("emp_no").agg(F.max(F.col("multi").cast("int")).alias("_f")).where(F.col("_f") == 1) \
         .select("emp_no")
@@ -205,7 +209,7 @@ def replay_requests(tables: dict[str, DataFrame], hire: DataFrame | None, salary
     targets = (steps.where(F.col("is_h") | F.col("is_l"))
                .select("emp_no", "request_id", F.when(F.col("is_h"), "H").otherwise("L").alias("cls"),
                        F.when(F.col("is_h"), F.col("k")).otherwise(F.col("j_l")).alias("pos")))
-    hit = targets.join(ranked, ["emp_no", "cls", "pos"])
+    hit = cut_lineage(targets.join(ranked, ["emp_no", "cls", "pos"]))
 
     # Rows opened on the run date: closed when a later pop takes them.
     last_p = steps.where(F.col("is_p")).groupBy("emp_no").agg(F.max("request_id").alias("_lastp"))
@@ -270,8 +274,8 @@ def replay_requests(tables: dict[str, DataFrame], hire: DataFrame | None, salary
         hits = ret_steps.join(rk.withColumnRenamed("_pos", "j_ret"), ["emp_no", "j_ret"])
         return hits
 
-    dep_hits = close_side(dep_t, "dept_no")
-    tit_hits = close_side(tit_t, "title")
+    dep_hits = cut_lineage(close_side(dep_t, "dept_no"))
+    tit_hits = cut_lineage(close_side(tit_t, "title"))
 
     def apply_side(hist: DataFrame, value_col: str, hits: DataFrame, new_rows: DataFrame) -> DataFrame:
         x = hits.where(~F.col("_new")).select("emp_no", value_col, "from_date", "to_date", F.lit(True).alias("_close"))
@@ -322,6 +326,7 @@ def replay_requests(tables: dict[str, DataFrame], hire: DataFrame | None, salary
                                           F.lit(None).cast("int").alias("rows_closed"),
                                           F.col("dept_no").alias("dept_closed"),
                                           F.col("salary_whole").alias("salary"))))
+    outcomes = cut_lineage(outcomes)
     rejects_parts = [
         hires.where(F.col("error_code").isNotNull()).select("request_id", F.lit("hire").alias("kind"), "error_code"),
         outcomes.where((F.col("kind") != "hire") & F.col("error_code").isNotNull()).select("request_id", "kind",
