@@ -81,3 +81,17 @@ def test_key_unique_and_column_checks(spark):
     odd = courses.validate_students(_students(spark, [(20, 1, 1, "Yan", None, D(2003, 1, 1)),
                                                       (21, 1, 1, "Z" * 256, "z@example.com", D(2003, 1, 1))]))
     assert {r.student_no: r.error_code for r in odd.collect()} == {20: "NULL_VALUE", 21: "TOO_LONG"}
+
+
+def test_teacher_numbers_continue_after_stored(spark):
+    d = tempfile.mkdtemp(prefix="teachers-")
+    first = spark.createDataFrame([(i + 1, n, p) for i, (n, p) in enumerate(TEACHERS)],
+                                  "_order long, teacher_name string, phone_no long")
+    out1 = courses.add_teachers(first, d, "_order").collect()
+    assert sorted(r.teacher_no for r in out1) == [1, 2, 3, 4] and all(r.error_code is None for r in out1)
+    # made-up new teachers: one reuses a stored phone number
+    second = spark.createDataFrame([(1, "Uma", 5550105), (2, "Vic", 5550101)], "_order long, teacher_name string, phone_no long")
+    out2 = {r.teacher_no: r.error_code for r in courses.add_teachers(second, d, "_order").collect()}
+    assert out2 == {5: None, 6: "DUPLICATE_PHONE"}
+    hit = courses.teacher_by_phone(spark, f"{d}/accepted", 5550105).collect()
+    assert [(r.teacher_no, r.teacher_name) for r in hit] == [(5, "Uma")]

@@ -61,6 +61,10 @@ def _check(spark, hires, changes, retires, hot_threshold=50_000):
             assert (g.rows_closed, g.dept_closed) == extra
     for name in ("salaries", "dept_emp", "titles"):
         assert Counter(tuple(x) for x in res[name].collect()) == Counter(tuple(x) for x in tabs[name]), name
+    rejected = {rid: v[2] for rid, v in exp.items() if v[2] is not None}
+    rej = res["rejects"].collect()
+    assert {r.request_id: r.error_code for r in rej} == rejected
+    assert {"title", "hire_salary", "emp_no", "salary", "kind"} <= set(res["rejects"].columns)
     return got
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from workline.functions.dates import as_of_date, birth_range
 from workline.functions.text import fold
-from workline.operators.keys import any_null, first_per_key, too_long
+from workline.operators.keys import any_null, assign_next_keys, first_per_key, too_long
 from workline.operators.quality import duplicate_rows
 from workline.session import scratch_root
 from workline.sources.layout import (
@@ -74,14 +74,21 @@ def load_students(raw: DataFrame, table_dir: str) -> DataFrame:
     return result
 
 
-def validate_teachers(raw: DataFrame) -> DataFrame:
-    """Tag teacher rows: NULL_VALUE, TOO_LONG, OUT_OF_RANGE, DUPLICATE_PHONE (a smaller teacher_no holds it)."""
+def validate_teachers(raw: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Tag teacher rows: NULL_VALUE, TOO_LONG, OUT_OF_RANGE, DUPLICATE_PHONE.
+
+    A phone number belongs to the smallest teacher_no holding it among rows
+    passing the earlier tests and rows already stored; other holders are
+    rejected.
+    """
     pre = raw.withColumn("_pre", F.when(any_null(["teacher_name", "phone_no"]), F.lit("NULL_VALUE"))
                          .when(too_long(["teacher_name"]), F.lit("TOO_LONG"))
                          .when((F.col("phone_no") < -2147483648) | (F.col("phone_no") > 2147483647),
                                F.lit("OUT_OF_RANGE")))
-    owner = (pre.where(F.col("_pre").isNull()).groupBy("phone_no")
-             .agg(F.min("teacher_no").alias("_owner")))
+    holders = pre.where(F.col("_pre").isNull()).select("teacher_no", "phone_no")
+    if stored is not None:
+        holders = holders.unionByName(stored.select("teacher_no", "phone_no"))
+    owner = holders.groupBy("phone_no").agg(F.min("teacher_no").alias("_owner"))
     j = pre.join(owner, "phone_no", "left")
     code = F.when(F.col("_pre").isNotNull(), F.col("_pre")).when(
         F.col("teacher_no") != F.col("_owner"), F.lit("DUPLICATE_PHONE"))
@@ -89,17 +96,37 @@ def validate_teachers(raw: DataFrame) -> DataFrame:
 
 
 def load_teachers(raw: DataFrame, table_dir: str) -> DataFrame:
-    """Load raw teachers: accepted rows laid out for phone lookups, rejects kept with error_code."""
+    """Load raw teachers: accepted rows laid out for phone lookups, rejects kept with error_code.
+
+    Phone numbers already stored in ``table_dir`` count for uniqueness.
+    """
     spark = raw.sparkSession
+    accepted_dir = f"{table_dir}/accepted"
+    create_table_if_absent(spark, accepted_dir, SCHEMAS["teachers"])
+    stored = spark.read.schema(SCHEMAS["teachers"]).parquet(accepted_dir)
     run = f"{table_dir}/runs/{uuid.uuid4().hex}"
-    validate_teachers(raw).write.parquet(run)
+    validate_teachers(raw, stored).write.parquet(run)
     result = spark.read.parquet(run)
-    write_for_lookup(result.where(F.col("error_code").isNull()).drop("error_code"), f"{table_dir}/accepted",
+    write_for_lookup(result.where(F.col("error_code").isNull()).drop("error_code"), accepted_dir,
                      "phone_no", mode="append")
     result.where(F.col("error_code").isNotNull()).write.mode("append").parquet(f"{table_dir}/rejects")
     return result.select("teacher_no", "phone_no", "error_code")
 
 
+def add_teachers(rows: DataFrame, table_dir: str, order_col: str) -> DataFrame:
+    """Load teachers that carry no number: each gets the next teacher_no after the largest stored one.
+
+    Numbers follow ``order_col`` (an integer insert order) and continue across
+    loads; the numbered rows then go through :func:`load_teachers`.
+    """
+    spark = rows.sparkSession
+    accepted_dir = f"{table_dir}/accepted"
+    create_table_if_absent(spark, accepted_dir, SCHEMAS["teachers"])
+    stored = spark.read.schema(SCHEMAS["teachers"]).parquet(accepted_dir)
+    numbered = assign_next_keys(stored, rows, "teacher_no", order_col)
+    return load_teachers(numbered.select("teacher_no", "teacher_name", "phone_no"), table_dir)
+
+
 def validate_courses(raw: DataFrame) -> DataFrame:
     """Tag course rows: NULL_VALUE if any column is NULL, else TOO_LONG for names over 255 characters."""
     code = (F.when(any_null(["course_no", "course_name", "start_date", "end_date"]), F.lit("NULL_VALUE"))

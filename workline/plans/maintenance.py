@@ -38,7 +38,7 @@ from workline.operators.sequence import hot_keys, ordered_prefix, position_in_or
 from workline.operators.temporal import close_latest_open, current_rows
 from workline.session import cut_lineage, scratch_root
 from workline.sources.publish import publish_tables, read_published
-from workline.sources.tables import Tables
+from workline.sources.tables import Tables, as_request_rows
 
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
 MIN_SALARY = 30000
@@ -327,13 +327,12 @@ def replay_requests(tables: dict[str, DataFrame], hire: DataFrame | None, salary
                                           F.col("dept_no").alias("dept_closed"),
                                           F.col("salary_whole").alias("salary"))))
     outcomes = cut_lineage(outcomes)
-    rejects_parts = [
-        hires.where(F.col("error_code").isNotNull()).select("request_id", F.lit("hire").alias("kind"), "error_code"),
-        outcomes.where((F.col("kind") != "hire") & F.col("error_code").isNotNull()).select("request_id", "kind",
-                                                                                           "error_code"),
-    ]
+    requests = (as_request_rows(hire.dropDuplicates(["request_id"]), "hire")
+                .unionByName(as_request_rows(salary, "salary")).unionByName(as_request_rows(retire, "retire")))
+    rejects = requests.join(outcomes.where(F.col("error_code").isNotNull()).select("request_id", "error_code"),
+                            "request_id")
     return {"outcomes": outcomes, "employees": new_emp, "salaries": new_sal, "dept_emp": new_dep, "titles": new_tit,
-            "rejects": rejects_parts[0].unionByName(rejects_parts[1])}
+            "rejects": rejects}
 
 
 def apply_batch(tables: dict[str, DataFrame], hire: DataFrame | None, salary: DataFrame | None,

@@ -28,15 +28,10 @@ from workline.plans.maintenance import MIN_SALARY, replay_requests, upsert_lates
 from workline.session import scratch_root
 from workline.sources.publish import is_published, latest_version, publish_tables
 from workline.sources.schemas import REQUEST_KIND, SCHEMAS
-from workline.sources.tables import Tables
+from workline.sources.tables import Tables, as_request_rows
 
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
 
-# Columns common to the three request kinds, so they can be read as one stream.
-UNIFIED = ["request_id", "submitted_at", "kind", "emp_no", "salary", "birth_date", "first_name", "last_name",
-           "gender", "dept_no", "hire_salary", "title"]
-
-
 def read_request_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """One request table of ``root`` as a file stream with its declared schema.
 
@@ -55,23 +50,9 @@ def read_request_stream(spark: SparkSession, root: str, name: str, files_per_tri
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
-def unify(df: DataFrame, name: str) -> DataFrame:
-    """Project one request table onto the common request columns."""
-    kind = REQUEST_KIND[name]
-    cols = set(df.columns)
-    pick = lambda c, t: (F.col(c) if c in cols else F.lit(None)).cast(t).alias(c)
-    return df.select(
-        "request_id", "submitted_at", F.lit(kind).alias("kind"), pick("emp_no", "bigint"),
-        (pick("salary", "bigint") if kind == "salary" else F.lit(None).cast("bigint")).alias("salary"),
-        pick("birth_date", "date"), pick("first_name", "string"), pick("last_name", "string"),
-        pick("gender", "string"), pick("dept_no", "string"),
-        (pick("salary", "decimal(12,2)") if kind == "hire" else F.lit(None).cast("decimal(12,2)")).alias("hire_salary"),
-        pick("title", "string"))
-
-
 def request_stream(spark: SparkSession, root: str, names=("hire_requests", "salary_requests", "retire_requests"),
                    files_per_trigger: int | None = None) -> DataFrame:
-    parts = [unify(read_request_stream(spark, root, n, files_per_trigger), n) for n in names]
+    parts = [as_request_rows(read_request_stream(spark, root, n, files_per_trigger), REQUEST_KIND[n]) for n in names]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
