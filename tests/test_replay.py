@@ -32,7 +32,7 @@ def _frames(spark, employees, salaries, dept_emp, titles, hires=(), changes=(),
     return hr, h, s, r_
 
 
-# A small workforce: employee 2 changed department, 5 has left, 2 and 3 earn the same.
+# A small made-up workforce for the tests: employee 2 changed department, 5 has left, 2 and 3 earn the same.
 EMPLOYEES = [(1, D(1970, 1, 10), "Ana", "Reyes", "F", D(2004, 1, 1)), (2, D(1972, 2, 20), "Bo", "Lind", "M", D(2004, 1, 1)),
              (3, D(1980, 3, 30), "Cy", "Okoro", "M", D(2005, 1, 1)), (4, D(1985, 4, 15), "Di", "Novak", "F", D(2006, 1, 1)),
              (5, D(1965, 5, 5), "Ed", "Sato", "M", D(2004, 1, 1))]

@@ -10,6 +10,7 @@ from test_replay import DEPT, EMPLOYEES, TITLES
 OPEN = dt.date(9999, 1, 1)
 D = dt.date
 AS_OF = D(2010, 1, 1)
+# Made-up salary and manager rows for the tests.
 SAL = [(1, 48000, D(2004, 1, 1), D(2005, 1, 1)), (1, 60000, D(2005, 1, 1), OPEN), (2, 36001, D(2004, 1, 1), D(2006, 1, 1)),
        (2, 48000, D(2006, 1, 1), OPEN), (3, 48000, D(2005, 1, 1), OPEN), (4, 36001, D(2006, 1, 1), OPEN),
        (5, 72000, D(2004, 1, 1), D(2005, 7, 1))]
