@@ -5,5 +5,5 @@ g AS (SELECT d.dept_no, year(s.from_date)::INT AS year, count(*) AS n, sum(s.sal
       FROM s JOIN d USING (emp_no) GROUP BY 1, 2),
 m AS (SELECT year, max(n) AS n FROM g GROUP BY 1)
 SELECT m.year, g.dept_no, CASE WHEN g.c = 0 THEN NULL
-  ELSE (((2 * abs(g.s) * 10000 + g.c) // (2 * g.c)) * sign(g.s))::DECIMAL(23,0) * 0.0001::DECIMAL(5,4) END AS avgsal
+  ELSE CAST((((2 * abs(g.s) * 10000 + g.c) // (2 * g.c)) * sign(g.s))::DECIMAL(23,0) * 0.0001::DECIMAL(5,4) AS DECIMAL(23,4)) END AS avgsal
 FROM m JOIN g ON g.n = m.n
