@@ -20,10 +20,30 @@ BASE_CONF = {
 }
 
 
+# Settings for large clusters (thousands of cores, tens of terabytes per job).  Shuffles start
+# with many partitions and adaptive execution merges them to about the advisory size, so no
+# partition outgrows executor memory; skewed join partitions above the threshold are split;
+# Parquet splits are sized so one scan task reads a few hundred megabytes.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None, app_name: str = "workline",
                   extra: dict | None = None, driver_memory: str = "8g") -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs rely on."""
+    """Create (or reuse) a session with the settings the jobs rely on.
+
+    For a large cluster pass ``extra=CLUSTER_CONF`` (its shuffle partition
+    count overrides ``shuffle_partitions``).
+    """
     builder = SparkSession.builder.master(master).appName(app_name).config("spark.driver.memory", driver_memory)
     for key, value in BASE_CONF.items():
         builder = builder.config(key, value)
