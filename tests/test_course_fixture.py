@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from workline.operators.keys import assign_next_keys
 from workline.plans import courses
 from workline.sources.layout import write_for_lookup, write_range_partitioned
+from workline.sources.publish import published_paths
 from workline.sources.schemas import SCHEMAS
 
 D = dt.date
@@ -93,5 +94,16 @@ def test_teacher_numbers_continue_after_stored(spark):
     second = spark.createDataFrame([(1, "Uma", 5550105), (2, "Vic", 5550101)], "_order long, teacher_name string, phone_no long")
     out2 = {r.teacher_no: r.error_code for r in courses.add_teachers(second, d, "_order").collect()}
     assert out2 == {5: None, 6: "DUPLICATE_PHONE"}
-    hit = courses.teacher_by_phone(spark, f"{d}/accepted", 5550105).collect()
+    hit = courses.teacher_by_phone(spark, published_paths(spark, d, "accepted"), 5550105).collect()
     assert [(r.teacher_no, r.teacher_name) for r in hit] == [(5, "Uma")]
+
+
+def test_rerunning_a_load_applies_it_once(spark):
+    d = tempfile.mkdtemp(prefix="rerun-")
+    raw = _students(spark)
+    a = courses.load_students(raw, d, load_id="20260101T000000000001").collect()
+    b = courses.load_students(raw, d, load_id="20260101T000000000001").collect()
+    assert sorted(a) == sorted(b)
+    assert courses.stored_rows(spark, d, "students").count() == 11
+    created = courses.stored_rows(spark, tempfile.mkdtemp(prefix="empty-"), "students")
+    assert created.count() == 0 and "birth_range" in created.columns

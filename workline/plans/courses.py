@@ -14,9 +14,8 @@ from workline.functions.text import fold
 from workline.operators.keys import any_null, assign_next_keys, first_per_key, too_long
 from workline.operators.quality import duplicate_rows
 from workline.session import scratch_root
-from workline.sources.layout import (
-    create_table_if_absent, read_partition_pruned, write_for_lookup, write_range_partitioned,
-)
+from workline.sources.layout import read_partition_pruned, write_for_lookup, write_range_partitioned
+from workline.sources.publish import all_versions, is_published, publish_tables, published_paths, read_manifest
 from workline.sources.schemas import SCHEMAS
 from workline.sources.tables import Tables
 
@@ -24,6 +23,45 @@ STUDENT_COLS = ["student_no", "teacher_no", "course_no", "student_name", "email"
 RANGE_NAMES = ["p2000", *[f"p{y}" for y in range(2001, 2011)], "pother"]
 
 
+# Version name of the empty first version that creates a table.
+CREATED = "00000000T000000000000"
+
+
+def _load_id() -> str:
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+
+
+def _ensure_created(spark: SparkSession, table_dir: str, name: str, writer) -> None:
+    """Create the table with its declared schema unless a version of it exists."""
+    if not all_versions(spark, table_dir):
+        empty = spark.createDataFrame([], SCHEMAS[name])
+        publish_tables({"accepted": lambda path: writer(empty, path)}, table_dir, CREATED, spark=spark)
+
+
+def stored_rows(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
+    """The accepted rows of every published load of a course table."""
+    paths = published_paths(spark, table_dir, "accepted")
+    schema = StructType(list(SCHEMAS[name].fields))
+    if name == "students":
+        schema = schema.add("birth_range", "string")
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def _publish_load(spark: SparkSession, table_dir: str, load_id: str, result_writer, accepted_writer) -> DataFrame:
+    """Tag a load once, then publish accepted and rejected rows together; reruns apply nothing twice."""
+    if is_published(spark, table_dir, load_id):
+        return spark.read.parquet(read_manifest(spark, table_dir, load_id)["result"])
+    run = f"{table_dir}/runs/{uuid.uuid4().hex}"
+    result_writer(run)
+    result = spark.read.parquet(run)
+    ok = F.col("error_code").isNull()
+    publish_tables({"accepted": lambda path: accepted_writer(result.where(ok).drop("error_code"), path),
+                    "rejects": result.where(~ok)}, table_dir, load_id, extra=lambda _p: {"result": run})
+    return result
+
+
 def duplicate_students(students: DataFrame) -> DataFrame:
     """Student value combinations, ignoring the student number, that occur more than once.
 
@@ -52,26 +90,22 @@ def validate_students(raw: DataFrame, stored: DataFrame | None = None) -> DataFr
                       "error_code")
 
 
-def load_students(raw: DataFrame, table_dir: str) -> DataFrame:
+def load_students(raw: DataFrame, table_dir: str, load_id: str | None = None) -> DataFrame:
     """Load raw students into ``table_dir``: accepted rows by birth-year range, rejects beside them.
 
-    The table is created with its declared schema if absent; stored rows count
-    as earlier rows for the key check.  Accepted rows are sorted by email within
-    each range, with a Bloom filter on email, so email lookups read little.
+    The table is created with its declared schema if absent, and stored rows
+    count as earlier rows for the key check.  Each load publishes its accepted
+    and rejected rows as one version, so a stopped load leaves nothing half
+    written and rerunning the same ``load_id`` applies nothing twice.  Accepted
+    rows are sorted by email within each range, with a Bloom filter on email,
+    so email lookups read little.
     """
     spark = raw.sparkSession
-    accepted_dir = f"{table_dir}/accepted"
-    create_table_if_absent(spark, accepted_dir, SCHEMAS["students"], ["birth_range"])
-    stored_schema = StructType(list(SCHEMAS["students"].fields)).add("birth_range", "string")
-    stored = spark.read.schema(stored_schema).parquet(accepted_dir)
-    tagged = validate_students(raw, stored)
-    run = f"{table_dir}/runs/{uuid.uuid4().hex}"
-    tagged.write.parquet(run)
-    result = spark.read.parquet(run)
-    write_range_partitioned(result.where(F.col("error_code").isNull()).drop("error_code"), accepted_dir,
-                            sort_col="email", mode="append")
-    result.where(F.col("error_code").isNotNull()).write.mode("append").parquet(f"{table_dir}/rejects")
-    return result
+    write = lambda df, path: write_range_partitioned(df, path, sort_col="email")
+    _ensure_created(spark, table_dir, "students", write)
+    stored = stored_rows(spark, table_dir, "students")
+    return _publish_load(spark, table_dir, load_id or _load_id(),
+                         lambda run: validate_students(raw, stored).write.parquet(run), write)
 
 
 def validate_teachers(raw: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -95,36 +129,30 @@ def validate_teachers(raw: DataFrame, stored: DataFrame | None = None) -> DataFr
     return j.select("teacher_no", "teacher_name", "phone_no", code.alias("error_code"))
 
 
-def load_teachers(raw: DataFrame, table_dir: str) -> DataFrame:
+def load_teachers(raw: DataFrame, table_dir: str, load_id: str | None = None) -> DataFrame:
     """Load raw teachers: accepted rows laid out for phone lookups, rejects kept with error_code.
 
-    Phone numbers already stored in ``table_dir`` count for uniqueness.
+    Phone numbers already stored in ``table_dir`` count for uniqueness; each
+    load is published as one version like :func:`load_students`.
     """
     spark = raw.sparkSession
-    accepted_dir = f"{table_dir}/accepted"
-    create_table_if_absent(spark, accepted_dir, SCHEMAS["teachers"])
-    stored = spark.read.schema(SCHEMAS["teachers"]).parquet(accepted_dir)
-    run = f"{table_dir}/runs/{uuid.uuid4().hex}"
-    validate_teachers(raw, stored).write.parquet(run)
-    result = spark.read.parquet(run)
-    write_for_lookup(result.where(F.col("error_code").isNull()).drop("error_code"), accepted_dir,
-                     "phone_no", mode="append")
-    result.where(F.col("error_code").isNotNull()).write.mode("append").parquet(f"{table_dir}/rejects")
+    write = lambda df, path: write_for_lookup(df, path, "phone_no")
+    _ensure_created(spark, table_dir, "teachers", write)
+    stored = stored_rows(spark, table_dir, "teachers")
+    result = _publish_load(spark, table_dir, load_id or _load_id(),
+                           lambda run: validate_teachers(raw, stored).write.parquet(run), write)
     return result.select("teacher_no", "phone_no", "error_code")
 
 
-def add_teachers(rows: DataFrame, table_dir: str, order_col: str) -> DataFrame:
+def add_teachers(rows: DataFrame, table_dir: str, order_col: str, load_id: str | None = None) -> DataFrame:
     """Load teachers that carry no number: each gets the next teacher_no after the largest stored one.
 
     Numbers follow ``order_col`` (an integer insert order) and continue across
     loads; the numbered rows then go through :func:`load_teachers`.
     """
     spark = rows.sparkSession
-    accepted_dir = f"{table_dir}/accepted"
-    create_table_if_absent(spark, accepted_dir, SCHEMAS["teachers"])
-    stored = spark.read.schema(SCHEMAS["teachers"]).parquet(accepted_dir)
-    numbered = assign_next_keys(stored, rows, "teacher_no", order_col)
-    return load_teachers(numbered.select("teacher_no", "teacher_name", "phone_no"), table_dir)
+    numbered = assign_next_keys(stored_rows(spark, table_dir, "teachers"), rows, "teacher_no", order_col)
+    return load_teachers(numbered.select("teacher_no", "teacher_name", "phone_no"), table_dir, load_id)
 
 
 def validate_courses(raw: DataFrame) -> DataFrame:
@@ -134,14 +162,13 @@ def validate_courses(raw: DataFrame) -> DataFrame:
     return raw.withColumn("error_code", code)
 
 
-def load_courses(raw: DataFrame, table_dir: str) -> DataFrame:
-    """Load raw courses, writing accepted and rejected rows apart."""
+def load_courses(raw: DataFrame, table_dir: str, load_id: str | None = None) -> DataFrame:
+    """Load raw courses, publishing accepted and rejected rows together."""
     spark = raw.sparkSession
-    run = f"{table_dir}/runs/{uuid.uuid4().hex}"
-    validate_courses(raw).write.parquet(run)
-    result = spark.read.parquet(run)
-    result.where(F.col("error_code").isNull()).drop("error_code").write.mode("append").parquet(f"{table_dir}/accepted")
-    result.where(F.col("error_code").isNotNull()).write.mode("append").parquet(f"{table_dir}/rejects")
+    write = lambda df, path: df.write.parquet(path)
+    _ensure_created(spark, table_dir, "courses", write)
+    result = _publish_load(spark, table_dir, load_id or _load_id(),
+                           lambda run: validate_courses(raw).write.parquet(run), write)
     return result.select("course_no", "error_code")
 
 
@@ -150,9 +177,10 @@ def students_by_birth_date(spark: SparkSession, partitioned_dir: str, day: dt.da
     return read_partition_pruned(spark, partitioned_dir, day).select(*STUDENT_COLS)
 
 
-def teacher_by_phone(spark: SparkSession, lookup_dir: str, phone: int) -> DataFrame:
+def teacher_by_phone(spark: SparkSession, lookup_dir: str | list[str], phone: int) -> DataFrame:
     """Teachers with a given phone number; files and row groups that cannot hold it are skipped."""
-    return (spark.read.schema(SCHEMAS["teachers"]).parquet(lookup_dir)
+    paths = [lookup_dir] if isinstance(lookup_dir, str) else lookup_dir
+    return (spark.read.schema(SCHEMAS["teachers"]).parquet(*paths)
             .where(F.col("phone_no") == F.lit(phone)).select("teacher_no", "teacher_name", "phone_no"))
 
 

@@ -48,19 +48,26 @@ def read_manifest(spark: SparkSession, root: str, version: str) -> dict:
     return json.loads(_read_text(spark, manifest_path(root, version)))
 
 
-def publish_tables(tables: dict[str, DataFrame], root: str, version: str,
-                   extra: Callable[[dict[str, str]], dict] | None = None) -> dict[str, str]:
+def publish_tables(tables: dict[str, DataFrame | Callable[[str], None]], root: str, version: str,
+                   extra: Callable[[dict[str, str]], dict] | None = None,
+                   spark: SparkSession | None = None) -> dict[str, str]:
     """Write every table of a version, then publish its manifest; returns the published table paths.
 
-    ``extra`` may add fields to the manifest, given the paths being published.
+    A table is a DataFrame, written as plain Parquet, or a function that
+    writes the table to the path it is given (for partitioned or clustered
+    layouts).  ``extra`` may add fields to the manifest, given the paths.
     """
-    spark = next(iter(tables.values())).sparkSession
+    if spark is None:
+        spark = next(v for v in tables.values() if isinstance(v, DataFrame)).sparkSession
     if is_published(spark, root, version):
         return read_manifest(spark, root, version)["tables"]
     attempt = uuid.uuid4().hex
     paths = {name: f"{root.rstrip('/')}/versions/{version}/{attempt}/{name}" for name in tables}
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(paths[name])
+    for name, table in tables.items():
+        if isinstance(table, DataFrame):
+            table.write.mode("errorifexists").parquet(paths[name])
+        else:
+            table(paths[name])
     manifest = {"version": version, "attempt": attempt, "tables": paths}
     if extra is not None:
         manifest.update(extra(paths))
@@ -101,3 +108,18 @@ def read_published(spark: SparkSession, root: str, table: str, version: str | No
             raise FileNotFoundError(f"version {version} is not published under {root}")
         man = read_manifest(spark, root, version)
     return spark.read.parquet(man["tables"][table])
+
+
+def all_versions(spark: SparkSession, root: str) -> list[dict]:
+    """Every published manifest under ``root``, oldest first."""
+    fs, p, jvm = _fs(spark, f"{root.rstrip('/')}/manifests")
+    if not fs.exists(p):
+        return []
+    names = sorted(str(s.getPath().getName()) for s in fs.listStatus(p)
+                   if str(s.getPath().getName()).endswith(".json"))
+    return [json.loads(_read_text(spark, f"{root.rstrip('/')}/manifests/{n}")) for n in names]
+
+
+def published_paths(spark: SparkSession, root: str, table: str) -> list[str]:
+    """The folders of ``table`` in every published version, oldest first."""
+    return [m["tables"][table] for m in all_versions(spark, root) if table in m["tables"]]
