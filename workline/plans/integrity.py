@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from workline.functions.dates import as_of_date
 from workline.functions.text import fold_trimmed, nfc_lower_trim
 from workline.operators.sequence import day_number, hot_keys, running_max_before, running_sum_by_value
 from workline.session import scratch_root
+from workline.sources.publish import publish_tables
 from workline.sources.schemas import HISTORY_TABLES, VALUE_COLUMN
 from workline.sources.tables import Tables
 
@@ -148,39 +148,30 @@ def quarantine_rule(df: DataFrame, history: bool) -> F.Column:
     return reason
 
 
-def load_workforce_history(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Validate raw workforce tables, write clean tables and quarantined rows, and report counts.
-
-    ``out_dir`` must be a new folder: nothing already there is replaced.
+def load_workforce_history(tables: dict[str, DataFrame], out_dir: str, version: str | None = None) -> DataFrame:
+    """Validate raw workforce tables, publish clean tables and quarantined rows together, and report counts.
 
     Clean tables keep one copy of repeated rows; quarantined rows keep every
-    copy with a ``reason`` column.  Counts are read back from what was written.
+    copy with a ``reason`` column.  All ten outputs are published as one
+    version under ``out_dir``; counts are read back from what was published.
     """
-    stats = []
-    spark = None
-    for name in ("employees", *HISTORY_TABLES):
+    names = ("employees", *HISTORY_TABLES)
+    spark = tables["employees"].sparkSession
+    outputs = {}
+    for name in names:
         raw = tables[name]
-        spark = raw.sparkSession
         tagged = raw.withColumn("reason", quarantine_rule(raw, name != "employees"))
-        tagged.where(F.col("reason").isNotNull()).write.parquet(f"{out_dir}/quarantine/{name}")
-        tagged.where(F.col("reason").isNull()).drop("reason").distinct() \
-            .write.parquet(f"{out_dir}/clean/{name}")
-        stats.append(tagged.groupBy().agg(
-            F.count(F.lit(1)).alias("rows_read"),
-            F.sum(F.col("reason").isNotNull().cast("long")).alias("rows_quarantined"),
-            F.sum(F.col("reason").isNull().cast("long")).alias("_passed"))
-            .select(F.lit(name).alias("table_name"), "*"))
-    counts = stats[0]
-    for s in stats[1:]:
-        counts = counts.unionByName(s)
-    kept = None
-    for name in ("employees", *HISTORY_TABLES):
-        k = spark.read.parquet(f"{out_dir}/clean/{name}").groupBy().count().select(
-            F.lit(name).alias("table_name"), F.col("count").alias("rows_kept"))
-        kept = k if kept is None else kept.unionByName(k)
-    out = counts.join(kept, "table_name")
-    return out.select("table_name", "rows_read", "rows_kept", F.coalesce("rows_quarantined", F.lit(0)).alias("rows_quarantined"),
-                      (F.coalesce("_passed", F.lit(0)) - F.col("rows_kept")).alias("repeats_dropped"))
+        outputs[f"quarantine_{name}"] = tagged.where(F.col("reason").isNotNull())
+        outputs[f"clean_{name}"] = tagged.where(F.col("reason").isNull()).drop("reason").distinct()
+    paths = publish_tables(outputs, out_dir, version or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f"))
+    rows = []
+    for name in names:
+        read = tables[name].count()
+        kept = spark.read.parquet(paths[f"clean_{name}"]).count()
+        quarantined = spark.read.parquet(paths[f"quarantine_{name}"]).count()
+        rows.append((name, read, kept, quarantined, read - quarantined - kept))
+    return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_kept bigint, "
+                                       "rows_quarantined bigint, repeats_dropped bigint")
 
 
 def request_sequence(hire: DataFrame, salary: DataFrame, retire: DataFrame) -> DataFrame:
@@ -232,7 +223,7 @@ def history_consistency_report_job(spark: SparkSession, root: str, as_of=DEFAULT
 
 def load_workforce_history_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    out = out_dir or f"{scratch_root(spark)}/load_workforce_history/{uuid.uuid4().hex}"
+    out = out_dir or f"{scratch_root(spark)}/load_workforce_history"
     return load_workforce_history({n: t.get(n) for n in ("employees", *HISTORY_TABLES)}, out)
 
 
