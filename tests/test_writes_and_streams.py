@@ -97,3 +97,36 @@ def test_streamed_upsert_equals_batch_merge(spark, root):
     got = st.upsert_latest_salary_requests_stream(spark, folder, tempfile.mkdtemp(prefix="upsert-"), files_per_trigger=1)
     want = upsert_latest_salary_requests(None, Tables(spark, root).salary_requests)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def _ordered_folder(spark, root):
+    """Copy the tables into folders; each request table becomes two files, the later one holding larger ids."""
+    folder = tempfile.mkdtemp(prefix="ordered-")
+    t = Tables(spark, root)
+    for name in ("employees", "salaries", "dept_emp", "titles"):
+        t.get(name).write.parquet(f"{folder}/{name}.parquet")
+    cut = (t.hire_requests.select("request_id").union(t.salary_requests.select("request_id"))
+           .union(t.retire_requests.select("request_id")).approxQuantile("request_id", [0.5], 0.0)[0])
+    for name in ("hire_requests", "salary_requests", "retire_requests"):
+        df = t.get(name)
+        df.where(F.col("request_id") <= cut).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+        df.where(F.col("request_id") > cut).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_stream_applied_incrementally_equals_the_ordered_replay(spark, root):
+    from collections import Counter
+    from workline.plans.maintenance import replay_requests
+    from workline.sources.publish import latest_version
+    folder = _ordered_folder(spark, root)
+    out = tempfile.mkdtemp(prefix="apply-inc-")
+    got = st.apply_requests_stream(spark, folder, out, dt.date(2026, 1, 1), files_per_trigger=1)
+    t = Tables(spark, root)
+    res = replay_requests({n: t.get(n) for n in ("employees", "salaries", "dept_emp", "titles")},
+                          t.hire_requests, t.salary_requests, t.retire_requests, dt.date(2026, 1, 1))
+    assert sorted(got.collect()) == sorted(res["outcomes"].select("request_id", "kind", "emp_no", "error_code").collect())
+    man = latest_version(spark, f"{out}/tables")
+    for name in ("salaries", "dept_emp", "titles", "employees"):
+        stored = Counter(tuple(r) for r in spark.read.parquet(man["tables"][name]).collect())
+        assert stored == Counter(tuple(r) for r in res[name].collect()), name
+    assert spark.read.parquet(man["tables"]["rejects"]).count() == res["rejects"].count()

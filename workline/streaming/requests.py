@@ -163,24 +163,44 @@ def apply_requests_stream(spark: SparkSession, root: str, out_dir: str, as_of: d
                           files_per_trigger: int | None = None) -> DataFrame:
     """Apply the request stream to the history tables, publishing tables and rejects per batch.
 
-    Each batch logs its new requests; the published version is the ordered
-    replay of every request seen so far against the base tables, so requests
-    apply in request_id order whatever order they arrived in.
+    Requests apply in request_id order whatever order they arrive in.  When
+    every request of a batch has a larger id than all requests applied so far,
+    the batch is applied to the tables published by the previous batch, which
+    equals replaying everything from the start.  A batch holding an id smaller
+    than one already applied makes the job replay the whole log of seen
+    requests against the base tables instead.
     """
     t = Tables(spark, root)
-    base = {n: t.get(n) for n in ("employees", "salaries", "dept_emp", "titles")}
+    names = ("employees", "salaries", "dept_emp", "titles")
+    base = {n: t.get(n) for n in names}
     tables_dir = f"{out_dir.rstrip('/')}/tables"
 
-    def merge(_previous: DataFrame | None, _fresh: DataFrame, log: DataFrame, batch: int) -> DataFrame:
+    def split(log: DataFrame):
         hire = log.where(F.col("kind") == "hire").select(
             "request_id", "submitted_at", "birth_date", "first_name", "last_name", "gender", "dept_no",
             F.col("hire_salary").alias("salary"), "title")
         sal = log.where(F.col("kind") == "salary").select("request_id", "emp_no", "salary")
         ret = log.where(F.col("kind") == "retire").select("request_id", "emp_no")
-        res = replay_requests(base, hire, sal, ret, as_of)
-        publish_tables({n: res[n] for n in ("employees", "salaries", "dept_emp", "titles", "rejects")},
-                       tables_dir, f"{batch:012d}")
-        return res["outcomes"].select("request_id", "kind", "emp_no", "error_code")
+        return hire, sal, ret
+
+    def merge(previous: DataFrame | None, fresh: DataFrame, log: DataFrame, batch: int) -> DataFrame:
+        prior = latest_version(spark, tables_dir)
+        in_order = False
+        if previous is not None and prior is not None:
+            applied_max = previous.agg(F.max("request_id")).first()[0]
+            fresh_min = fresh.agg(F.min("request_id")).first()[0]
+            in_order = applied_max is None or fresh_min is None or fresh_min > applied_max
+        if in_order:
+            state = {n: spark.read.parquet(prior["tables"][n]) for n in names}
+            res = replay_requests(state, *split(fresh), as_of)
+            rejects = spark.read.parquet(prior["tables"]["rejects"]).unionByName(res["rejects"])
+            outcomes = previous.unionByName(res["outcomes"].select("request_id", "kind", "emp_no", "error_code"))
+        else:
+            res = replay_requests(base, *split(log), as_of)
+            rejects = res["rejects"]
+            outcomes = res["outcomes"].select("request_id", "kind", "emp_no", "error_code")
+        publish_tables({**{n: res[n] for n in names}, "rejects": rejects}, tables_dir, f"{batch:012d}")
+        return outcomes
 
     return run_stream(request_stream(spark, root, files_per_trigger=files_per_trigger), out_dir, merge)
 
