@@ -278,7 +278,8 @@ def teacher_by_phone_job(spark: SparkSession, root: str, phone: int | None = Non
     path = _run_dir(spark, "teachers_by_phone")
     write_for_lookup(teachers, path, "phone_no")
     if phone is None:
-        phone = teachers.where(F.col("phone_no").isNotNull()).orderBy("teacher_no").select("phone_no").first()[0]
+        phone = (teachers.where(F.col("phone_no").isNotNull()).orderBy("teacher_no", "phone_no")
+                 .select("phone_no").first()[0])
     return teacher_by_phone(spark, path, phone)
 
 
@@ -286,7 +287,8 @@ def students_by_email_job(spark: SparkSession, root: str, email: str | None = No
     """Look an email up ignoring case and accents (by default the lowest student number's, upper-cased)."""
     students = Tables(spark, root).students
     if email is None:
-        email = students.where(F.col("email").isNotNull()).orderBy("student_no").select("email").first()[0].upper()
+        email = (students.where(F.col("email").isNotNull()).orderBy("student_no", "email")
+                 .select("email").first()[0].upper())
     return students_by_email(students, email)
 
 
