@@ -85,10 +85,12 @@ def publish_hr_version_job(spark: SparkSession, root: str, out_root: str | None
 
 def workforce_reports_entry_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                                 out_dir: str | None = None) -> DataFrame:
+    """Run and publish the seven standard reports for one reporting date; rows per report."""
     return workforce_reports(spark, root, out_dir or f"{scratch_root(spark)}/reports", as_of_date(as_of))
 
 
 def current_salary_sql_function_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Current salary (or an ambiguity mark) of each employee named in retirement requests, via SQL functions."""
     t = Tables(spark, root)
     return current_salary_sql(spark, t.retire_requests, t.salaries, as_of_date(as_of))
 
