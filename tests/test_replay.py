@@ -90,7 +90,9 @@ def test_hot_split_gives_same_answer(spark):
     _check(spark, [], changes, retires, hot_threshold=5)
 
 
-def test_replay_matches_sequential_on_tables(spark, root):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_replay_matches_sequential_on_tables(spark, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     con = duckdb.connect()
     q = lambda s: [tuple(r) for r in con.sql(s.replace("@", root + "/")).fetchall()]
     as_of = dt.date(2026, 1, 1)
