@@ -44,41 +44,42 @@ def interval_coverage(df: DataFrame, groups: list[str], lo: str, hi: str, n_poin
     """Counts of rows covering each integer point ``0 <= p < n_points``.
 
     Each row covers the points ``lo <= p < hi``.  Instead of expanding rows into
-    points, each row adds +1 at ``lo`` and -1 at ``hi`` and a running sum over
+    points, each row emits +1 at ``lo`` and -1 at ``hi`` and a running sum over
     the points (at most ``n_points`` per group) gives the coverage.  With
     ``entity``, ``entities`` counts distinct entities covering a point: the
     per-entity coverage is computed the same way (bounded by ``n_points`` rows
     per entity after combining), and only its 0 to positive transitions are
-    summed.  Returns ``groups, point, rows, entities?, <measures>``.
+    summed.  Row totals are derived from the per-entity sums, so the input is
+    read once.  Returns ``groups, point, rows, entities?, <measures>``.
     """
     measures = measures or {}
-    r = df.select(*groups, *( [entity] if entity else []),
-                  F.greatest(F.col(lo), F.lit(0)).alias("_lo"),
+    ent = [entity] if entity else []
+    r = df.select(*groups, *ent, F.greatest(F.col(lo), F.lit(0)).alias("_lo"),
                   F.least(F.col(hi), F.lit(n_points)).alias("_hi"),
                   *[e.alias(n) for n, e in measures.items()]).where(F.col("_lo") < F.col("_hi"))
-    starts = r.select(*groups, *([entity] if entity else []), F.col("_lo").alias("point"),
-                      F.lit(1).alias("_d"), *[F.col(n).alias(n) for n in measures])
-    ends = r.select(*groups, *([entity] if entity else []), F.col("_hi").alias("point"),
-                    F.lit(-1).alias("_d"), *[(-F.col(n)).alias(n) for n in measures])
-    events = starts.unionByName(ends)
-    per_point = events.groupBy(*groups, "point").agg(F.sum("_d").alias("_d"),
+    ev = F.explode(F.array(
+        F.struct(F.col("_lo").alias("point"), F.lit(1).alias("_d"), *[F.col(n).alias(n) for n in measures]),
+        F.struct(F.col("_hi").alias("point"), F.lit(-1).alias("_d"), *[(-F.col(n)).alias(n) for n in measures])))
+    events = r.select(*groups, *ent, ev.alias("_e")).select(*groups, *ent, "_e.*")
+    keyed = events.groupBy(*groups, *ent, "point").agg(F.sum("_d").alias("_d"),
                                                       *[F.sum(n).alias(n) for n in measures])
+    per_point = keyed.groupBy(*groups, "point").agg(F.sum("_d").alias("_d"),
+                                                     *[F.sum(n).alias(n) for n in measures]) if entity else keyed
     w = Window.partitionBy(*groups).orderBy("point").rowsBetween(Window.unboundedPreceding, 0)
     cov = per_point.select(*groups, "point", F.sum("_d").over(w).alias("rows"),
                            *[F.sum(n).over(w).alias(n) for n in measures])
     if entity:
-        per_ent = events.groupBy(*groups, entity, "point").agg(F.sum("_d").alias("_d"))
         we = Window.partitionBy(*groups, entity).orderBy("point").rowsBetween(Window.unboundedPreceding, 0)
-        lvl = per_ent.select(*groups, entity, "point", F.sum("_d").over(we).alias("_lvl"))
+        lvl = keyed.select(*groups, entity, "point", F.sum("_d").over(we).alias("_lvl"))
         wp = Window.partitionBy(*groups, entity).orderBy("point")
         trans = lvl.select(*groups, "point",
                            (F.when(F.col("_lvl") > 0, 1).otherwise(0)
                             - F.when(F.coalesce(F.lag("_lvl").over(wp), F.lit(0)) > 0, 1).otherwise(0))
                            .alias("_t"))
-        ent = trans.groupBy(*groups, "point").agg(F.sum("_t").alias("_t"))
+        counts = trans.groupBy(*groups, "point").agg(F.sum("_t").alias("_t"))
         went = Window.partitionBy(*groups).orderBy("point").rowsBetween(Window.unboundedPreceding, 0)
-        ent = ent.select(*groups, "point", F.sum("_t").over(went).alias("entities"))
-        cov = cov.join(ent, [*groups, "point"], "left")
+        counts = counts.select(*groups, "point", F.sum("_t").over(went).alias("entities"))
+        cov = cov.join(counts, [*groups, "point"], "left")
     return cov
 
 
