@@ -31,26 +31,31 @@ def overlapping_pairs(history: DataFrame, keys: tuple[str, ...] = ("emp_no",),
     before ``t``, the count is ``sum_i C(to_i) - n(n+1)/2``, so no pairs are ever
     formed.  ``C`` is a running count of starts over each key's start and end
     events: one window per key for ordinary keys, and a bucketed running sum
-    over days for keys with more than ``hot_threshold`` rows.
+    over days for keys with more than ``hot_threshold`` rows (their list is
+    small by construction and checked on the driver).
     """
     k = list(keys)
     v = history.where(F.col("from_date") < F.col("to_date"))
-    starts = v.select(*k, day_number("from_date").alias("_day"), F.lit(1).alias("_s"), F.lit(0).alias("_q"))
-    probes = v.select(*k, (day_number("to_date") - 1).alias("_day"), F.lit(0).alias("_s"), F.lit(1).alias("_q"))
-    events = starts.unionByName(probes)
-    hot = F.broadcast(hot_keys(v, k, hot_threshold))
-
-    cold = events.join(hot, k, "left_anti")
-    w = Window.partitionBy(*k).orderBy("_day", "_q").rowsBetween(Window.unboundedPreceding, 0)
-    cold = cold.withColumn("_c", F.sum("_s").over(w))
-    cold = cold.groupBy(*k).agg(F.sum(F.when(F.col("_q") == 1, F.col("_c"))).alias("_cross"),
-                                F.sum("_s").alias("_n"))
-
-    warm = events.join(hot, k, "left_semi")
-    cum = running_sum_by_value(warm, k, "_day", {"s": F.col("_s").cast("long"), "q": F.col("_q").cast("long")})
-    warm = cum.groupBy(*k).agg(F.sum(F.col("q") * F.col("cum_s")).alias("_cross"), F.sum("s").alias("_n"))
-
-    g = cold.unionByName(warm)
+    ev = F.explode(F.array(
+        F.struct(day_number("from_date").alias("_day"), F.lit(1).alias("_s"), F.lit(0).alias("_q")),
+        F.struct((day_number("to_date") - 1).alias("_day"), F.lit(0).alias("_s"), F.lit(1).alias("_q"))))
+    events = v.select(*k, ev.alias("_e")).select(*k, "_e.*")
+
+    def ordinary(e: DataFrame) -> DataFrame:
+        w = Window.partitionBy(*k).orderBy("_day", "_q").rowsBetween(Window.unboundedPreceding, 0)
+        e = e.withColumn("_c", F.sum("_s").over(w))
+        return e.groupBy(*k).agg(F.sum(F.when(F.col("_q") == 1, F.col("_c"))).alias("_cross"),
+                                 F.sum("_s").alias("_n"))
+
+    hot = hot_keys(v, k, hot_threshold)
+    if hot.isEmpty():
+        g = ordinary(events)
+    else:
+        hot = F.broadcast(hot)
+        cum = running_sum_by_value(events.join(hot, k, "left_semi"), k, "_day",
+                                   {"s": F.col("_s").cast("long"), "q": F.col("_q").cast("long")})
+        warm = cum.groupBy(*k).agg(F.sum(F.col("q") * F.col("cum_s")).alias("_cross"), F.sum("s").alias("_n"))
+        g = ordinary(events.join(hot, k, "left_anti")).unionByName(warm)
     return g.select(*k, (F.col("_cross") - F.col("_n") * (F.col("_n") + 1) / 2).cast("bigint").alias("overlap"))
 
 
