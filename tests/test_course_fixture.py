@@ -3,7 +3,6 @@
 import datetime as dt
 import tempfile
 
-from pyspark.sql import functions as F
 
 from workline.operators.keys import assign_next_keys
 from workline.plans import courses

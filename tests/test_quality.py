@@ -4,7 +4,6 @@ import datetime as dt
 import os
 
 import duckdb
-from pyspark.sql import functions as F
 
 from workline.plans import integrity, prediction, salary_reports as sr
 from workline.sources.tables import Tables

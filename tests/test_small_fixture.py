@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from workline.plans import salary_reports as sr
 from workline.sources.schemas import SCHEMAS
-from test_replay import DEPT, EMPLOYEES, TITLES
+from test_replay import DEPT, EMPLOYEES
 
 OPEN = dt.date(9999, 1, 1)
 D = dt.date

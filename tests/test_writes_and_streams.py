@@ -1,7 +1,6 @@
 """Publishing, loads, lookups and stream restarts."""
 
 import datetime as dt
-import os
 import tempfile
 
 from pyspark.sql import functions as F
