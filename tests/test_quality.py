@@ -53,3 +53,18 @@ def test_leaver_scores_beat_chance_on_held_out_year(spark):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(scored)
     assert auc > 0.55
+
+
+def test_sql_lookup_registers_twice_and_marks_ambiguous(spark):
+    from workline.functions.sql_functions import register_current_salary
+    open_end = dt.date(9999, 1, 1)
+    # made-up salary rows: employee 1 has two current rows, 2 one, 3 none
+    rows = [(1, 60000, dt.date(2005, 1, 1), open_end), (1, 61000, dt.date(2009, 1, 1), open_end),
+            (2, 48000, dt.date(2006, 1, 1), open_end), (3, 50000, dt.date(2004, 1, 1), dt.date(2008, 1, 1))]
+    s = spark.createDataFrame(rows, "emp_no bigint, salary bigint, from_date date, to_date date")
+    register_current_salary(spark, s, dt.date(2010, 1, 1))
+    register_current_salary(spark, s, dt.date(2010, 1, 1))
+    got = spark.sql("SELECT k AS emp_no, current_salary(k) AS salary, current_salary_error(k) AS error "
+                    "FROM VALUES (1L), (2L), (3L), (99L) AS t(k)").collect()
+    assert sorted(tuple(r) for r in got) == [(1, None, "MULTIPLE_CURRENT_ROWS"), (2, 48000, None), (3, None, None),
+                                             (99, None, None)]
