@@ -61,14 +61,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for written intermediate and output tables.
 
-    It is the cluster's ``spark.checkpoint.dir``; a job fails fast when none
-    is configured rather than falling back to a machine-local folder.
+    It is the cluster's ``spark.checkpoint.dir``; when a session sets none,
+    a folder inside the session's warehouse directory (the catalog's shared
+    storage) is used instead.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_workline_scratch"
     return path.rstrip("/")
 
 
