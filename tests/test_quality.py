@@ -68,3 +68,27 @@ def test_sql_lookup_registers_twice_and_marks_ambiguous(spark):
                     "FROM VALUES (1L), (2L), (3L), (99L) AS t(k)").collect()
     assert sorted(tuple(r) for r in got) == [(1, None, "MULTIPLE_CURRENT_ROWS"), (2, 48000, None), (3, None, None),
                                              (99, None, None)]
+
+
+def test_approximate_quantiles_are_salaries_near_their_rank(spark, root):
+    import math
+    t = Tables(spark, root)
+    got = sr.approx_salary_quantiles_by_dept(t.salaries, t.dept_emp).collect()
+    con = duckdb.connect()
+    pairs = con.sql(f"""
+        WITH s AS (SELECT DISTINCT * FROM '{root}/salaries.parquet' WHERE to_date > DATE '2026-01-01' AND salary IS NOT NULL),
+        d AS (SELECT DISTINCT * FROM '{root}/dept_emp.parquet' WHERE to_date > DATE '2026-01-01' AND dept_no IS NOT NULL)
+        SELECT d.dept_no, s.salary FROM s JOIN d USING (emp_no)""").fetchall()
+    by_dept = {}
+    for dept, salary in pairs:
+        by_dept.setdefault(dept, []).append(salary)
+    assert {r.dept_no for r in got} == set(by_dept)
+    for r in got:
+        vals = sorted(by_dept[r.dept_no])
+        n = len(vals)
+        assert r.pairs == n
+        for p, v in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75), (0.9, r.p90)):
+            positions = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert positions, (r.dept_no, p)
+            assert min(abs(q - math.ceil(p * n)) for q in positions) <= max(1, 0.01 * n)
+        assert r.p25 <= r.p50 <= r.p75 <= r.p90
