@@ -92,3 +92,11 @@ def test_approximate_quantiles_are_salaries_near_their_rank(spark, root):
             assert positions, (r.dept_no, p)
             assert min(abs(q - math.ceil(p * n)) for q in positions) <= max(1, 0.01 * n)
         assert r.p25 <= r.p50 <= r.p75 <= r.p90
+
+
+def test_derived_history_same_with_hot_split(spark, root):
+    from workline.sources.derived import derive_salaries_from_orders
+    t = Tables(spark, root)
+    plain = sorted(derive_salaries_from_orders(t.orders, t.customer).collect())
+    split = sorted(derive_salaries_from_orders(t.orders, t.customer, hot_threshold=3).collect())
+    assert plain == split and len(plain) > 0
