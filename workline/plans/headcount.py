@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from workline.functions.dates import as_of_date
 from workline.functions.numeric import exact_ratio
 from workline.functions.text import norm_title, strip_blanks
 from workline.operators.sequence import (
-    day_number, expand_points, hot_keys, interval_coverage, with_previous,
+    day_number, expand_points, hot_keys, interval_coverage, running_sum_by_value, with_previous,
 )
 from workline.operators.temporal import current_rows, first_by_order, order_key, rows_valid_on
 from workline.sources.schemas import VALUE_COLUMN
@@ -178,6 +178,81 @@ def team_size_by_manager(dept_manager: DataFrame, dept_emp: DataFrame, as_of: dt
                                                   F.coalesce(F.col("headcount"), F.lit(0)).cast("bigint").alias("headcount"))
 
 
+def _membership_changes(dept_emp: DataFrame, base: dt.date, n_points: int) -> DataFrame:
+    """Per department and day: employees entering and leaving, with running totals.
+
+    Day ``p`` is ``base + p``.  An employee enters on a day they are in the
+    department after a day they were not, and leaves on the first day they are no
+    longer in it; overlapping or repeated rows of one employee count once.  Each
+    row emits +1/-1 events, the per-employee level is a running sum over that
+    employee's few event days, and only level changes between zero and positive
+    are kept.  They are summed per (department, day) before the running totals,
+    so a department holding most rows still yields one row per day.
+    """
+    b = F.lit(base)
+    rows = dept_emp.where(F.col("dept_no").isNotNull() & F.col("from_date").isNotNull()
+                          & F.col("to_date").isNotNull()).select(
+        "dept_no", "emp_no",
+        F.greatest(F.datediff("from_date", b), F.lit(0)).alias("_lo"),
+        F.least(F.datediff("to_date", b), F.lit(n_points)).alias("_hi")).where(F.col("_lo") < F.col("_hi"))
+    ev = F.explode(F.array(F.struct(F.col("_lo").alias("point"), F.lit(1).alias("_d")),
+                           F.struct(F.col("_hi").alias("point"), F.lit(-1).alias("_d"))))
+    keyed = (rows.select("dept_no", "emp_no", ev.alias("_e")).select("dept_no", "emp_no", "_e.*")
+             .groupBy("dept_no", "emp_no", "point").agg(F.sum("_d").alias("_d")))
+    we = Window.partitionBy("dept_no", "emp_no").orderBy("point")
+    lvl = keyed.select("dept_no", "emp_no", "point",
+                       F.sum("_d").over(we.rowsBetween(Window.unboundedPreceding, 0)).alias("_lvl"))
+    prev = F.coalesce(F.lag("_lvl").over(we), F.lit(0))
+    trans = lvl.select("dept_no", "point",
+                       F.when((F.col("_lvl") > 0) & (prev <= 0), 1).otherwise(0).alias("_in"),
+                       F.when((F.col("_lvl") <= 0) & (prev > 0), 1).otherwise(0).alias("_out"))
+    return running_sum_by_value(trans, ["dept_no"], "point", {"enter": F.col("_in"), "leave": F.col("_out")})
+
+
+def manager_span_of_control(dept_manager: DataFrame, dept_emp: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
+                            base: dt.date = dt.date(1900, 1, 1)) -> DataFrame:
+    """Each manager assignment with the department's headcount over the tenure.
+
+    The tenure runs from ``from_date`` up to ``to_date`` or, for a current
+    assignment, up to and including ``as_of``.  ``headcount_at_start`` and
+    ``headcount_at_end`` count distinct employees in the department on its first
+    and last day, ``joiners`` the entries after the first day and ``leavers`` the
+    departures before the last day (an employee who returns counts each time), so
+    ``headcount_at_end = headcount_at_start + joiners - leavers``.  Assignments
+    that start after ``as_of`` are left out.
+
+    The counts are looked up, by an equi-join on (department, day), in a table of
+    running totals with one row per department and calendar day up to ``as_of``;
+    its size depends on the calendar, not on the number of rows.  Dates before
+    ``base`` count as ``base``.
+    """
+    n_points = (as_of - base).days + 1
+    changes = _membership_changes(dept_emp, base, n_points)
+    w = Window.partitionBy("dept_no").orderBy("point")
+    runs = changes.select("dept_no", "point", F.coalesce(F.lead("point").over(w), F.lit(n_points)).alias("_next"),
+                          F.col("cum_enter").alias("_ce"), F.col("cum_leave").alias("_cl"))
+    daily = runs.where(F.col("point") < n_points).select(
+        "dept_no", F.explode(F.sequence(F.col("point"), F.col("_next") - 1)).alias("day"), "_ce", "_cl")
+    b = F.lit(base)
+    m = (dept_manager.where(F.col("dept_no").isNotNull() & F.col("from_date").isNotNull()
+                            & F.col("to_date").isNotNull())
+         .select("dept_no", "emp_no", "from_date", "to_date").distinct()
+         .withColumn("_a", F.greatest(F.datediff("from_date", b), F.lit(0)))
+         .withColumn("_z", F.least(F.datediff("to_date", b), F.lit(n_points)) - 1)
+         .where(F.col("_a") <= F.col("_z")))
+    start = daily.select("dept_no", F.col("day").alias("_a"), F.col("_ce").alias("_ce_a"), F.col("_cl").alias("_cl_a"))
+    end = daily.select("dept_no", F.col("day").alias("_z"), F.col("_ce").alias("_ce_z"), F.col("_cl").alias("_cl_z"))
+    j = m.join(start, ["dept_no", "_a"], "left").join(end, ["dept_no", "_z"], "left")
+    ce_a, cl_a = F.coalesce(F.col("_ce_a"), F.lit(0)), F.coalesce(F.col("_cl_a"), F.lit(0))
+    ce_z, cl_z = F.coalesce(F.col("_ce_z"), F.lit(0)), F.coalesce(F.col("_cl_z"), F.lit(0))
+    return j.select("dept_no", "emp_no", "from_date", "to_date",
+                    (F.col("to_date") > F.lit(as_of)).alias("is_current"),
+                    (ce_a - cl_a).cast("bigint").alias("headcount_at_start"),
+                    (ce_z - cl_z).cast("bigint").alias("headcount_at_end"),
+                    (ce_z - ce_a).cast("bigint").alias("joiners"),
+                    (cl_z - cl_a).cast("bigint").alias("leavers"))
+
+
 def dept_transfers(dept_emp: DataFrame, hot_threshold: int = HOT_KEY_ROWS) -> DataFrame:
     """Moves between departments, by origin and destination."""
     de = dept_emp.where(F.col("dept_no").isNotNull()).distinct()
@@ -300,6 +375,11 @@ def team_size_by_manager_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF
     return team_size_by_manager(t.dept_manager, t.dept_emp, as_of_date(as_of))
 
 
+def manager_span_of_control_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return manager_span_of_control(t.dept_manager, t.dept_emp, as_of_date(as_of))
+
+
 def dept_transfers_job(spark: SparkSession, root: str) -> DataFrame:
     return dept_transfers(Tables(spark, root).dept_emp)
 
