@@ -221,7 +221,8 @@ def manager_span_of_control(dept_manager: DataFrame, dept_emp: DataFrame, as_of:
     ``headcount_at_end = headcount_at_start + joiners - leavers``.  Assignments
     that start after ``as_of`` are left out.
 
-    The counts are looked up, by an equi-join on (department, day), in a table of
+    The counts are looked up, by one equi-join on (department, day) for both
+    ends of every assignment, in a table of
     running totals with one row per department and calendar day up to ``as_of``;
     its size depends on the calendar, not on the number of rows.  Dates before
     ``base`` count as ``base``.
@@ -240,17 +241,21 @@ def manager_span_of_control(dept_manager: DataFrame, dept_emp: DataFrame, as_of:
          .withColumn("_a", F.greatest(F.datediff("from_date", b), F.lit(0)))
          .withColumn("_z", F.least(F.datediff("to_date", b), F.lit(n_points)) - 1)
          .where(F.col("_a") <= F.col("_z")))
-    start = daily.select("dept_no", F.col("day").alias("_a"), F.col("_ce").alias("_ce_a"), F.col("_cl").alias("_cl_a"))
-    end = daily.select("dept_no", F.col("day").alias("_z"), F.col("_ce").alias("_ce_z"), F.col("_cl").alias("_cl_z"))
-    j = m.join(start, ["dept_no", "_a"], "left").join(end, ["dept_no", "_z"], "left")
-    ce_a, cl_a = F.coalesce(F.col("_ce_a"), F.lit(0)), F.coalesce(F.col("_cl_a"), F.lit(0))
-    ce_z, cl_z = F.coalesce(F.col("_ce_z"), F.lit(0)), F.coalesce(F.col("_cl_z"), F.lit(0))
-    return j.select("dept_no", "emp_no", "from_date", "to_date",
-                    (F.col("to_date") > F.lit(as_of)).alias("is_current"),
-                    (ce_a - cl_a).cast("bigint").alias("headcount_at_start"),
-                    (ce_z - cl_z).cast("bigint").alias("headcount_at_end"),
-                    (ce_z - ce_a).cast("bigint").alias("joiners"),
-                    (cl_z - cl_a).cast("bigint").alias("leavers"))
+    keys = ["dept_no", "emp_no", "from_date", "to_date"]
+    ends = F.explode(F.array(F.struct(F.col("_a").alias("day"), F.lit(0).alias("_side")),
+                             F.struct(F.col("_z").alias("day"), F.lit(1).alias("_side"))))
+    looked = m.select(*keys, ends.alias("_e")).select(*keys, "_e.*").join(daily, ["dept_no", "day"], "left")
+
+    def on(side: int, c: str) -> F.Column:
+        return F.coalesce(F.max(F.when(F.col("_side") == side, F.col(c))), F.lit(0))
+
+    j = looked.groupBy(*keys).agg(on(0, "_ce").alias("_ce_a"), on(0, "_cl").alias("_cl_a"),
+                                  on(1, "_ce").alias("_ce_z"), on(1, "_cl").alias("_cl_z"))
+    return j.select(*keys, (F.col("to_date") > F.lit(as_of)).alias("is_current"),
+                    (F.col("_ce_a") - F.col("_cl_a")).cast("bigint").alias("headcount_at_start"),
+                    (F.col("_ce_z") - F.col("_cl_z")).cast("bigint").alias("headcount_at_end"),
+                    (F.col("_ce_z") - F.col("_ce_a")).cast("bigint").alias("joiners"),
+                    (F.col("_cl_z") - F.col("_cl_a")).cast("bigint").alias("leavers"))
 
 
 def dept_transfers(dept_emp: DataFrame, hot_threshold: int = HOT_KEY_ROWS) -> DataFrame:
