@@ -114,16 +114,19 @@ def risk_controlled_cutoffs(measured: DataFrame, labels: DataFrame, false_reject
         F.struct(F.lit(r).alias("rule"), F.col(r).alias("value")) for r in RULES))).alias("m")).select("stratum", "quality", "m.*")
     steps = tall.groupBy("stratum", "rule", "value").agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad"))
     group = Window.partitionBy("stratum", "rule")  # at most STEPS + 1 rows each
-    above = group.orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, -1)
+    falling = group.orderBy(F.desc("value"))
+    above = falling.rowsBetween(Window.unboundedPreceding, -1)
     strata = steps.agg(F.count_distinct("stratum").alias("strata"))
     tested = (steps.crossJoin(F.broadcast(strata))  # one row
               .withColumns({"lost": F.coalesce(F.sum("good").over(above), F.lit(0)), "caught": F.coalesce(F.sum("bad").over(above), F.lit(0)),
-                            "n": F.sum("good").over(group)}))
+                            "n": F.sum("good").over(group),
+                            # Anywhere up to the next value seen, the labelled documents fare alike: stay halfway.
+                            "cutoff": F.floor((F.col("value") + F.coalesce(F.lag("value").over(falling), F.col("value"))) / 2)}))
     bound = (tested.select("stratum", "rule", "n", "strata").distinct()
              .withColumn("allowed", admissible_rejections(F.col("n"), false_rejection / len(RULES),
                                                           F.lit(error / len(RULES)) / F.col("strata"))))
     best = (tested.join(bound.select("stratum", "rule", "allowed"), ["rule", "stratum"]).where("lost <= allowed and caught > lost")
-            .groupBy("stratum", "rule").agg(F.max_by("value", F.struct(F.col("caught") - F.col("lost"), "value")).alias("cutoff")))
+            .groupBy("stratum", "rule").agg(F.max_by("cutoff", F.struct(F.col("caught") - F.col("lost"), "value")).alias("cutoff")))
     return best
 
 
