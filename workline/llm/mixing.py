@@ -47,40 +47,73 @@ def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, total: float = TO
             .select("source", "source_size", F.when(F.col("full"), cap).otherwise(F.col("weight") * F.col("common")).alias("target")))
 
 
-def mixed_sources(docs: DataFrame, weights: tuple = WEIGHTS, total: float = TOTAL, most: int = MOST) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id, source, size, source_size, target, taken``.
+def _sized(docs: DataFrame) -> DataFrame:
+    """``docs`` with the source as text, the number of words and the fixed hash of each row."""
+    return docs.withColumns({
+        "source": F.col("source").cast("string"),
+        "size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"),
+        "hash": F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(20_011)), 64 - BITS * PASSES)})
 
-    ``size`` is the number of words (0 for a null text) and ``taken`` the number of words
-    that the mix takes, repeats counted.  Each source is taken whole as often as its
-    target allows; the rest comes from the documents below its threshold, and in part
-    from those at it, so that the target is met to a word per document.  A null source
-    is one of its own; rows that share a ``doc_id`` are taken alike.
+
+def source_budgets(sizes: DataFrame, weights: tuple = WEIGHTS, total: float = TOTAL, most: int = MOST) -> DataFrame:
+    """What to take of each source, from ``sizes (source, size, hash)``.
+
+    ``whole`` copies of every document, one more of those with a hash below ``at``, and
+    of those at it the part ``rest / held`` of their words.
     """
-    sizes = stored(docs.select("doc_id", F.col("source").cast("string").alias("source"),
-                               F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-                               F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(20_011)), 64 - BITS * PASSES).alias("hash")), "sizes")
     targets = source_targets(sizes, weights, total, most)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     budget = stored(targets.withColumn("whole", whole.cast("long"))
                     .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
                     .withColumn("at", F.lit(0).cast("long")).withColumn("held", F.lit(0).cast("long")), "budget")
+    same = lambda a, b: F.col(f"{a}.source").eqNullSafe(F.col(f"{b}.source"))
+    order = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)  # 2**BITS rows at most
     for k in range(PASSES):
-        left = BITS * (PASSES - k - 1)
-        inside = (sizes.withColumn("bucket", F.shiftright("hash", left)).alias("s")
-                  .join(budget.select("source", "at").alias("b"),
-                        F.col("s.source").eqNullSafe(F.col("b.source")) & (F.shiftright("s.bucket", BITS) == F.col("b.at")))
+        bucket = F.shiftright("hash", BITS * (PASSES - k - 1))
+        inside = (sizes.withColumn("bucket", bucket).alias("s")
+                  .join(budget.select("source", "at").alias("b"), same("s", "b") & (F.shiftright("s.bucket", BITS) == F.col("b.at")))
                   .groupBy("s.source", "bucket").agg(F.sum("size").alias("words")))
-        order = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)  # 2**BITS rows at most
         reached = inside.withColumn("before", F.coalesce(F.sum("words").over(order), F.lit(0)))
-        edge = (reached.alias("r").join(budget.alias("b"), F.col("r.source").eqNullSafe(F.col("b.source")) & (F.col("before") <= F.col("rest")))
+        edge = (reached.alias("r").join(budget.alias("b"), same("r", "b") & (F.col("before") <= F.col("rest")))
                 .groupBy("r.source").agg(F.max(F.struct("bucket", "before", "words")).alias("edge")))
-        budget = stored(budget.alias("b").join(edge.alias("e"), F.col("b.source").eqNullSafe(F.col("e.source")))
+        budget = stored(budget.alias("b").join(edge.alias("e"), same("b", "e"))
                         .select("b.source", "source_size", "target", "whole", (F.col("rest") - F.col("edge.before")).alias("rest"),
                                 F.col("edge.bucket").alias("at"), F.col("edge.words").alias("held")), "budget")
-    part = F.when(F.col("hash") < F.col("at"), F.col("size")).when(
-        (F.col("hash") == F.col("at")) & (F.col("held") > 0), F.floor(F.col("size") * F.least(F.lit(1.0), F.col("rest") / F.col("held")))).otherwise(0)
-    return (sizes.alias("s").join(budget.alias("b"), F.col("s.source").eqNullSafe(F.col("b.source")))
-            .select("doc_id", "s.source", "size", "source_size", "target", (F.col("whole") * F.col("size") + part).cast("long").alias("taken")))
+    return budget
+
+
+def _taken(sized: DataFrame, budget: DataFrame) -> DataFrame:
+    """``sized`` with the budget of its source and the number of words taken."""
+    part = F.when(F.col("hash") < F.col("at"), F.col("size")).when((F.col("hash") == F.col("at")) & (F.col("held") > 0), F.floor(
+        F.col("size") * F.least(F.lit(1.0), F.col("rest") / F.col("held")))).otherwise(0)
+    return (sized.join(budget.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
+            .withColumn("taken", (F.col("whole") * F.col("size") + part).cast("long")))
+
+
+def mixed_sources(docs: DataFrame, weights: tuple = WEIGHTS, total: float = TOTAL, most: int = MOST) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id, source, size, source_size, target, taken``.
+
+    ``size`` is the number of words (0 for a null text) and ``taken`` the number of words
+    that the mix takes, repeats counted.  Each source is taken whole as often as its
+    target allows; the rest comes from the documents below its threshold, and in part
+    from those at it, so that the target is met to a word per document.  A null source
+    is one of its own; rows that share a ``doc_id`` are taken alike.
+    """
+    sizes = stored(_sized(docs.select("doc_id", "source", "text")).drop("text"), "sizes")
+    return _taken(sizes, source_budgets(sizes, weights, total, most)).select("doc_id", "source", "size", "source_size", "target", "taken")
+
+
+def mixed_documents(docs: DataFrame, weights: tuple = WEIGHTS, total: float = TOTAL, most: int = MOST) -> DataFrame:
+    """The mix itself: every row of ``docs`` as often as it is taken, whole, with all its columns.
+
+    A document at the threshold is taken once more if at least half of it is due.
+    Documents without words are left out.
+    """
+    budget = source_budgets(stored(_sized(docs.select("doc_id", "source", "text")).drop("text"), "sizes"), weights, total, most)
+    row = F.struct(*(docs[c] for c in docs.columns)).alias("_row")
+    times = F.round(F.col("taken") / F.col("size")).cast("int")
+    return (_taken(_sized(docs.select("doc_id", "source", "text", row)), budget).where("size > 0")
+            .select(F.explode(F.array_repeat("_row", times)).alias("_row")).select("_row.*"))
 
 
 def mixed_sources_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from workline.llm.components import components
@@ -213,6 +213,19 @@ def near_copy_groups(docs: DataFrame, words: int = 3, percent: int = 90) -> Data
                     .otherwise(F.col("doc_id")).alias("component_id")))
 
 
+def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group: the one with the smallest ``doc_id``.
+
+    Of rows that share a ``doc_id`` one stays; rows without ``doc_id`` all stay.
+    """
+    groups = near_copy_groups(docs, words, percent)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
+    once = Window.partitionBy("_kept").orderBy(F.xxhash64("text"))
+    named = (docs.join(kept, F.col("doc_id") == F.col("_kept")).withColumn("_row", F.row_number().over(once))
+             .where("_row = 1").drop("_kept", "_row"))
+    return named.unionByName(docs.where("doc_id is null"))
+
+
 def near_copy_groups_job(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents whose sets of three-word shingles are at least 90 % alike."""
     return near_copy_groups(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -130,6 +130,27 @@ def risk_controlled_cutoffs(measured: DataFrame, labels: DataFrame, false_reject
     return best
 
 
+def _stratum(docs: DataFrame, name: str) -> Column:
+    return F.coalesce(docs[name].cast("string"), F.lit(""))
+
+
+def _cutoff_maps(measured: DataFrame, labels: DataFrame) -> DataFrame:
+    """``stratum, cutoffs``: the cutoffs of each stratum by rule."""
+    entry = F.struct("rule", "cutoff")
+    return stored(risk_controlled_cutoffs(measured, labels).groupBy("stratum")
+                  .agg(F.map_from_entries(F.collect_list(entry)).alias("cutoffs")), "cutoffs")  # one entry a rule
+
+
+def _judged(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """``measured`` with ``base_failed`` and ``kept``."""
+    beyond = F.lit(False)
+    for rule in RULES:
+        beyond = beyond | F.coalesce(F.col(rule) > F.col("cutoffs")[rule], F.lit(False))
+    return (measured.join(cutoffs, "stratum", "left")
+            .withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
+            .withColumn("kept", ~F.col("base_failed") & ~beyond))
+
+
 def quality_verdicts(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
     """One row per row of ``docs``: its ``doc_id``, counts, ``base_failed`` and ``kept``.
 
@@ -138,17 +159,21 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, stratum: str = "lang")
     their stratum.  A null stratum is one of its own.  Repeated rows are judged alike.
     An unlabelled collection has no cutoffs, so that only the base rules apply.
     """
-    name = F.coalesce(F.col(stratum).cast("string"), F.lit(""))
-    measured = stored(text_measures(docs.select("doc_id", "text", name.alias("stratum"))).drop("text"), "measures")
-    cutoffs = (risk_controlled_cutoffs(measured, labels).groupBy("stratum")
-               .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")))  # one entry a rule
-    beyond = F.lit(False)
-    for rule in RULES:
-        beyond = beyond | F.coalesce(F.col(rule) > F.col("cutoffs")[rule], F.lit(False))
-    return (measured.join(stored(cutoffs, "cutoffs"), "stratum", "left")
-            .withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                    (~F.col("base_failed") & ~beyond).alias("kept"), *RULES))
+    measured = stored(text_measures(docs.select("doc_id", "text", _stratum(docs, stratum).alias("stratum"))).drop("text"), "measures")
+    return _judged(measured, _cutoff_maps(measured, labels)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", *RULES)
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
+    """The rows of ``docs`` that ``quality_verdicts`` keeps, with all their columns.
+
+    Texts are measured once for the cutoffs and again while they are filtered, so that
+    no text has to be shuffled.
+    """
+    row = F.struct(*(docs[c] for c in docs.columns)).alias("_row")
+    named = docs.select("doc_id", "text", _stratum(docs, stratum).alias("stratum"))
+    cutoffs = _cutoff_maps(stored(text_measures(named).drop("text"), "measures"), labels)
+    return _judged(text_measures(docs.select("text", _stratum(docs, stratum).alias("stratum"), row)), cutoffs).where("kept").select("_row.*")
 
 
 def quality_verdicts_job(spark: SparkSession, folder: str) -> DataFrame:
