@@ -8,6 +8,8 @@ good documents.  All measures and bounds are Spark SQL expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,26 +28,32 @@ STEPS = 1000
 RULES = ("symbol_rate", "repeat_rate", "dup_line_rate", "capital_rate", "mark_rate")
 
 
-def _repeated_words(words: Column) -> Column:
-    """Words covered by windows of eight words that occur twice or more in the text."""
-    def pairs(h: Column, gap: int) -> Column:
-        return F.zip_with(F.slice(h, 1, F.greatest(F.size(h) - gap, F.lit(0))), F.slice(h, gap + 1, F.greatest(F.size(h) - gap, F.lit(0))),
-                          lambda a, b: F.xxhash64(a, b))
-    windows = pairs(pairs(pairs(F.transform(words, lambda w: F.xxhash64(w)), 1), 2), 4)
+def _bound(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with ``value`` computed once, however often ``then`` uses it."""
+    return F.transform(F.array(value), then)[0]
+
+
+def _with_next(values: Column, gap: int, merge: Callable[[Column, Column], Column]) -> Column:
+    """``merge`` of each element of an array and the one ``gap`` places on."""
+    return _bound(values, lambda v: _bound(F.greatest(F.size(v) - gap, F.lit(0)), lambda n: F.zip_with(
+        F.slice(v, 1, n), F.slice(v, gap + 1, n), merge)))
+
+
+def _repeated_words(text: Column) -> Column:
+    """Words covered by windows of eight words that occur twice or more; single spaces part the words of ``text``."""
+    hashes = F.transform(F.split(text, " "), lambda w: F.xxhash64(w))
+    for gap in (1, 2, 4):  # hashes of two, four and eight words
+        hashes = _with_next(hashes, gap, lambda a, b: F.xxhash64(a, b))
 
     def covered(h: Column) -> Column:
-        placed = F.array_sort(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))
+        placed = F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))
         # Neighbours in hash order hold equal windows; both places of each such pair count.
-        twice = F.flatten(F.zip_with(F.slice(placed, 1, F.size(placed) - 1), F.slice(placed, 2, F.size(placed) - 1), lambda a, b: F.when(
-            a["h"] == b["h"], F.array(a["i"], b["i"])).otherwise(F.array().cast("array<int>"))))
-        starts = F.array_sort(F.array_distinct(twice))
-        gaps = F.zip_with(F.slice(starts, 1, F.size(starts) - 1), F.slice(starts, 2, F.size(starts) - 1),
-                          lambda a, b: F.least(b - a, F.lit(REPEAT_WINDOW)))
+        twice = F.flatten(F.filter(_with_next(placed, 1, lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"]))),
+                                   lambda x: x.isNotNull()))
+        gaps = _with_next(F.sort_array(F.array_distinct(twice)), 1, lambda a, b: F.least(b - a, F.lit(REPEAT_WINDOW)))
         return F.aggregate(gaps, F.lit(REPEAT_WINDOW), lambda total, g: total + g)
 
-    # A one-element array binds the windows, so that they are computed once.
-    return F.transform(F.array(windows), lambda h: F.when(
-        F.size(F.array_distinct(h)) < F.size(h), covered(h)).otherwise(F.lit(0)))[0].cast("long")
+    return _bound(hashes, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), covered(h)).otherwise(F.lit(0))).cast("long")
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
@@ -55,21 +63,21 @@ def text_measures(docs: DataFrame) -> DataFrame:
     ``n_repeat_words``, and the measures of ``RULES`` in thousandths.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    words = F.filter(F.split(text, f"{BLANK}+"), lambda w: w != "")
-    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD))
-    count = lambda pattern: F.regexp_count(text, F.lit(pattern)).cast("long")
+    count = lambda characters: F.length(F.regexp_replace("_rare", f"[^{characters}]++", "")).cast("long")
     share = lambda part, whole: F.least(F.lit(STEPS), F.floor(STEPS * F.col(part) / F.greatest(F.col(whole), F.lit(1)))).cast("int")
-    return (docs.withColumns({"_words": words, "_lines": lines})
+    return (docs.withColumns({"_spaced": F.trim(F.regexp_replace(text, f"{BLANK}{{2,}}+|[\\x09-\\x0D]", " ")),
+                              "_lines": F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD))})
+            .withColumn("_rare", F.regexp_replace("_spaced", "[a-zß-ÿ .,]++", ""))  # little is left to count characters in
+            .withColumn("word_chars", F.length(F.replace("_spaced", F.lit(" "), F.lit(""))).cast("long"))
             .withColumns({
-                "n_words": F.size("_words").cast("long"),
-                "word_chars": F.length(text).cast("long") - count(BLANK),
-                "n_symbols": count("[#*$%&|<>]"),
+                "n_words": F.when(F.col("_spaced") == "", 0).otherwise(F.length("_spaced") - F.col("word_chars") + 1).cast("long"),
+                "n_symbols": count("#*$%&|<>"),
                 "n_lines": F.size("_lines").cast("long"),
                 "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-                "n_repeat_words": _repeated_words(F.col("_words")),
-                "n_capitals": count("[A-ZÀ-Þ]"),
-                "n_marks": count("[!?^~=]"),
-            }).drop("_words", "_lines")
+                "n_repeat_words": _repeated_words(F.col("_spaced")),
+                "n_capitals": count("A-ZÀ-Þ"),
+                "n_marks": count("!?\\^~="),
+            }).drop("_spaced", "_rare", "_lines")
             .withColumns({
                 "symbol_rate": share("n_symbols", "word_chars"),
                 "repeat_rate": share("n_repeat_words", "n_words"),
