@@ -201,7 +201,8 @@ def near_copy_groups(docs: DataFrame, words: int = 3, percent: int = 90) -> Data
                  lambda k: F.struct(F.xxhash64("key", F.least("block", k), F.greatest("block", k)).alias("cell"),
                                     F.col("block").alias("block")))).alias("cell"))
              .groupBy(F.col("first_id").alias("doc_id")).agg(F.collect_list("cell").alias("cells")))
-    held = docs.join(stored(cells, "cells"), "doc_id").mapInArrow(
+    # The list grows with the collection, so it is merged at every size rather than broadcast at some.
+    held = docs.join(stored(cells, "cells").hint("merge"), "doc_id").mapInArrow(
         _sets(words), "doc_id long, cells array<struct<cell:long,block:int>>, shingles binary")
     found = (held.select("doc_id", "shingles", F.inline("cells")).repartition("cell").sortWithinPartitions("cell", "doc_id")
              .mapInArrow(_search(percent), "a long, b long"))
