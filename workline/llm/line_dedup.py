@@ -66,7 +66,7 @@ def without_boilerplate(docs: DataFrame, site: str = "source", min_sites: int =
     listed = stored(removed.select(F.col("doc_id").alias("_cut_doc"), F.col("lines").alias("_cut_lines")), "removed-lines")
     kept = F.filter(F.split("text", "\n"), lambda x: ~F.coalesce(
         F.array_contains("_cut_lines", F.xxhash64(F.lower(F.trim(x)))), F.lit(False)))
-    joined = docs.drop("n_removed_lines").join(listed, F.col("doc_id") == F.col("_cut_doc"), "left")
+    joined = docs.drop("n_removed_lines").join(listed.hint("merge"), F.col("doc_id") == F.col("_cut_doc"), "left")
     return (joined.withColumn("_cut_kept", F.when(F.col("_cut_doc").isNotNull(), kept))
             .withColumn("n_removed_lines", F.coalesce(F.size(F.split("text", "\n")) - F.size("_cut_kept"), F.lit(0)).cast("long"))
             .withColumn("text", F.when(F.col("_cut_kept").isNotNull(), F.array_join("_cut_kept", "\n")).otherwise(F.col("text")))

@@ -222,7 +222,7 @@ def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> D
     groups = near_copy_groups(docs, words, percent)
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
     once = Window.partitionBy("_kept").orderBy(F.xxhash64("text"))
-    named = (docs.join(kept, F.col("doc_id") == F.col("_kept")).withColumn("_row", F.row_number().over(once))
+    named = (docs.join(kept.hint("merge"), F.col("doc_id") == F.col("_kept")).withColumn("_row", F.row_number().over(once))
              .where("_row = 1").drop("_kept", "_row"))
     return named.unionByName(docs.where("doc_id is null"))
 
