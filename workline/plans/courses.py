@@ -108,20 +108,26 @@ def load_students(raw: DataFrame, table_dir: str, load_id: str | None = None) ->
                          lambda run: validate_students(raw, stored).write.parquet(run), write)
 
 
+def _tag_taken(rows: DataFrame, stored: DataFrame, key: str, code: str) -> DataFrame:
+    """Set ``_pre`` to ``code`` where no earlier test failed and a stored row holds the same ``key``."""
+    taken = stored.select(F.col(key).alias("_taken")).distinct()
+    return (rows.join(taken, F.col(key) == F.col("_taken"), "left")
+            .withColumn("_pre", F.coalesce("_pre", F.when(F.col("_taken").isNotNull(), F.lit(code)))).drop("_taken"))
+
+
 def validate_teachers(raw: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Tag teacher rows: NULL_VALUE, TOO_LONG, OUT_OF_RANGE, DUPLICATE_PHONE.
+    """Tag teacher rows: NULL_VALUE, TOO_LONG, OUT_OF_RANGE, DUPLICATE_KEY, DUPLICATE_PHONE.
 
-    A phone number belongs to the smallest teacher_no holding it among rows
-    passing the earlier tests and rows already stored; other holders are
-    rejected.
+    Numbers and phones of stored rows are taken.  Within the load a phone belongs
+    to the smallest teacher_no holding it among rows passing the earlier tests.
     """
     pre = raw.withColumn("_pre", F.when(any_null(["teacher_name", "phone_no"]), F.lit("NULL_VALUE"))
                          .when(too_long(["teacher_name"]), F.lit("TOO_LONG"))
                          .when((F.col("phone_no") < -2147483648) | (F.col("phone_no") > 2147483647),
                                F.lit("OUT_OF_RANGE")))
-    holders = pre.where(F.col("_pre").isNull()).select("teacher_no", "phone_no")
     if stored is not None:
-        holders = holders.unionByName(stored.select("teacher_no", "phone_no"))
+        pre = _tag_taken(_tag_taken(pre, stored, "teacher_no", "DUPLICATE_KEY"), stored, "phone_no", "DUPLICATE_PHONE")
+    holders = pre.where(F.col("_pre").isNull()).select("teacher_no", "phone_no")
     owner = holders.groupBy("phone_no").agg(F.min("teacher_no").alias("_owner"))
     j = pre.join(owner, "phone_no", "left")
     code = F.when(F.col("_pre").isNotNull(), F.col("_pre")).when(
@@ -155,11 +161,13 @@ def add_teachers(rows: DataFrame, table_dir: str, order_col: str, load_id: str |
     return load_teachers(numbered.select("teacher_no", "teacher_name", "phone_no"), table_dir, load_id)
 
 
-def validate_courses(raw: DataFrame) -> DataFrame:
-    """Tag course rows: NULL_VALUE if any column is NULL, else TOO_LONG for names over 255 characters."""
+def validate_courses(raw: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Tag course rows: NULL_VALUE if any column is NULL, TOO_LONG for names over 255 characters, DUPLICATE_KEY for stored numbers."""
     code = (F.when(any_null(["course_no", "course_name", "start_date", "end_date"]), F.lit("NULL_VALUE"))
             .when(too_long(["course_name"]), F.lit("TOO_LONG")))
-    return raw.withColumn("error_code", code)
+    if stored is None:
+        return raw.withColumn("error_code", code)
+    return _tag_taken(raw.withColumn("_pre", code), stored, "course_no", "DUPLICATE_KEY").withColumnRenamed("_pre", "error_code")
 
 
 def load_courses(raw: DataFrame, table_dir: str, load_id: str | None = None) -> DataFrame:
@@ -167,8 +175,9 @@ def load_courses(raw: DataFrame, table_dir: str, load_id: str | None = None) ->
     spark = raw.sparkSession
     write = lambda df, path: df.write.parquet(path)
     _ensure_created(spark, table_dir, "courses", write)
+    stored = stored_rows(spark, table_dir, "courses")
     result = _publish_load(spark, table_dir, load_id or _load_id(),
-                           lambda run: validate_courses(raw).write.parquet(run), write)
+                           lambda run: validate_courses(raw, stored).write.parquet(run), write)
     return result.select("course_no", "error_code")
 
 

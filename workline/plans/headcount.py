@@ -87,14 +87,15 @@ def leavers_by_year(salaries: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> Data
             .agg(F.count(F.lit(1)).alias("leavers")))
 
 
-def attrition_rate_by_dept_year(salaries: DataFrame, dept_emp: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
-                                base_year: int = 1900) -> DataFrame:
+def attrition_rate_by_dept_year(salaries: DataFrame, dept_emp: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Share of each department's members on 1 January who leave during that year.
 
-    Years run up to that of ``as_of``; open rows would otherwise be members in
-    every later year.
+    Years run from the first to the last 1 January on which anybody is a member;
+    open rows last until the year before their end date.
     """
-    n = as_of.year - base_year + 1
+    first, last = dept_emp.agg(F.min(F.year("from_date")), F.max(F.year("to_date"))).first()
+    base_year = first if first is not None else as_of.year
+    n = max(1, (last if last is not None else base_year) - base_year + 2)
     jan1 = lambda c: (F.year(c) - base_year + F.when((F.month(c) > 1) | (F.dayofmonth(c) > 1), 1).otherwise(0))
     de = dept_emp.where(F.col("dept_no").isNotNull() & F.col("to_date").isNotNull()).distinct()
     rows = de.select("dept_no", "emp_no", jan1("from_date").alias("_lo"), jan1("to_date").alias("_hi"))
@@ -125,8 +126,8 @@ def avg_tenure_by_dept(employees: DataFrame, salaries: DataFrame, dept_emp: Data
     """Mean tenure in days of current employees by their latest current department."""
     paid = current_rows(salaries, as_of).select("emp_no").distinct()
     hired = employees.where(F.col("hire_date").isNotNull()).select("emp_no", "hire_date").distinct()
-    dept = first_by_order(current_rows(dept_emp, as_of).where(F.col("dept_no").isNotNull()), ["emp_no"],
-                          [order_key("from_date", True, "date"), F.col("dept_no")], ["dept_no"])
+    dept = first_by_order(current_rows(dept_emp, as_of), ["emp_no"], [order_key("from_date", True, "date"), F.col("dept_no")],
+                          ["dept_no"]).where(F.col("dept_no").isNotNull())
     j = paid.join(hired, "emp_no").join(dept, "emp_no")
     return j.groupBy("dept_no").agg(
         F.count(F.lit(1)).alias("employees"),
@@ -210,7 +211,7 @@ def _membership_changes(dept_emp: DataFrame, base: dt.date, n_points: int) -> Da
 
 
 def manager_span_of_control(dept_manager: DataFrame, dept_emp: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
-                            base: dt.date = dt.date(1900, 1, 1)) -> DataFrame:
+                            base: dt.date | None = None) -> DataFrame:
     """Each manager assignment with the department's headcount over the tenure.
 
     The tenure runs from ``from_date`` up to ``to_date`` or, for a current
@@ -224,9 +225,12 @@ def manager_span_of_control(dept_manager: DataFrame, dept_emp: DataFrame, as_of:
     The counts are looked up, by one equi-join on (department, day) for both
     ends of every assignment, in a table of
     running totals with one row per department and calendar day up to ``as_of``;
-    its size depends on the calendar, not on the number of rows.  Dates before
-    ``base`` count as ``base``.
+    its size depends on the calendar, not on the number of rows.  Days are
+    counted from ``base``, by default the first start in the data.
     """
+    if base is None:
+        starts = dept_emp.select("from_date").unionAll(dept_manager.select("from_date"))
+        base = min(starts.agg(F.min("from_date")).first()[0] or as_of, as_of)
     n_points = (as_of - base).days + 1
     changes = _membership_changes(dept_emp, base, n_points)
     w = Window.partitionBy("dept_no").orderBy("point")

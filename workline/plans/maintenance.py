@@ -37,7 +37,7 @@ from workline.operators.keys import assign_next_keys
 from workline.operators.sequence import hot_keys, ordered_prefix, position_in_order
 from workline.operators.temporal import close_latest_open, current_rows
 from workline.session import cut_lineage, scratch_root
-from workline.sources.publish import publish_tables, read_published
+from workline.sources.publish import is_published, publish_tables, read_published
 from workline.sources.tables import Tables, as_request_rows
 
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
@@ -145,13 +145,13 @@ def replay_requests(tables: dict[str, DataFrame], hire: DataFrame | None, salary
     per-request ``outcomes`` (request_id, kind, emp_no, salary, error_code,
     closed_from_date, rows_closed, dept_closed) and the new ``employees``,
     ``salaries``, ``dept_emp`` and ``titles`` tables.  Repeated deliveries of a
-    request id count once; history rows are deduplicated.
+    request id count once.  Repeated history rows count once and are written once,
+    except by a batch of hires only, which closes nothing and leaves stored rows as they are.
     """
     spark = tables["salaries"].sparkSession
     emp_t = tables["employees"]
-    sal_t = tables["salaries"].distinct()
-    dep_t = tables["dept_emp"].distinct()
-    tit_t = tables["titles"].distinct()
+    closes = salary is not None or retire is not None
+    sal_t, dep_t, tit_t = (tables[n].distinct() if closes else tables[n] for n in ("salaries", "dept_emp", "titles"))
     empty_hire = spark.createDataFrame([], "request_id bigint, submitted_at timestamp, birth_date date, "
                                            "first_name string, last_name string, gender string, dept_no string, "
                                            "salary decimal(12,2), title string")
@@ -343,12 +343,14 @@ def apply_batch(tables: dict[str, DataFrame], hire: DataFrame | None, salary: Da
     ``batch_id`` names the version: rerunning a batch that was already
     published applies nothing and returns the stored outcomes.
     """
+    spark = tables["salaries"].sparkSession
+    if is_published(spark, out_root, batch_id):
+        return read_published(spark, out_root, "outcomes", batch_id)
     res = replay_requests(tables, hire, salary, retire, as_of)
     out = {name: res[name] for name in changed}
     out["outcomes"] = res["outcomes"]
     out["rejects"] = res["rejects"]
     paths = publish_tables(out, out_root, batch_id)
-    spark = tables["salaries"].sparkSession
     return spark.read.parquet(paths["outcomes"])
 
 
@@ -432,6 +434,11 @@ def upsert_latest_salary_requests(target: DataFrame | None, batch: DataFrame) ->
 # ---- jobs over a folder of tables -------------------------------------------------------------
 
 
+def new_batch_id() -> str:
+    """A version name that sorts after those made earlier."""
+    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def _out(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark)}/{name}"
 
@@ -440,34 +447,34 @@ def hire_employees_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out_
                        batch_id: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     return hire_employees(_hr(t), t.hire_requests, out_root or _out(spark, "hire_employees"),
-                          batch_id or uuid.uuid4().hex, as_of_date(as_of))
+                          batch_id or new_batch_id(), as_of_date(as_of))
 
 
 def change_salaries_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out_root: str | None = None,
                         batch_id: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     return change_salaries(_hr(t), t.salary_requests, out_root or _out(spark, "change_salaries"),
-                           batch_id or uuid.uuid4().hex, as_of_date(as_of))
+                           batch_id or new_batch_id(), as_of_date(as_of))
 
 
 def retire_employees_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out_root: str | None = None,
                          batch_id: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     return retire_employees(_hr(t), t.retire_requests, out_root or _out(spark, "retire_employees"),
-                            batch_id or uuid.uuid4().hex, as_of_date(as_of))
+                            batch_id or new_batch_id(), as_of_date(as_of))
 
 
 def replay_mixed_requests_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out_root: str | None = None,
                               batch_id: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     return replay_mixed_requests(_hr(t), t.hire_requests, t.salary_requests, t.retire_requests,
-                                 out_root or _out(spark, "replay_mixed_requests"), batch_id or uuid.uuid4().hex,
+                                 out_root or _out(spark, "replay_mixed_requests"), batch_id or new_batch_id(),
                                  as_of_date(as_of))
 
 
 def rejected_requests_summary_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, root)
-    out_root, batch = _out(spark, "replay_mixed_requests"), uuid.uuid4().hex
+    out_root, batch = _out(spark, "replay_mixed_requests"), new_batch_id()
     outcomes = apply_batch(_hr(t), t.hire_requests, t.salary_requests, t.retire_requests, out_root, batch,
                            as_of_date(as_of))
     return rejected_requests_summary(outcomes)
@@ -475,7 +482,7 @@ def rejected_requests_summary_job(spark: SparkSession, root: str, as_of=DEFAULT_
 
 def headcount_after_requests_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, root)
-    out_root, batch = _out(spark, "replay_mixed_requests"), uuid.uuid4().hex
+    out_root, batch = _out(spark, "replay_mixed_requests"), new_batch_id()
     outcomes = apply_batch(_hr(t), t.hire_requests, t.salary_requests, t.retire_requests, out_root, batch,
                            as_of_date(as_of))
     dept = read_published(spark, out_root, "dept_emp", batch)

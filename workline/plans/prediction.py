@@ -1,8 +1,8 @@
 """Scoring current employees by how likely they are to leave within a year.
 
 Features are built per employee from the history tables as of a reference
-date: tenure, age, current salary, number and size of past raises, number of
-department and title changes, and whether the department shrank.  A logistic
+date: tenure, age, last known salary, number and size of past raises, and number
+of department and title changes.  A logistic
 regression (Spark ML) learns from the year before the reporting date which
 employees left within that year, and then scores today's current employees.
 """
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workline.functions.dates import as_of_date
+from workline.operators.temporal import current_rows
 from workline.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
@@ -26,18 +27,23 @@ FEATURES = ["tenure_years", "age_years", "log_salary", "raises", "avg_raise_pct"
 
 
 def employee_features(employees: DataFrame, salaries: DataFrame, dept_emp: DataFrame, titles: DataFrame,
-                      ref: dt.date) -> DataFrame:
-    """One feature row per employee paid on ``ref``, using only history that started by then."""
+                      ref: dt.date, people: DataFrame | None = None) -> DataFrame:
+    """One feature row per employee, using only history that started by ``ref``.
+
+    ``people`` names the employees; by default those with a known salary on ``ref``.
+    What is not known of an employee is NULL.
+    """
     r = F.lit(ref)
     s = salaries.where(F.col("from_date") <= r).where(F.col("salary").isNotNull()).distinct()
     paid = s.where(F.col("to_date") > r)
-    cur = paid.groupBy("emp_no").agg(F.max(F.struct("from_date", "salary")).alias("_c"))
+    last = (paid if people is None else s).groupBy("emp_no").agg(F.max(F.struct("from_date", "salary")).alias("_c"))
+    cur = last if people is None else people.join(last, "emp_no", "left")
     hist = s.groupBy("emp_no").agg(F.count(F.lit(1)).alias("raises"), F.min("salary").alias("_first"),
                                    F.max("from_date").alias("_last_change"))
     e = employees.select("emp_no", "birth_date", "hire_date").dropDuplicates(["emp_no"])
     d = dept_emp.where(F.col("from_date") <= r).groupBy("emp_no").agg(F.count(F.lit(1)).alias("dept_rows"))
     t = titles.where(F.col("from_date") <= r).groupBy("emp_no").agg(F.count(F.lit(1)).alias("title_rows"))
-    j = cur.join(hist, "emp_no").join(e, "emp_no", "left").join(d, "emp_no", "left").join(t, "emp_no", "left")
+    j = cur.join(hist, "emp_no", "left").join(e, "emp_no", "left").join(d, "emp_no", "left").join(t, "emp_no", "left")
     sal = F.col("_c.salary").cast("double")
     return j.select(
         "emp_no",
@@ -72,12 +78,18 @@ def train_leaver_model(tables: dict[str, DataFrame], ref: dt.date):
     return assembler, scaler, model
 
 
-def leaver_prediction(tables: dict[str, DataFrame], as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Score every employee paid on ``as_of``: probability of leaving within the next year."""
+def leaver_prediction(tables: dict[str, DataFrame], as_of: dt.date = DEFAULT_AS_OF,
+                      pooled: tuple[int, ...] = (10000,)) -> DataFrame:
+    """Score every current employee: probability of leaving within the next year.
+
+    Current means a salary row that ends after ``as_of``, even one without an amount or
+    one that starts later.  ``pooled`` records stand for many people and get no score.
+    """
     ref = as_of - dt.timedelta(days=365)
     assembler, scaler, model = train_leaver_model(tables, ref)
+    people = current_rows(tables["salaries"], as_of).where(~F.col("emp_no").isin(*pooled)).select("emp_no").distinct()
     now = employee_features(tables["employees"], tables["salaries"], tables["dept_emp"], tables["titles"],
-                            as_of).na.fill(0.0)
+                            as_of, people).na.fill(0.0)
     scored = model.transform(scaler.transform(assembler.transform(now)))
     return scored.select("emp_no", vector_to_array("probability")[1].alias("leave_score"))
 
