@@ -3,6 +3,8 @@
 import datetime as dt
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from workline.plans import courses
@@ -124,8 +126,39 @@ def test_stream_applied_incrementally_equals_the_ordered_replay(spark, root):
     res = replay_requests({n: t.get(n) for n in ("employees", "salaries", "dept_emp", "titles")},
                           t.hire_requests, t.salary_requests, t.retire_requests, dt.date(2026, 1, 1))
     assert sorted(got.collect()) == sorted(res["outcomes"].select("request_id", "kind", "emp_no", "error_code").collect())
-    man = latest_version(spark, f"{out}/tables")
+    man = latest_version(spark, out)
     for name in ("salaries", "dept_emp", "titles", "employees"):
         stored = Counter(tuple(r) for r in spark.read.parquet(man["tables"][name]).collect())
         assert stored == Counter(tuple(r) for r in res[name].collect()), name
     assert spark.read.parquet(man["tables"]["rejects"]).count() == res["rejects"].count()
+
+
+def test_stream_stopped_at_its_writes_resumes_like_an_unbroken_run(spark, root, monkeypatch):
+    from collections import Counter
+    folder = _ordered_folder(spark, root)
+    names = ("result", "rejects", "employees", "salaries", "dept_emp", "titles")
+    run = lambda out: st.apply_requests_stream(spark, folder, out, dt.date(2026, 1, 1), files_per_trigger=1)
+    tables = lambda out: {n: Counter(map(tuple, spark.read.parquet(latest_version(spark, out)["tables"][n]).collect())) for n in names}
+    stops = ["after the tables", "after publishing"]
+
+    def stopping(new, out, version, extra):
+        if int(version) != 1 or not stops:
+            return publish_tables(new, out, version, extra)
+        if stops.pop(0) == "after publishing":
+            publish_tables(new, out, version, extra)
+            raise RuntimeError("stopped")
+
+        def stop(_paths):
+            raise RuntimeError("stopped")
+        return publish_tables(new, out, version, stop)
+
+    broken, whole = tempfile.mkdtemp(prefix="apply-stopped-"), tempfile.mkdtemp(prefix="apply-whole-")
+    with monkeypatch.context() as m:
+        m.setattr(st, "publish_tables", stopping)
+        for _ in range(2):
+            with pytest.raises(StreamingQueryException):
+                run(broken)
+        run(broken)
+    run(whole)
+    assert not stops
+    assert tables(broken) == tables(whole)

@@ -6,10 +6,11 @@ micro-batch in ``foreachBatch``:
 1. Requests already seen (redeliveries, including copies arriving in later
    batches) are dropped by an anti-join against the log of seen requests:
    one fresh slice folder per batch, listed in the published manifest.
-2. The job's result is merged with the new requests and published, together
-   with the batch's slice of the log, as version ``<batch id>``.  A batch whose
-   version is already published is skipped, so a restart after a stop replays
-   the unfinished batch once and never double counts.
+2. The new requests are merged into the job's tables, and all of them are
+   published, together with the batch's slice of the log, as one version
+   ``<batch id>``.  A batch starts from the version before it and is skipped if
+   its own is already published, so a restart after a stop at any point replays
+   the unfinished batch once, from the same state.
 
 Late requests are never dropped: nothing depends on an event-time watermark;
 every request id is counted in the window of its own ``submitted_at``.
@@ -60,9 +61,11 @@ def request_stream(spark: SparkSession, root: str, names=("hire_requests", "sala
 
 
 class BatchMerger:
-    """foreachBatch handler: drop seen requests, merge the rest into a published result.
+    """foreachBatch handler: drop seen requests, merge the rest into the published tables.
 
-    Every batch writes its new requests to a fresh slice folder; the manifest
+    ``merge(previous, fresh, log)`` gets the tables of the version before (none at
+    first), the new requests and all requests so far, and returns the tables of the
+    new version; ``result`` is the one that the stream returns.  Every batch writes its new requests to a fresh slice folder; the manifest
     of the published version lists all slices so far, which together are the
     log of seen requests.
     """
@@ -87,9 +90,8 @@ class BatchMerger:
         slices.append(slice_path)
         fresh = spark.read.schema(batch.schema).parquet(slice_path)
         log = spark.read.schema(batch.schema).parquet(*slices)
-        previous = spark.read.parquet(prev["tables"]["result"]) if prev else None
-        publish_tables({"result": self.merge(previous, fresh, log, batch_id)}, self.out_dir, version,
-                       extra=lambda _paths: {"slices": slices})
+        previous = {name: spark.read.parquet(path) for name, path in prev["tables"].items()} if prev else {}
+        publish_tables(self.merge(previous, fresh, log), self.out_dir, version, extra=lambda _paths: {"slices": slices})
 
 
 def run_stream(stream: DataFrame, out_dir: str, merge) -> DataFrame:
@@ -105,13 +107,14 @@ def run_stream(stream: DataFrame, out_dir: str, merge) -> DataFrame:
     return spark.read.parquet(man["tables"]["result"])
 
 
-def _add_counts(previous: DataFrame | None, new_counts: DataFrame, keys: list[str]) -> DataFrame:
-    if previous is None:
-        return new_counts
-    return previous.unionByName(new_counts).groupBy(*keys).agg(F.sum("requests").cast("bigint").alias("requests"))
+def _add_counts(previous: dict[str, DataFrame], new_counts: DataFrame, keys: list[str]) -> dict[str, DataFrame]:
+    if not previous:
+        return {"result": new_counts}
+    return {"result": previous["result"].unionByName(new_counts).groupBy(*keys)
+            .agg(F.sum("requests").cast("bigint").alias("requests"))}
 
 
-def hourly_counts(previous: DataFrame | None, fresh: DataFrame, _log: DataFrame, _batch: int) -> DataFrame:
+def hourly_counts(previous: dict[str, DataFrame], fresh: DataFrame, _log: DataFrame) -> dict[str, DataFrame]:
     """Add a batch of new request ids to the hourly counts by kind."""
     c = fresh.groupBy("kind", F.window("submitted_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("requests"))
@@ -121,7 +124,7 @@ def hourly_counts(previous: DataFrame | None, fresh: DataFrame, _log: DataFrame,
 
 def hire_outcomes_merge(titles: DataFrame, min_salary: int = MIN_SALARY):
     """Merge function adding a batch of new hire requests to the daily outcome counts."""
-    def merge(previous: DataFrame | None, fresh: DataFrame, _log: DataFrame, _batch: int) -> DataFrame:
+    def merge(previous: dict[str, DataFrame], fresh: DataFrame, _log: DataFrame) -> dict[str, DataFrame]:
         hires = fresh.select("request_id", "submitted_at", "birth_date", "first_name", "last_name", "gender",
                              "dept_no", F.col("hire_salary").alias("salary"), "title")
         tagged = validate_hires(hires, titles, min_salary)
@@ -132,10 +135,10 @@ def hire_outcomes_merge(titles: DataFrame, min_salary: int = MIN_SALARY):
     return merge
 
 
-def latest_salary_merge(previous: DataFrame | None, fresh: DataFrame, _log: DataFrame, _batch: int) -> DataFrame:
+def latest_salary_merge(previous: dict[str, DataFrame], fresh: DataFrame, _log: DataFrame) -> dict[str, DataFrame]:
     """Upsert a batch of new salary requests into the latest-requested-salary table."""
     batch = fresh.select("request_id", "submitted_at", "emp_no", "salary")
-    return upsert_latest_salary_requests(previous, batch)
+    return {"result": upsert_latest_salary_requests(previous.get("result"), batch)}
 
 
 def upsert_latest_salary_requests_stream(spark: SparkSession, root: str, out_dir: str,
@@ -161,7 +164,7 @@ def hire_request_outcomes_by_day_stream(spark: SparkSession, root: str, out_dir:
 
 def apply_requests_stream(spark: SparkSession, root: str, out_dir: str, as_of: dt.date = DEFAULT_AS_OF,
                           files_per_trigger: int | None = None) -> DataFrame:
-    """Apply the request stream to the history tables, publishing tables and rejects per batch.
+    """Apply the request stream to the history tables, publishing tables, rejects and outcomes together per batch.
 
     Requests apply in request_id order whatever order they arrive in.  When
     every request of a batch has a larger id than all requests applied so far,
@@ -173,7 +176,6 @@ def apply_requests_stream(spark: SparkSession, root: str, out_dir: str, as_of: d
     t = Tables(spark, root)
     names = ("employees", "salaries", "dept_emp", "titles")
     base = {n: t.get(n) for n in names}
-    tables_dir = f"{out_dir.rstrip('/')}/tables"
 
     def split(log: DataFrame):
         hire = log.where(F.col("kind") == "hire").select(
@@ -183,24 +185,17 @@ def apply_requests_stream(spark: SparkSession, root: str, out_dir: str, as_of: d
         ret = log.where(F.col("kind") == "retire").select("request_id", "emp_no")
         return hire, sal, ret
 
-    def merge(previous: DataFrame | None, fresh: DataFrame, log: DataFrame, batch: int) -> DataFrame:
-        prior = latest_version(spark, tables_dir)
+    def merge(previous: dict[str, DataFrame], fresh: DataFrame, log: DataFrame) -> dict[str, DataFrame]:
         in_order = False
-        if previous is not None and prior is not None:
-            applied_max = previous.agg(F.max("request_id")).first()[0]
+        if previous:
+            applied_max = previous["result"].agg(F.max("request_id")).first()[0]
             fresh_min = fresh.agg(F.min("request_id")).first()[0]
             in_order = applied_max is None or fresh_min is None or fresh_min > applied_max
+        res = replay_requests({n: previous[n] for n in names}, *split(fresh), as_of) if in_order else replay_requests(base, *split(log), as_of)
+        new = {"result": res["outcomes"].select("request_id", "kind", "emp_no", "error_code"), "rejects": res["rejects"]}
         if in_order:
-            state = {n: spark.read.parquet(prior["tables"][n]) for n in names}
-            res = replay_requests(state, *split(fresh), as_of)
-            rejects = spark.read.parquet(prior["tables"]["rejects"]).unionByName(res["rejects"])
-            outcomes = previous.unionByName(res["outcomes"].select("request_id", "kind", "emp_no", "error_code"))
-        else:
-            res = replay_requests(base, *split(log), as_of)
-            rejects = res["rejects"]
-            outcomes = res["outcomes"].select("request_id", "kind", "emp_no", "error_code")
-        publish_tables({**{n: res[n] for n in names}, "rejects": rejects}, tables_dir, f"{batch:012d}")
-        return outcomes
+            new = {name: previous[name].unionByName(rows) for name, rows in new.items()}
+        return {**{n: res[n] for n in names}, **new}
 
     return run_stream(request_stream(spark, root, files_per_trigger=files_per_trigger), out_dir, merge)
 
