@@ -181,7 +181,10 @@ def good_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang") ->
     row = F.struct(*(docs[c] for c in docs.columns)).alias("_row")
     named = docs.select("doc_id", "text", _stratum(docs, stratum).alias("stratum"))
     cutoffs = _cutoff_maps(stored(text_measures(named).drop("text"), "measures"), labels)
-    return _judged(text_measures(docs.select("text", _stratum(docs, stratum).alias("stratum"), row)), cutoffs).where("kept").select("_row.*")
+    judged = _judged(text_measures(docs.select("text", _stratum(docs, stratum).alias("stratum"), row)), cutoffs)
+    # A filter on the verdict itself would move below the measures and compute them a second time.
+    return (judged.select(F.explode_outer(F.when(F.col("kept"), F.array("_row"))).alias("_row"))
+            .where("_row is not null").select("_row.*"))
 
 
 def quality_verdicts_job(spark: SparkSession, folder: str) -> DataFrame:
