@@ -56,7 +56,7 @@ def overlapping_pairs(history: DataFrame, keys: tuple[str, ...] = ("emp_no",),
                                    {"s": F.col("_s").cast("long"), "q": F.col("_q").cast("long")})
         warm = cum.groupBy(*k).agg(F.sum(F.col("q") * F.col("cum_s")).alias("_cross"), F.sum("s").alias("_n"))
         g = ordinary(events.join(hot, k, "left_anti")).unionByName(warm)
-    return g.select(*k, (F.col("_cross") - F.col("_n") * (F.col("_n") + 1) / 2).cast("bigint").alias("overlap"))
+    return g.select(*k, F.expr("_cross - _n * (_n + 1) div 2").alias("overlap"))
 
 
 def interval_defects(history: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
