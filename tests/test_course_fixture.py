@@ -47,6 +47,38 @@ def test_range_buckets_and_pruned_lookup(spark):
     assert "p2010" in plan and "PartitionFilters" in plan
 
 
+def test_email_lookup_reads_only_parts_that_can_hold_it(spark):
+    d = tempfile.mkdtemp(prefix="emails-")
+    # made-up addresses; one is entered in three spellings
+    rows = [(300 + i, 31, 7, "Al", f"{chr(97 + i % 26)}{i}@school.test", D(2000 + i % 14, 5, 5)) for i in range(200)]
+    spelled = [(600 + i, 31, 7, "Lo", e, D(2003, 1, 1)) for i, e in enumerate(["lo@x.test", "LÓ@x.test", "Lo@X.test", " lo@x.test"])]
+    courses.load_students(_students(spark, rows), d)
+    courses.load_students(_students(spark, spelled), d)
+    found = courses.stored_students_by_email(spark, d, "lO@x.test")
+    assert sorted(r.student_no for r in found.collect()) == [600, 601, 602]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(part" in plan or "PushedFilters: [IsNotNull(part), EqualTo(part" in plan
+    assert courses.stored_students_by_email(spark, d, "nobody@x.test").count() == 0
+    assert [r.student_no for r in courses.stored_students_by_email(spark, d, "C2@School.test").collect()] == [302]
+
+
+def test_one_range_is_written_by_many_tasks(spark):
+    path = tempfile.mkdtemp(prefix="ranges-") + "/students"
+    rows = [(i, 31, 7, "Al", "same@school.test", D(2012, 5, 5)) for i in range(400)]
+    write_range_partitioned(_students(spark, rows), path, sort_col="email", files=4)
+    assert spark.read.parquet(path).select("part").distinct().count() > 1
+
+
+def test_lookup_layout_is_written_once_per_state_of_the_table(spark):
+    root = tempfile.mkdtemp(prefix="lookup-")
+    table = spark.createDataFrame([(1, "Wren", 7001)], SCHEMAS["teachers"])
+    table.write.parquet(f"{root}/teachers.parquet")
+    look = lambda phone: courses.teacher_by_phone_job(spark, root, phone)
+    assert look(7001).inputFiles() == look(7001).inputFiles()
+    spark.createDataFrame([(2, "Yara", 7002)], SCHEMAS["teachers"]).write.mode("append").parquet(f"{root}/teachers.parquet")
+    assert [r.teacher_no for r in look(7002).collect()] == [2]
+
+
 def test_generated_keys_and_phone_lookup(spark):
     t = _teachers(spark)
     assert sorted((r.teacher_no, r.teacher_name) for r in t.collect()) == [(1, "Wren"), (2, "Yara"), (3, "Zeno")]

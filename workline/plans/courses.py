@@ -14,10 +14,14 @@ from workline.functions.text import fold
 from workline.operators.keys import any_null, assign_next_keys, first_per_key, too_long
 from workline.operators.quality import duplicate_rows
 from workline.session import scratch_root
-from workline.sources.layout import read_partition_pruned, write_for_lookup, write_range_partitioned
-from workline.sources.publish import all_versions, is_published, publish_tables, published_paths, read_manifest
+from workline.sources.layout import (
+    read_by_text, read_folders, read_partition_pruned, write_for_lookup, write_range_partitioned,
+)
+from workline.sources.publish import (
+    all_versions, files_version, is_published, publish_tables, published_paths, read_manifest,
+)
 from workline.sources.schemas import SCHEMAS
-from workline.sources.tables import Tables
+from workline.sources.tables import Tables, table_path
 
 STUDENT_COLS = ["student_no", "teacher_no", "course_no", "student_name", "email", "birth_date"]
 RANGE_NAMES = ["p2000", *[f"p{y}" for y in range(2001, 2011)], "pother"]
@@ -40,13 +44,10 @@ def _ensure_created(spark: SparkSession, table_dir: str, name: str, writer) -> N
 
 def stored_rows(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     """The accepted rows of every published load of a course table."""
-    paths = published_paths(spark, table_dir, "accepted")
     schema = StructType(list(SCHEMAS[name].fields))
     if name == "students":
         schema = schema.add("birth_range", "string")
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    return read_folders(spark, published_paths(spark, table_dir, "accepted"), schema)
 
 
 def _publish_load(spark: SparkSession, table_dir: str, load_id: str, result_writer, accepted_writer) -> DataFrame:
@@ -97,8 +98,8 @@ def load_students(raw: DataFrame, table_dir: str, load_id: str | None = None) ->
     count as earlier rows for the key check.  Each load publishes its accepted
     and rejected rows as one version, so a stopped load leaves nothing half
     written and rerunning the same ``load_id`` applies nothing twice.  Accepted
-    rows are sorted by email within each range, with a Bloom filter on email,
-    so email lookups read little.
+    rows are clustered by email within each range, so that
+    :func:`stored_students_by_email` reads little.
     """
     spark = raw.sparkSession
     write = lambda df, path: write_range_partitioned(df, path, sort_col="email")
@@ -198,6 +199,12 @@ def students_by_email(students: DataFrame, email: str) -> DataFrame:
     return students.where(fold("email") == fold(F.lit(email))).select(*STUDENT_COLS)
 
 
+def stored_students_by_email(spark: SparkSession, table_dir: str, email: str) -> DataFrame:
+    """Like :func:`students_by_email` over all loads stored in ``table_dir``, reading only parts that can hold the email."""
+    return read_by_text(spark, published_paths(spark, table_dir, "accepted"), "email", email,
+                        SCHEMAS["students"]).select(*STUDENT_COLS)
+
+
 def student_birth_range_counts(students: DataFrame) -> DataFrame:
     """Rows and distinct students in each birth-year range."""
     s = students.where(F.col("birth_date").isNotNull())
@@ -258,6 +265,13 @@ def _run_dir(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def _laid_out(spark: SparkSession, root: str, name: str, writer) -> str:
+    """Folder of a table laid out for lookups; written once, then again only when the table's files change."""
+    table = Tables(spark, root).get(name)
+    return publish_tables({name: lambda path: writer(table, path)}, f"{scratch_root(spark)}/lookups/{name}",
+                          files_version(spark, table_path(root, name)), spark=spark)[name]
+
+
 def duplicate_students_job(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_students(Tables(spark, root).students)
 
@@ -275,17 +289,15 @@ def load_courses_job(spark: SparkSession, root: str, table_dir: str | None = Non
 
 
 def students_by_birth_date_job(spark: SparkSession, root: str, day=dt.date(2005, 1, 29)) -> DataFrame:
-    """Lay the student table out by birth-year range, then look one date up in its range only."""
-    path = _run_dir(spark, "students_by_range")
-    write_range_partitioned(Tables(spark, root).students, path, sort_col="email")
+    """Look one birth date up in its range of the laid-out student table."""
+    path = _laid_out(spark, root, "students", lambda df, at: write_range_partitioned(df, at, sort_col="email"))
     return students_by_birth_date(spark, path, as_of_date(day))
 
 
 def teacher_by_phone_job(spark: SparkSession, root: str, phone: int | None = None) -> DataFrame:
-    """Lay teachers out for phone lookups, then look one number up (by default the first teacher's)."""
+    """Look one phone number up in the laid-out teacher table (by default the first teacher's)."""
     teachers = Tables(spark, root).teachers
-    path = _run_dir(spark, "teachers_by_phone")
-    write_for_lookup(teachers, path, "phone_no")
+    path = _laid_out(spark, root, "teachers", lambda df, at: write_for_lookup(df, at, "phone_no"))
     if phone is None:
         phone = (teachers.where(F.col("phone_no").isNotNull()).orderBy("teacher_no", "phone_no")
                  .select("phone_no").first()[0])

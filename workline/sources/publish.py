@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -123,3 +124,11 @@ def all_versions(spark: SparkSession, root: str) -> list[dict]:
 def published_paths(spark: SparkSession, root: str, table: str) -> list[str]:
     """The folders of ``table`` in every published version, oldest first."""
     return [m["tables"][table] for m in all_versions(spark, root) if table in m["tables"]]
+
+
+def files_version(spark: SparkSession, path: str) -> str:
+    """A version name that changes whenever a file under ``path`` is added, removed or rewritten."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)  # contents are not read
+    marks = files.select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("mark"))
+    total = marks.agg(F.sum("mark")).first()[0]
+    return f"files{total or 0:+f}"
