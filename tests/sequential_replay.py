@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
 OPEN_END = dt.date(9999, 1, 1)
@@ -28,9 +29,8 @@ def replay(employees, salaries, dept_emp, titles, hires, changes, retires, as_of
     ``changes``: (request_id, emp_no, salary); ``retires``: (request_id, emp_no).
     Returns (outcomes dict request_id -> (kind, emp_no, error_code, extra), tables).
     """
-    sal = [list(r) for r in dict.fromkeys(tuple(r) for r in salaries)]
-    dep = [list(r) for r in dict.fromkeys(tuple(r) for r in dept_emp)]
-    tit = [list(r) for r in dict.fromkeys(tuple(r) for r in titles)]
+    # Repeated rows count as one; the fifth element keeps how often a row was stored.
+    sal, dep, tit = ([[*r, n] for r, n in Counter(tuple(r) for r in rows).items()] for rows in (salaries, dept_emp, titles))
     emps = list(employees)
     known_titles = {t[1].lower() for t in tit if t[1] is not None}
     next_emp = max([e[0] for e in emps] or [0])
@@ -53,9 +53,9 @@ def replay(employees, salaries, dept_emp, titles, hires, changes, retires, as_of
                 next_emp += 1
                 e = next_emp
                 emps.append((e, bd, fn, ln, g, as_of))
-                dep.append([e, dn, as_of, OPEN_END])
-                sal.append([e, _round_whole(s), as_of, OPEN_END])
-                tit.append([e, t, as_of, OPEN_END])
+                dep.append([e, dn, as_of, OPEN_END, 1])
+                sal.append([e, _round_whole(s), as_of, OPEN_END, 1])
+                tit.append([e, t, as_of, OPEN_END, 1])
                 out[rid] = ("hire", e, None, dn)
             continue
         emp = r[1]
@@ -67,11 +67,12 @@ def replay(employees, salaries, dept_emp, titles, hires, changes, retires, as_of
             continue
         if kind == "salary":
             closed = _close_latest(sal, emp, as_of, 1)
-            sal.append([emp, r[2], as_of, OPEN_END])
+            sal.append([emp, r[2], as_of, OPEN_END, 1])
             out[rid] = ("salary", emp, None, closed[2])
         else:
             d = _close_latest(dep, emp, as_of, 1)
             s = _close_latest(sal, emp, as_of, 1)
             t = _close_latest(tit, emp, as_of, 1)
             out[rid] = ("retire", emp, None, (1 + (d is not None) + (t is not None), d[1] if d else None))
-    return out, {"employees": emps, "salaries": sal, "dept_emp": dep, "titles": tit}
+    copies = lambda rows: [r[:4] for r in rows for _ in range(r[4])]
+    return out, {"employees": emps, "salaries": copies(sal), "dept_emp": copies(dep), "titles": copies(tit)}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -182,6 +183,23 @@ def load_courses(raw: DataFrame, table_dir: str, load_id: str | None = None) ->
     return result.select("course_no", "error_code")
 
 
+def redeliver_course_tables(courses: DataFrame, teachers: DataFrame, students: DataFrame, table_root: str) -> DataFrame:
+    """Load the tables, then load them again with renumbered copies of every row; count the outcomes of both deliveries.
+
+    Shows what a repeated delivery does to stored tables: known keys and phone numbers are refused.
+    """
+    counts = []
+    for name, raw, load, key in (("courses", courses, load_courses, "course_no"), ("teachers", teachers, load_teachers, "teacher_no"),
+                                 ("students", students, load_students, "student_no")):
+        raised = raw.withColumn(key, F.col(key) + F.lit(raw.agg(F.max(key)).first()[0]))
+        for delivery, rows in ((1, raw), (2, raw.unionAll(raised))):
+            result = load(rows, f"{table_root}/{name}", f"{delivery:021d}")
+            counts.append(result.groupBy(F.coalesce("error_code", F.lit("ACCEPTED")).alias("outcome"))
+                          .agg(F.count(F.lit(1)).alias("rows"))
+                          .select(F.lit(delivery).alias("delivery"), F.lit(name).alias("table_name"), "outcome", "rows"))
+    return reduce(DataFrame.unionAll, counts)
+
+
 def students_by_birth_date(spark: SparkSession, partitioned_dir: str, day: dt.date) -> DataFrame:
     """Students born on ``day``, reading only the birth-year range directory holding it."""
     return read_partition_pruned(spark, partitioned_dir, day).select(*STUDENT_COLS)
@@ -288,6 +306,11 @@ def load_courses_job(spark: SparkSession, root: str, table_dir: str | None = Non
     return load_courses(Tables(spark, root).courses, table_dir or _run_dir(spark, "courses"))
 
 
+def redeliver_course_tables_job(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    return redeliver_course_tables(t.courses, t.teachers, t.students, table_root or _run_dir(spark, "redelivered"))
+
+
 def students_by_birth_date_job(spark: SparkSession, root: str, day=dt.date(2005, 1, 29)) -> DataFrame:
     """Look one birth date up in its range of the laid-out student table."""
     path = _laid_out(spark, root, "students", lambda df, at: write_range_partitioned(df, at, sort_col="email"))

@@ -121,6 +121,26 @@ def tenure_by_employee(employees: DataFrame, salaries: DataFrame, as_of: dt.date
                     F.datediff(F.coalesce(F.col("leave_date"), F.lit(as_of)), F.col("hire_date")).alias("tenure_days"))
 
 
+def hire_cohort_retention(employees: DataFrame, salaries: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Share of each year's hires still employed after one, two and more full years of service.
+
+    Only years that every member of the cohort could have served are listed.
+    """
+    hired = employees.where(F.col("hire_date").isNotNull()).select("emp_no", "hire_date").distinct()
+    members = (hired.join(salaries.select("emp_no").distinct(), "emp_no").join(leave_dates(salaries, as_of), "emp_no", "left")
+               .select("hire_date", "leave_date", F.year("hire_date").alias("hire_year")))
+    gap = F.year("leave_date") - F.col("hire_year")
+    full_years = gap - F.when(F.add_months("hire_date", 12 * gap) <= F.col("leave_date"), 0).otherwise(1)
+    cohorts = (members.select("hire_year", F.when(F.col("leave_date").isNotNull(), full_years).alias("served"))
+               .groupBy("hire_year", "served").agg(F.count(F.lit(1)).alias("n")))
+    last = as_of.year - 1 - F.col("hire_year")
+    each = cohorts.where(last >= 1).select("*", F.explode(F.sequence(F.lit(1), F.greatest(last, F.lit(1)))).alias("years"))
+    stays = F.col("served").isNull() | (F.col("served") >= F.col("years"))
+    return (each.groupBy("hire_year", "years").agg(
+        F.sum("n").alias("hired"), F.sum(F.when(stays, F.col("n")).otherwise(0)).alias("retained"))
+        .withColumn("retention", F.col("retained") / F.col("hired")))
+
+
 def avg_tenure_by_dept(employees: DataFrame, salaries: DataFrame, dept_emp: DataFrame,
                        as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Mean tenure in days of current employees by their latest current department."""
@@ -357,6 +377,11 @@ def tenure_by_employee_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
     return tenure_by_employee(t.employees, t.salaries, as_of_date(as_of))
 
 
+def hire_cohort_retention_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return hire_cohort_retention(t.employees, t.salaries, as_of_date(as_of))
+
+
 def avg_tenure_by_dept_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, root)
     return avg_tenure_by_dept(t.employees, t.salaries, t.dept_emp, as_of_date(as_of))

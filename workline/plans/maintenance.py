@@ -145,8 +145,8 @@ def replay_requests(tables: dict[str, DataFrame], hire: DataFrame | None, salary
     per-request ``outcomes`` (request_id, kind, emp_no, salary, error_code,
     closed_from_date, rows_closed, dept_closed) and the new ``employees``,
     ``salaries``, ``dept_emp`` and ``titles`` tables.  Repeated deliveries of a
-    request id count once.  Repeated history rows count once and are written once,
-    except by a batch of hires only, which closes nothing and leaves stored rows as they are.
+    request id count once.  Repeated history rows count as one row, so closing it
+    closes every copy; all other stored rows are written as they are.
     """
     spark = tables["salaries"].sparkSession
     emp_t = tables["employees"]
@@ -250,7 +250,7 @@ def replay_requests(tables: dict[str, DataFrame], hire: DataFrame | None, salary
                       .unionByName(heap_e.where("closed").select("emp_no", "salary", "from_date", "to_date"))
                       .withColumn("_close", F.lit(True)))
     keys = ["emp_no", "from_date", "to_date"]
-    s_join = sal_t.alias("s").join(closed_initial.alias("x"),
+    s_join = tables["salaries"].alias("s").join(closed_initial.alias("x"),
                                    [*[F.col(f"s.{k}") == F.col(f"x.{k}") for k in keys],
                                     F.col("s.salary").eqNullSafe(F.col("x.salary"))], "left")
     new_sal = s_join.select("s.emp_no", "s.salary", "s.from_date",
@@ -289,8 +289,8 @@ def replay_requests(tables: dict[str, DataFrame], hire: DataFrame | None, salary
                          F.when(F.col("_cn"), F.lit(as_of)).otherwise(F.lit(OPEN_END)).alias("to_date")))
         return kept.unionByName(added)
 
-    new_dep = apply_side(dep_t, "dept_no", dep_hits, hired.select("emp_no", "dept_no"))
-    new_tit = apply_side(tit_t, "title", tit_hits, hired.select("emp_no", "title"))
+    new_dep = apply_side(tables["dept_emp"], "dept_no", dep_hits, hired.select("emp_no", "dept_no"))
+    new_tit = apply_side(tables["titles"], "title", tit_hits, hired.select("emp_no", "title"))
     new_emp = emp_t.unionByName(accepted_h.select(
         "emp_no", "birth_date", "first_name", "last_name", "gender", F.lit(as_of).alias("hire_date")))
 
