@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from workline.llm.components import components
-from workline.llm.license_scan import TEMPLATES, scanned_licenses
+from workline.llm.license_scan import DICE, TEMPLATES, Templates, found_licenses, known_wordings, scanned_licenses
 from workline.llm.line_dedup import without_boilerplate
 from workline.llm.mixing import mixed_documents, mixed_sources
 from workline.llm.ngram_join import near_copy_groups, occurrence_links, without_near_copies
@@ -204,6 +204,20 @@ def test_licences(spark, nothing):
     assert scanned_licenses(nothing).count() == 0
 
 
+def test_licences_within_longer_lines():
+    known = Templates(known_wordings(), DICE)
+    names = lambda text: [x["license"] for x in found_licenses(text, known)]
+    text = "Copyright 2020 Acme. All rights reserved. And so on"
+    assert [(x["license"], text[x["start"] : x["end"]]) for x in found_licenses(text, known)] == [("all-rights-reserved", "All rights reserved.")]
+    assert names("Copyright 2020 Acme. Licensed under the MIT License.") == ["mit"]
+    assert names("All rights reserved. " * 3) == ["all-rights-reserved"] * 3
+    assert names("Use it under the GNU rules or with all the rights you reserved.") == []
+    for name, texts in known_wordings().items():
+        for wording in texts:
+            line = "Some words before it " + " ".join(wording.split()) + " and some more after it"
+            assert names(line) == [name]
+
+
 def test_pipeline_keeps_the_columns_of_documents(spark, root):
     docs = spark.read.parquet(f"{root}/documents.parquet")
     columns = docs.columns

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-#: Wordings by licence: short notices, and the passages that open or make up a licence text.
+#: Wordings by licence: short notices, and the passages that open a licence text.  Full texts are in the folder ``licenses``.
 TEMPLATES = {
     "apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
@@ -54,64 +55,94 @@ TEMPLATES = {
 DICE = 0.8
 
 TOKEN = re.compile(r"[^\W_]+")
+#: Punctuation after the last word of a notice.
+TAIL = re.compile(r"[^\w\s]*")
+#: Licences whose full texts go by a shorter name.
+SHORT_NAMES = {"bsd-2-clause": "bsd", "bsd-3-clause": "bsd"}
 FOUND = "array<struct<license:string,dice:double,start:long,end:long>>"
 
 
-def bigrams(text: str) -> frozenset[tuple[str, str]]:
-    """Pairs of neighbouring words, case and punctuation aside."""
-    words = TOKEN.findall(text.lower())
-    return frozenset(zip(words, words[1:]))
+def known_wordings() -> dict[str, list[str]]:
+    """``TEMPLATES`` with the full licence texts."""
+    known = {name: list(texts) for name, texts in TEMPLATES.items()}
+    for file in sorted(files("workline.llm").joinpath("licenses").iterdir(), key=lambda f: f.name):
+        name = file.name.removesuffix(".txt")
+        known.setdefault(SHORT_NAMES.get(name, name), []).append(file.read_text(encoding="utf-8"))
+    return known
+
+
+def bigrams(words: list[str]) -> list[tuple[str, str]]:
+    """Pairs of neighbouring words."""
+    return list(zip(words, words[1:]))
 
 
 class Templates:
     """Known wordings in order of size, and which of them hold a bigram."""
 
     def __init__(self, templates: dict[str, list[str]], dice: float):
-        held = sorted(((bigrams(t), name) for name, texts in templates.items() for t in texts), key=lambda x: (len(x[0]), x[1]))
-        self.dice, self.names, self.sizes = dice, [name for _, name in held], [len(b) for b, _ in held]
+        listed = [(bigrams(TOKEN.findall(t.lower())), name) for name, texts in templates.items() for t in texts]
+        held = sorted(((frozenset(b), b, name) for b, name in listed if b), key=lambda x: (len(x[0]), x[2]))
+        self.dice, self.pairs, self.names = dice, [b for b, _, _ in held], [name for _, _, name in held]
+        self.first = [b[0] for _, b, _ in held]
+        # Dice >= d needs sizes within a factor of (2 - d) / d, and as many shared bigrams as the template's size divided by it.
+        factor = (2 - dice) / dice
+        self.least = [len(b) / factor - 1e-9 for b in self.pairs]
+        self.longest = [int(len(b) * factor + 1e-9) for _, b, _ in held]
         self.holders: dict[tuple[str, str], list[int]] = {}
-        for k, (pairs, _) in enumerate(held):
+        for k, pairs in enumerate(self.pairs):
             for pair in pairs:
                 self.holders.setdefault(pair, []).append(k)
 
-    def best(self, text: str) -> tuple[str, float] | None:
-        """The closest licence of at least the wanted coefficient; the first by size and name on ties."""
-        words = TOKEN.findall(text.lower())
-        # Dice >= d needs sizes within a factor of (2 - d) / d; repeated pairs only make a text's set smaller.
-        factor = (2 - self.dice) / self.dice
-        if len(words) - 1 < self.sizes[0] / factor:
-            return None
-        pairs = set(zip(words, words[1:]))
-        low, high = bisect_left(self.sizes, len(pairs) / factor), bisect_right(self.sizes, len(pairs) * factor)
-        if low == high:
-            return None
-        shared = Counter(k for pair in pairs & self.holders.keys() for k in self.holders[pair] if low <= k < high)
-        scored = [(2 * n / (len(pairs) + self.sizes[k]), -k) for k, n in shared.items()]
-        top = max(scored, default=(0.0, 0))
-        return (self.names[-top[1]], top[0]) if top[0] >= self.dice else None
+    def windows(self, pairs: list[tuple[str, str]], k: int) -> Iterator[tuple[float, float, int, int]]:
+        """``margin, dice, first, last`` of the best window from each place where bigrams shared with template ``k`` begin.
+
+        ``margin`` is how many shared bigrams the window has beyond what the wanted coefficient takes.
+        """
+        known, size, least, longest = self.pairs[k], len(self.pairs[k]), self.least[k], self.longest[k]
+        hits = [i for i, pair in enumerate(pairs) if pair in known]
+        for at, first in enumerate(hits):
+            if at and hits[at - 1] == first - 1 and pairs[first] != self.first[k]:
+                continue  # the window that begins one bigram earlier is as good or better
+            if bisect_left(hits, first + longest, at) - at < least:
+                continue
+            seen, shared, best = set(), 0, (0.0, 0.0, 0, 0)
+            for i in range(first, min(first + longest, len(pairs))):
+                pair = pairs[i]
+                if pair not in seen:
+                    seen.add(pair)
+                    if pair in known:
+                        shared += 1
+                        if shared >= least and (dice := 2 * shared / (len(seen) + size)) > best[1]:
+                            best = (shared - self.dice * (len(seen) + size) / 2, dice, first, i)
+            if best[1] >= self.dice:
+                yield best
 
 
 def found_licenses(text: str, templates: Templates) -> list[dict]:
-    """Matches among the lines, the paragraphs of several lines and the whole text, by place."""
-    out, spans = {}, set()
-    for pattern in (r"[^\n]++", r"[^\n]++(?:\n[^\n]++)*+", r"(?s).++"):
-        for m in re.finditer(pattern, text):
-            if m.span() not in spans:
-                spans.add(m.span())
-                if best := templates.best(m[0]):
-                    out[m.span()] = {"license": best[0], "dice": best[1], "start": m.start(), "end": m.end()}
-    return [out[k] for k in sorted(out)]
+    """Notices anywhere in a text, by place; where several overlap, the one with most shared bigrams beyond need."""
+    places = [m.span() for m in TOKEN.finditer(text)]
+    pairs = bigrams([text[a:b].lower() for a, b in places])
+    shared = Counter(k for pair in templates.holders.keys() & set(pairs) for k in templates.holders[pair])
+    near = [(-margin, k, first, last, dice) for k, n in shared.items() if n >= templates.least[k]
+            for margin, dice, first, last in templates.windows(pairs, k)]
+    taken: list[tuple[int, int, int, float]] = []
+    for _, k, first, last, dice in sorted(near):
+        at = bisect_left(taken, (first,))
+        if (at == 0 or taken[at - 1][1] < first) and (at == len(taken) or last + 1 < taken[at][0]):
+            taken.insert(at, (first, last + 1, k, dice))
+    return [{"license": templates.names[k], "dice": dice, "start": places[first][0], "end": TAIL.match(text, places[last][1]).end()}
+            for first, last, k, dice in taken]
 
 
 def scanned_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None, dice: float = DICE) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, n_found, licenses, found``.
 
-    ``found`` lists every line, paragraph or whole text whose word bigrams have a Dice
-    coefficient of at least ``dice`` with a template, with the closest licence and its
-    place in code points; ``licenses`` has their distinct names in order.  Null and empty
-    texts have none.
+    ``found`` lists the passages, anywhere in a text, whose word bigrams have a Dice
+    coefficient of at least ``dice`` with a template, with the licence and the place in
+    code points; ``licenses`` has their distinct names in order.  Passages do not overlap.
+    Null and empty texts have none.
     """
-    known = TEMPLATES if templates is None else templates
+    known = known_wordings() if templates is None else templates
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = Templates(known, dice)
