@@ -16,7 +16,7 @@ from workline.llm.license_scan import DICE, TEMPLATES, Templates, found_licenses
 from workline.llm.line_dedup import without_boilerplate
 from workline.llm.mixing import mixed_documents, mixed_sources
 from workline.llm.ngram_join import near_copy_groups, occurrence_links, without_near_copies
-from workline.llm.packing import packed_sequences
+from workline.llm.packing import packed_sequences, packed_sequences_job
 from workline.llm.personal_data import personal_data, personal_spans, sanitised
 from workline.llm.quality_rules import admissible_rejections, good_documents, quality_verdicts
 
@@ -175,6 +175,16 @@ def test_packing_keeps_every_word_and_parts_copies(docs, nothing):
     assert packed_sequences(nothing).count() == 0
 
 
+def test_near_copies_are_packed_apart(spark, tmp_path):
+    words = [f"w{k}" for k in range(200)]
+    texts = [" ".join(words), " ".join(words[:-1] + ["other"]), " ".join(words), "a text of its own"]
+    rows = [(k if k != 2 else None, t, "en", f"s{k}", len(t)) for k, t in enumerate(texts)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    found = packed_sequences_job(spark, str(tmp_path)).collect()
+    assert len(found) == 4
+    assert len({r.sequence_id for r in found if r.n_words == 200}) == 3
+
+
 def test_personal_data_patterns():
     # Made-up values for the test.
     text = "x a.b@c.org, 10.0.0.1 and 999.1.1.1; card 4111 1111 1111 1111 or +1 (555) 010-9999."

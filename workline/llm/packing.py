@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from workline.llm.ngram_join import near_copy_groups
 from workline.llm.storage import stored
 from workline.llm.words import WORD
 
@@ -74,17 +75,20 @@ def best_fit(sizes: np.ndarray, sources: np.ndarray, copies: np.ndarray, capacit
     return bins, places
 
 
-def packed_sequences(docs: DataFrame, copies: Column | None = None, capacity: int = CAPACITY) -> DataFrame:
+def packed_sequences(docs: DataFrame, copies: Column | None = None, capacity: int = CAPACITY, groups: DataFrame | None = None) -> DataFrame:
     """One row per piece: ``doc_id, piece, first_word, n_words, sequence_id, place``.
 
     A text longer than ``capacity`` words is cut into full pieces and a rest; pieces of
     one document count as copies of each other.  ``copies`` names the group of copies of
-    a row; by default rows with the same text form one.  Texts without words take no
-    room and have no row.  Null sources count as one source, repeated rows as copies.
+    a row; by default rows with the same text form one.  ``groups (copies, component_id)``
+    joins such groups into larger ones.  Texts without words take no room and have no row.
+    Null sources count as one source, repeated rows as copies.
     """
     group = F.xxhash64("text") if copies is None else copies
     sized = docs.select("doc_id", F.col("source").cast("string").alias("source"), group.alias("copies"),
                         F.regexp_count("text", F.lit(WORD)).cast("long").alias("size")).where("size > 0")
+    if groups is not None:  # joined here, where texts are already measured and need not move
+        sized = sized.join(groups, "copies", "left").withColumn("copies", F.coalesce("component_id", "copies"))
     pieces = stored(sized.select("doc_id", "source", "copies", "size", F.explode(F.sequence(
         F.lit(0).cast("long"), F.floor((F.col("size") - 1) / capacity).cast("long"))).alias("piece"))
         .select("doc_id", "source", "copies", "piece", (F.col("piece") * capacity).alias("first_word"),
@@ -104,5 +108,8 @@ def packed_sequences(docs: DataFrame, copies: Column | None = None, capacity: in
 
 
 def packed_sequences_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack every document into sequences of 2048 words, copies apart."""
-    return packed_sequences(spark.read.parquet(f"{folder}/documents.parquet"))
+    """Pack every document into sequences of 2048 words, exact and near copies apart."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))  # rows without an id go by their text
+    groups = near_copy_groups(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("copies"), "component_id").distinct()
+    return packed_sequences(docs, key, groups=groups)
