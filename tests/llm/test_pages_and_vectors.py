@@ -52,6 +52,13 @@ def test_hosts_that_link_to_blocked_ones(spark):
     assert found == {"spam.net": "block", "ring.org": "block", "good.org": "allow"}
 
 
+def test_widely_linked_blocked_hosts_block_their_linkers(spark):
+    rows = [(0, "http://spam.net/", "")] + [(k, f"http://h{k}.org/", '<a href="http://spam.net/">') for k in range(1, 300)]
+    rows += [(301, "http://good.org/", '<a href="http://fine.org/">'), (302, "http://fine.org/", "")]
+    found = {r.host: r.verdict for r in url_verdicts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {host for host, verdict in found.items() if verdict == "allow"} == {"good.org", "fine.org"}
+
+
 def test_scores_follow_links(spark):
     links = spark.createDataFrame([("a", "b", 1), ("a", "c", 3), ("b", "a", 1)], "source string, target string, n long")
     found = {r.host: r.score for r in propagated(links, spark.createDataFrame([("trust", "a")], "kind string, host string")).collect()}

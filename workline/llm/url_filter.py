@@ -2,7 +2,9 @@
 
 Rules settle what they fit.  For the rest, trust flows from allowed hosts along links, and
 distrust flows from blocked hosts against them, to whoever links there: two personalised
-PageRanks over host-to-host links, run as joins and sums in Spark.
+PageRanks over host-to-host links, run as joins and sums in Spark.  A host that many link
+to passes little on to each of them, so scores are judged by their part in what the same
+ranking brings a host when it starts from all hosts.
 """
 
 from __future__ import annotations
@@ -16,9 +18,9 @@ from workline.llm.storage import stored
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 #: Share of a host's score that it passes on along its links.
 DAMPING = 0.85
-#: The ranking ends when no score moves by more than this, or after so many rounds.
+#: The ranking ends when no score moves by more than this part of itself, or after so many rounds.
 TOLERANCE, ROUNDS = 1e-3, 20
-#: A host is blocked from this distrust on, where a blocked host starts with 1 - DAMPING, if its trust is lower.
+#: A host is blocked if at least this part of its score against the links comes from blocked hosts, and a smaller part of its score along them from allowed ones.
 DISTRUST = 0.05
 #: Part of a host's pages that rules must judge alike to make the host a starting point.
 MAJORITY = 0.5
@@ -44,25 +46,32 @@ def _shares(links: DataFrame) -> DataFrame:
 
 
 def propagated(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """``kind, host, score``: personalised PageRank of ``seeds (kind, host)`` for trust and distrust.
+    """``kind, host, score, part``: personalised PageRank of ``seeds (kind, host)`` for trust and distrust.
 
     ``links (source, target, n)`` are followed for trust and reversed for distrust.
+    ``part`` divides the score by what the host gets when all hosts are seeds; what a host
+    starts with counts only if it is a seed.  Hosts without a score are left out.
     """
     ways = stored(_shares(links.select(F.lit("trust").alias("kind"), "source", "target", "n").unionAll(
         links.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "n"))), "host-links")
-    start = stored(seeds.select("kind", "host", F.lit(1 - DAMPING).alias("score")), "seeds")
-    now = start
+    own, none = F.lit(1 - DAMPING), F.lit(0.0)
+    hosts = ways.select("kind", F.explode(F.array("source", "target")).alias("host")).select("kind", "host", none.alias("own"))
+    # ``sent`` and ``all_sent`` have what came along links, from the seeds and from all hosts.
+    start = stored(seeds.select("kind", "host", own.alias("own")).unionAll(hosts).groupBy("kind", "host").agg(F.max("own").alias("own")), "seeds")
+    now = start.select("*", none.alias("sent"), none.alias("all_sent"))
     for _ in range(ROUNDS):
         passed = (now.withColumnRenamed("host", "source").join(ways, ["kind", "source"])
-                  .select("kind", F.col("target").alias("host"), (DAMPING * F.col("score") * F.col("share")).alias("score"), F.lit(0.0).alias("old")))
-        after = stored(start.withColumn("old", F.lit(0.0)).unionAll(passed)
-                       .unionAll(now.select("kind", "host", F.lit(0.0).alias("score"), F.col("score").alias("old")))
-                       .groupBy("kind", "host").agg(F.sum("score").alias("score"), F.sum("old").alias("old")), "host-scores")
-        moved = after.agg(F.max(F.abs(F.col("score") - F.col("old")))).first()[0]
-        now = after.drop("old")
+                  .select("kind", F.col("target").alias("host"), none.alias("own"), (DAMPING * (F.col("own") + F.col("sent")) * F.col("share")).alias("sent"),
+                          (DAMPING * (own + F.col("all_sent")) * F.col("share")).alias("all_sent"), none.alias("old"), none.alias("all_old")))
+        after = stored(passed.unionAll(now.select("kind", "host", "own", none, none, "sent", "all_sent")).groupBy("kind", "host")
+                       .agg(*(F.sum(c).alias(c) for c in ("own", "sent", "all_sent", "old", "all_old"))), "host-scores")
+        change = lambda new, old: F.when(F.col(new) > 0, F.abs(F.col(new) - F.col(old)) / F.col(new)).otherwise(0.0)
+        moved = after.agg(F.max(F.greatest(change("sent", "old"), change("all_sent", "all_old")))).first()[0]
+        now = after.drop("old", "all_old")
         if moved is None or moved <= TOLERANCE:
             break
-    return now
+    score = F.col("own") + F.col("sent")
+    return now.where(score > 0).select("kind", "host", score.alias("score"), (score / (F.col("own") + F.col("all_sent"))).alias("part"))
 
 
 def url_verdicts(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFrame:
@@ -70,8 +79,8 @@ def url_verdicts(pages: DataFrame, rules: dict[str, str] | None = None) -> DataF
 
     A rule fits its host and all subdomains where the path starts with the rule's; the
     longest wins, and of equally long ones the last by name.  Pages that no rule fits are
-    blocked if their host's distrust reaches ``DISTRUST`` and exceeds its trust, else
-    allowed.  URLs that are null or lack ``://`` have an empty host and path and are allowed.
+    blocked if the part of blocked hosts in their host's standing reaches ``DISTRUST`` and
+    exceeds that of allowed hosts, else allowed.  URLs that are null or lack ``://`` have an empty host and path and are allowed.
     Null pages have no links.
     """
     spark = pages.sparkSession
@@ -96,10 +105,11 @@ def url_verdicts(pages: DataFrame, rules: dict[str, str] | None = None) -> DataF
              .select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "part"))
              .where(F.col("part") > MAJORITY))
     scored = propagated(links, seeds).groupBy("host").agg(*(
-        F.coalesce(F.max(F.when(F.col("kind") == k, F.col("score"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust")))
+        F.coalesce(F.max(F.when(F.col("kind") == k, F.col(c))), F.lit(0.0)).alias(name)
+        for k in ("trust", "distrust") for c, name in (("score", k), ("part", f"{k}_part"))))
     return (judged.join(stored(scored, "scores"), "host", "left")
             .select("page_id", "host", "path", "rule", F.coalesce("verdict", F.when(
-                (F.col("distrust") >= DISTRUST) & (F.col("distrust") > F.col("trust")), "block").otherwise("allow")).alias("verdict"),
+                (F.col("distrust_part") >= DISTRUST) & (F.col("distrust_part") > F.col("trust_part")), "block").otherwise("allow")).alias("verdict"),
                 F.coalesce("trust", F.lit(0.0)).alias("trust"), F.coalesce("distrust", F.lit(0.0)).alias("distrust")))
 
 
