@@ -204,6 +204,17 @@ def test_words_that_reveal_a_value(spark, nothing):
     assert personal_data(nothing).count() == 0
 
 
+def test_revealing_words_in_copied_and_long_texts(spark):
+    # Made up: names and addresses invented for the test.
+    filler = lambda k, n: " ".join(f"f{k}x{i}" for i in range(n))
+    places = " ".join(f"{filler(k, 9)} Quonzel q@b.org {filler(k + 5, 9)}" for k in range(3))
+    letters = [f"Dear Zorblax, {filler(k, 30)} yours Zorblax {filler(k + 50, 30)} z@b.org" for k in range(10, 14)]
+    texts = [places] * 9 + letters + [f"dear reader yours {k}" for k in range(9)]
+    found = personal_data(spark.createDataFrame([(k, t, "en", "s", 0) for k, t in enumerate(texts)], SCHEMA)).collect()
+    marked = {r.doc_id: [texts[r.doc_id][int(a) : int(b)] for kind, a, b in (x.split(":") for x in r.spans.split(",") if x) if kind == "word"] for r in found}
+    assert [marked[k] for k in range(len(texts))] == [["Quonzel"] * 3] * 9 + [["Zorblax"] * 2] * 4 + [[]] * 9
+
+
 def test_licences(spark, nothing):
     rows = [(1, "Some text.\nReleased under the *MIT* License!\nMore text.", "en", "s", 0), (2, TEMPLATES["isc"][0].replace("software", "software\n"), "en", "s", 0),
             (3, "The licence of the house was under the mat.", "en", "s", 0), (4, None, "en", "s", 0), (5, "", "en", "s", 0)]

@@ -1,9 +1,10 @@
 """Personal data in texts, and the words that give it away.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers.  Over the whole
-collection it is then counted which words stand near the same value again and again.
-A word reveals a value if most of the texts that use it use it there; such words are
-marked near the value too, so that removing the value alone does not leave it guessable.
+collection it is then counted which words share texts with the same value again and again.
+A word reveals a value if most of the texts that use it hold the value; such words are
+marked wherever these texts use them, so that removing the value alone does not leave it
+guessable.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,12 +24,16 @@ from workline.llm.storage import stored
 from workline.llm.words import BLANK
 
 KINDS = ("email", "ip", "card", "phone")
-#: Words looked at on either side of a value.
-NEAR = 8
-#: Different places near one value at which a word must stand; copied passages count once.
+#: Words on either side that tell one place from another.
+AROUND = 3
+#: Different places at which a word and a value must occur together; copied passages count once.
 PLACES = 3
-#: Least share of the texts with a word in which it stands near the value.
+#: Least share of the different texts with a word that hold the value.
 DISCLOSURE = 0.5
+#: Bitmaps in which places are counted: three places look like fewer with a chance of about 5e-6.
+MAPS = 4
+#: Rows that a task hands on at once.
+ROWS = 50_000
 #: Characters that do not belong to a word when they stand at its ends.
 EDGES = ".,;:!?\"'()[]{}<>*#$%&|=+-/\\"
 
@@ -74,52 +80,96 @@ def _hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
 
 
-def _neighbours(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """Words near each value: the value, the word and its span, and the hash of the place."""
-    if not spans:
-        return []
-    words = [m.span() for m in WORDS.finditer(text)]
-    ends, out = [e for _, e in words], []
-    for kind, start, end in spans:
-        first = bisect_left(ends, start + 1)
-        after = first
-        while after < len(words) and words[after][0] < end:
-            after += 1
-        near = [text[a:b] for a, b in words[max(0, first - 3) : first] + words[after : after + 3]]
-        value, place = _hash(f"{kind} {text[start:end]}"), _hash(" ".join(near))
-        for a, b in words[max(0, first - NEAR) : first] + words[after : after + NEAR]:
-            raw = text[a:b]
-            word = raw.strip(EDGES)
-            if any(c.isalpha() for c in word) and not any(a < e and s < b for _, s, e in spans):
-                left = a + len(raw) - len(raw.lstrip(EDGES))
-                out.append({"value": value, "word": word.lower(), "place": place, "start": left, "end": left + len(word)})
-    return out
-
-
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    near = pa.list_(pa.struct([("value", pa.int64()), ("word", pa.string()), ("place", pa.int64()), ("start", pa.int64()), ("end", pa.int64())]))
+    held = pa.list_(pa.struct([("value", pa.int64()), ("n", pa.int64())]))
     for batch in batches:
         texts = [t.as_py() or "" for t in batch.column("text")]
         found = [personal_spans(t) for t in texts]
         said = [",".join(f"{k}:{s}:{e}" for k, s, e in f) for f in found]
+        values = [Counter(_hash(f"{k} {t[s:e]}") for k, s, e in f) for t, f in zip(texts, found)]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), *(pa.array([sum(x[0] == kind for x in f) for f in found], pa.int64()) for kind in KINDS),
              pa.array([hashlib.sha256(s.encode()).hexdigest() for s in said]), pa.array(said, pa.string()),
-             pa.array([_neighbours(t, f) for t, f in zip(texts, found)], near)],
-            ["doc_id", *(f"n_{kind}" for kind in KINDS), "base_sha256", "base", "near"])
+             pa.array([t if f else None for t, f in zip(texts, found)], pa.string()), pa.array([_hash(t) if f else None for t, f in zip(texts, found)], pa.int64()),
+             pa.array([[{"value": v, "n": n} for v, n in c.items()] for c in values], held)],
+            ["doc_id", *(f"n_{kind}" for kind in KINDS), "base_sha256", "base", "text", "copy", "held"])
 
 
-def revealing_words(docs: DataFrame, near: DataFrame) -> DataFrame:
-    """``value, word, places, texts`` of the words that reveal a value.
+def _together(text: str, values: set[int]) -> Iterator[tuple[int, str, list[int], list[tuple[int, int]]]]:
+    """Each of ``values`` with each word of its text: the places of both, and the spans of the word.
 
-    ``near (value, word, place)`` has the words that stand near a value.  The texts with
-    a word are counted over the whole collection.
+    The first occurrence of the word goes with the first of the value, and so on, so that
+    neither is counted twice.
+    """
+    spans = personal_spans(text)
+    words = [(m.start(), m.end(), m[0]) for m in WORDS.finditer(text)]
+    ends = [e for _, e, _ in words]
+    around = lambda first, after: " ".join(w for _, _, w in words[max(0, first - AROUND) : first] + words[after : after + AROUND])
+    at: dict[int, list[str]] = {}
+    covered: set[int] = set()
+    for kind, start, end in sorted(spans, key=lambda x: x[1:]):
+        first = after = bisect_left(ends, start + 1)
+        while after < len(words) and words[after][0] < end:
+            after += 1
+        covered.update(range(first, after))
+        if (value := _hash(f"{kind} {text[start:end]}")) in values:
+            at.setdefault(value, []).append(around(first, after))
+    uses: dict[str, list[tuple[int, int, int]]] = {}
+    for k, (start, _, raw) in enumerate(words):
+        word = raw.strip(EDGES)
+        if k not in covered and any(c.isalpha() for c in word):
+            left = start + len(raw) - len(raw.lstrip(EDGES))
+            uses.setdefault(word.lower(), []).append((k, left, left + len(word)))
+    for word, used in uses.items():
+        beside = [around(k, k + 1) for k, _, _ in used[: max(map(len, at.values()), default=0)]]
+        for value, places in at.items():
+            yield value, word, [_hash(f"{a}\n{b}") for a, b in zip(beside, places)], [(a, b) for _, a, b in used]
+
+
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["row", "value", "word", "spans", *(f"map{k}" for k in range(MAPS))]
+    kinds = [pa.int64(), pa.int64(), pa.string(), pa.list_(pa.string()), *[pa.int64()] * MAPS]
+    out: list[tuple] = []
+    pack = lambda: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names)
+    for batch in batches:
+        for row, text, values in zip(*(batch.column(c) for c in ("row", "text", "values"))):
+            for value, word, places, spans in _together(text.as_py(), set(values.as_py())):
+                maps = [0] * MAPS
+                for place in places:
+                    for k in range(MAPS):
+                        place, bit = divmod(place, 63)
+                        maps[k] |= 1 << bit
+                out.append((row.as_py(), value, word, [f"word:{a}:{b}" for a, b in spans], *maps))
+            if len(out) >= ROWS:
+                yield pack()
+                out = []
+    if out:
+        yield pack()
+
+
+def _words_and_values(texts: DataFrame) -> DataFrame:
+    """``row, value, word, spans`` and bitmaps of places, for ``texts (row, text, values)``."""
+    return texts.select("row", "text", "values").mapInArrow(
+        _pairs, "row long, value long, word string, spans array<string>, " + ", ".join(f"map{k} long" for k in range(MAPS)))
+
+
+def revealing_words(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``value, word`` of the words that reveal a value.
+
+    ``texts (row, text, values)`` has the different texts with values that occur often
+    enough.  The different texts with a word are counted over the whole collection.
     """
-    often = stored(near.groupBy("value", "word").agg(F.count_distinct("place").alias("places")).where(F.col("places") >= PLACES), "often-near")
+    places = F.greatest(*(F.bit_count(F.bit_or(f"map{k}")) for k in range(MAPS)))
+    often = stored(_words_and_values(texts).groupBy("value", "word").agg(F.count("*").alias("shared"), places.alias("places"))
+                   .where(F.col("places") >= PLACES).select("value", "word", "shared"), "often-together")
+    most = often.groupBy("word").agg(F.max("shared").alias("most"))
     words = F.array_distinct(F.transform(F.split(F.lower("text"), f"{BLANK}+"), lambda w: F.btrim(w, F.lit(EDGES))))
-    texts = (docs.select(F.explode(words).alias("word")).join(often.select("word").distinct(), "word", "left_semi")
-             .groupBy("word").agg(F.count("*").alias("texts")))
-    return often.join(texts, "word").where(F.col("places") >= DISCLOSURE * F.col("texts"))
+    used = docs.select(F.xxhash64("text").alias("copy"), F.explode(words).alias("word"))
+    # An estimate, wrong by 5 % as a rule, first leaves out words that are far too common to be counted exactly.
+    rare = stored(used.join(most, "word", "left_semi").groupBy("word").agg(F.approx_count_distinct("copy", 0.05).alias("about")).join(most, "word")
+                  .where(F.col("most") * 1.5 >= DISCLOSURE * F.col("about")).select("word"), "rare-words")
+    exact = used.join(rare, "word", "left_semi").groupBy("word").agg(F.count_distinct("copy").alias("texts"))
+    return often.join(exact, "word").where(F.col("shared") >= DISCLOSURE * F.col("texts")).select("value", "word")
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -128,19 +178,25 @@ def personal_data(docs: DataFrame) -> DataFrame:
     ``spans`` lists ``kind:start:end`` of all finds by kind and start, joined by commas,
     revealing words last as kind ``word``; ``base_sha256`` is the hash of that list
     without them.  A null text counts as empty.  Rows that share a ``doc_id`` are judged
-    each by its own patterns, but share their revealing words.
+    each by its own text.
     """
     docs = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
     counts = ", ".join(f"n_{kind} long" for kind in KINDS)
-    seen = stored(docs.mapInArrow(_scan, f"doc_id long, {counts}, base_sha256 string, base string, "
-                                         "near array<struct<value:long,word:string,place:long,start:long,end:long>>"), "personal-data")
-    near = seen.select("doc_id", F.inline("near"))
-    marked = (near.join(stored(revealing_words(docs, near), "revealing"), ["value", "word"]).groupBy("doc_id")
-              .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("words")))
-    more = F.array_join(F.transform("words", lambda w: F.concat_ws(":", F.lit("word"), w["start"], w["end"])), ",")
-    return (seen.drop("near").join(stored(marked, "marked"), "doc_id", "left")
+    seen = stored(docs.mapInArrow(_scan, f"doc_id long, {counts}, base_sha256 string, base string, text string, copy long, "
+                                         "held array<struct<value:long,n:long>>").withColumn("row", F.monotonically_increasing_id()), "personal-data")
+    held = seen.where("text is not null").select("row", "copy", F.inline("held"))
+    often = (held.groupBy("value", "copy").agg(F.max("n").alias("n")).groupBy("value").agg(F.sum("n").alias("n"))
+             .where(F.col("n") >= PLACES).select("value"))
+    values = held.join(stored(often, "often-values"), "value").groupBy("row").agg(F.collect_list("value").alias("values"))
+    texts = stored(seen.select("row", "copy", "text").join(stored(values, "values"), "row"), "texts-with-values")
+    different = texts.join(texts.groupBy("copy").agg(F.min("row").alias("row")).select("row"), "row", "left_semi")
+    marked = (_words_and_values(texts).select("row", "value", "word", "spans").join(stored(revealing_words(docs, different), "revealing"), ["value", "word"])
+              .groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list("spans"))).alias("words")))
+    start = lambda w: F.split_part(w, F.lit(":"), F.lit(2)).cast("long")
+    in_order = F.transform(F.array_sort(F.transform("words", lambda w: F.struct(start(w).alias("start"), w.alias("word")))), lambda w: w["word"])
+    return (seen.drop("text", "copy", "held").join(stored(marked, "marked"), "row", "left")
             .select("doc_id", *(f"n_{kind}" for kind in KINDS), "base_sha256",
-                    F.concat_ws(",", F.when(F.col("base") != "", F.col("base")), more).alias("spans")))
+                    F.concat_ws(",", F.when(F.col("base") != "", F.col("base")), F.array_join(in_order, ",")).alias("spans")))
 
 
 def sanitised(text: str, spans: str) -> str:
