@@ -21,6 +21,15 @@ def test_main_text_of_a_page():
     assert main_text("<article>" + "<p>A</p>" * 3000 + "</article>").count("\n") == 2999
 
 
+def test_names_do_not_outweigh_long_text():
+    long = "<p>" + "Many words of an article that goes on and on for a while. " * 4 + "</p>"
+    text = main_text(long)
+    for frame in ('id="content" class="has-sidebar"', 'class="no-sidebar"', 'class="sidebar-right"'):
+        assert main_text(f"<div {frame}><h1>Title</h1>{long * 3}</div><div class='sidebar'><p>Read this too</p></div>") == "\n".join(["Title", *[text] * 3])
+    page = f"<div class='content'><div class='post-header'><h1>The title</h1></div>{long}<div class='share'><p>Share this page</p></div></div>"
+    assert main_text(page) == f"The title\n{text}"
+
+
 def test_cut_is_minimal():
     rng = np.random.default_rng(2)
     for _ in range(60):

@@ -42,9 +42,12 @@ BOILERPLATE_NAMES = {
     "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
 CONTENT_NAMES = {"article", "main", "content", "post", "story", "entry", "body", "text"}
+#: Words that make a name tell of the layout around an element, as in ``has-sidebar``.
+LAYOUT = {"has", "no", "with", "without"}
 
-#: Capacities of each block: in an element marked as boilerplate, in one marked as content, and its words up to this many.
-MARKED, WITHIN, LONG = 400, 40, 30
+#: Capacities of each block: in a boilerplate element, in one with a boilerplate name, in one marked as content, and its words up to this many.
+#: A name weighs less than a long text, as it may stand on a frame around the whole page.
+MARKED, NAMED, WITHIN, LONG = 400, 25, 40, 60
 #: Capacities of each node towards boilerplate: of mostly linked text, of other text.
 LINKED, PLAIN = 12, 4
 #: Edges: to the next node in reading order, and to the last node in the same parent element.
@@ -57,10 +60,18 @@ class _Element:
     def __init__(self, tag: str, parent: "_Element | None", attributes: str = ""):
         self.tag, self.parent, self.node, self.inside = tag, parent, -1, -1
         self.bad, self.good = (parent.bad, parent.good) if parent else (0, 0)
-        names = set(re.split(r"[^a-z]+", " ".join("".join(m) for m in NAMES.findall(attributes)).lower())) if "=" in attributes else ()
-        if tag in BOILERPLATE or tag == "header" and not self.good or names and not BOILERPLATE_NAMES.isdisjoint(names) and tag not in ("body", "html"):
+        names: set[str] = set()
+        if "=" in attributes and tag not in ("body", "html"):
+            for name in " ".join("".join(m) for m in NAMES.findall(attributes)).lower().split():
+                parts = set(re.split(r"[^a-z]+", name))
+                if LAYOUT.isdisjoint(parts):
+                    names |= parts
+        bad, good = not BOILERPLATE_NAMES.isdisjoint(names), not CONTENT_NAMES.isdisjoint(names)
+        if tag in BOILERPLATE or tag == "header" and not self.good:
             self.bad += MARKED
-        elif tag in CONTENT or names and not CONTENT_NAMES.isdisjoint(names) and tag not in ("body", "html"):
+        elif bad and not good:  # both together, as in post-header, say nothing
+            self.bad, self.good = self.bad + NAMED, 0
+        elif (tag in CONTENT or good and not bad) and not self.bad:
             self.good += WITHIN
 
 
