@@ -32,6 +32,8 @@ PLACES = 3
 DISCLOSURE = 0.5
 #: Bitmaps in which places are counted: three places look like fewer with a chance of about 5e-6.
 MAPS = 4
+#: Slots for hashes of words that are looked for; a task holds at most so many numbers.
+SLOTS = 1 << 18
 #: Rows that a task hands on at once.
 ROWS = 50_000
 #: Characters that do not belong to a word when they stand at its ends.
@@ -95,80 +97,107 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", *(f"n_{kind}" for kind in KINDS), "base_sha256", "base", "text", "copy", "held"])
 
 
-def _together(text: str, values: set[int]) -> Iterator[tuple[int, str, list[int], list[tuple[int, int]]]]:
-    """Each of ``values`` with each word of its text: the places of both, and the spans of the word.
+def _uses(text: str) -> tuple[list[tuple[str, int, int]], list[str], dict[str, list[tuple[int, int, int]]]]:
+    """Spans of the values in place order, the words of the text, and where each word stands outside the values.
 
-    The first occurrence of the word goes with the first of the value, and so on, so that
-    neither is counted twice.
+    A use of a word is its number among the words of the text, and its span.
     """
-    spans = personal_spans(text)
+    spans = sorted(personal_spans(text), key=lambda x: x[1:])
     words = [(m.start(), m.end(), m[0]) for m in WORDS.finditer(text)]
-    ends = [e for _, e, _ in words]
-    around = lambda first, after: " ".join(w for _, _, w in words[max(0, first - AROUND) : first] + words[after : after + AROUND])
-    at: dict[int, list[str]] = {}
-    covered: set[int] = set()
-    for kind, start, end in sorted(spans, key=lambda x: x[1:]):
-        first = after = bisect_left(ends, start + 1)
-        while after < len(words) and words[after][0] < end:
-            after += 1
-        covered.update(range(first, after))
-        if (value := _hash(f"{kind} {text[start:end]}")) in values:
-            at.setdefault(value, []).append(around(first, after))
+    ends, covered = [e for _, e, _ in words], set()
+    for _, start, end in spans:
+        k = bisect_left(ends, start + 1)
+        while k < len(words) and words[k][0] < end:
+            covered.add(k)
+            k += 1
     uses: dict[str, list[tuple[int, int, int]]] = {}
     for k, (start, _, raw) in enumerate(words):
         word = raw.strip(EDGES)
         if k not in covered and any(c.isalpha() for c in word):
             left = start + len(raw) - len(raw.lstrip(EDGES))
             uses.setdefault(word.lower(), []).append((k, left, left + len(word)))
+    return [(k, bisect_left(ends, s + 1), bisect_left(ends, e)) for k, s, e in ((f"{kind} {text[s:e]}", s, e) for kind, s, e in spans)], [w for *_, w in words], uses
+
+
+def _together(text: str, values: set[int]) -> Iterator[tuple[int, str, list[int]]]:
+    """Each of ``values`` with each word of its text, and the places of both.
+
+    The first occurrence of the word goes with the first of the value, and so on, so that
+    neither is counted twice.
+    """
+    spans, words, uses = _uses(text)
+    around = lambda first, last: " ".join(words[max(0, first - AROUND) : first] + words[last + 1 : last + 1 + AROUND])
+    at: dict[int, list[str]] = {}
+    for said, first, last in spans:
+        if (value := _hash(said)) in values:
+            at.setdefault(value, []).append(around(first, last))
+    most = max(map(len, at.values()), default=0)
     for word, used in uses.items():
-        beside = [around(k, k + 1) for k, _, _ in used[: max(map(len, at.values()), default=0)]]
+        beside = [around(k, k) for k, *_ in used[:most]]
         for value, places in at.items():
-            yield value, word, [_hash(f"{a}\n{b}") for a, b in zip(beside, places)], [(a, b) for _, a, b in used]
+            yield value, word, [_hash(f"{a}\n{b}") for a, b in zip(beside, places)]
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["row", "value", "word", "spans", *(f"map{k}" for k in range(MAPS))]
-    kinds = [pa.int64(), pa.int64(), pa.string(), pa.list_(pa.string()), *[pa.int64()] * MAPS]
+    names = ["value", "word", *(f"map{k}" for k in range(MAPS))]
+    kinds = [pa.int64(), pa.string(), *[pa.int64()] * MAPS]
     out: list[tuple] = []
     pack = lambda: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names)
     for batch in batches:
-        for row, text, values in zip(*(batch.column(c) for c in ("row", "text", "values"))):
-            for value, word, places, spans in _together(text.as_py(), set(values.as_py())):
+        for text, values in zip(batch.column("text"), batch.column("values")):
+            for value, word, places in _together(text.as_py(), set(values.as_py())):
                 maps = [0] * MAPS
                 for place in places:
                     for k in range(MAPS):
                         place, bit = divmod(place, 63)
                         maps[k] |= 1 << bit
-                out.append((row.as_py(), value, word, [f"word:{a}:{b}" for a, b in spans], *maps))
-            if len(out) >= ROWS:
-                yield pack()
-                out = []
+                out.append((value, word, *maps))
+                if len(out) >= ROWS:  # also within a text that holds very many values
+                    yield pack()
+                    out = []
     if out:
         yield pack()
 
 
-def _words_and_values(texts: DataFrame) -> DataFrame:
-    """``row, value, word, spans`` and bitmaps of places, for ``texts (row, text, values)``."""
-    return texts.select("row", "text", "values").mapInArrow(
-        _pairs, "row long, value long, word string, spans array<string>, " + ", ".join(f"map{k} long" for k in range(MAPS)))
+def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For batches of ``row, text, words``: the spans of these words, as they are listed."""
+    for batch in batches:
+        said = []
+        for text, words in zip(batch.column("text"), batch.column("words")):
+            uses = _uses(text.as_py())[2]
+            spans = sorted((a, b) for word in set(words.as_py()) for _, a, b in uses.get(word, ()))
+            said.append(",".join(f"word:{a}:{b}" for a, b in spans))
+        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(said, pa.string())], ["row", "words"])
+
+
+def _texts_with(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``word, copy`` for every use of a ``wanted`` word in the collection.
+
+    Words whose hash falls on none of the slots that wanted words take are left out before
+    anything is shuffled; the slots are few enough for every task to hold them.
+    """
+    slot = F.pmod(F.xxhash64("word"), F.lit(SLOTS))
+    used = (docs.select(F.xxhash64("text").alias("copy"), F.explode(F.split(F.lower("text"), f"{BLANK}+")).alias("word"))
+            .select("copy", F.btrim("word", F.lit(EDGES)).alias("word")))
+    return (used.withColumn("slot", slot).join(F.broadcast(wanted.select(slot.alias("slot")).distinct()), "slot", "left_semi")
+            .join(wanted, "word", "left_semi").select("word", "copy"))
 
 
 def revealing_words(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """``value, word`` of the words that reveal a value.
 
-    ``texts (row, text, values)`` has the different texts with values that occur often
+    ``texts (text, values)`` has the different texts with values that occur often
     enough.  The different texts with a word are counted over the whole collection.
     """
     places = F.greatest(*(F.bit_count(F.bit_or(f"map{k}")) for k in range(MAPS)))
-    often = stored(_words_and_values(texts).groupBy("value", "word").agg(F.count("*").alias("shared"), places.alias("places"))
+    pairs = texts.select("text", "values").mapInArrow(_pairs, "value long, word string, " + ", ".join(f"map{k} long" for k in range(MAPS)))
+    often = stored(pairs.groupBy("value", "word").agg(F.count("*").alias("shared"), places.alias("places"))
                    .where(F.col("places") >= PLACES).select("value", "word", "shared"), "often-together")
-    most = often.groupBy("word").agg(F.max("shared").alias("most"))
-    words = F.array_distinct(F.transform(F.split(F.lower("text"), f"{BLANK}+"), lambda w: F.btrim(w, F.lit(EDGES))))
-    used = docs.select(F.xxhash64("text").alias("copy"), F.explode(words).alias("word"))
+    most = stored(often.groupBy("word").agg(F.max("shared").alias("most")), "words-often-together")
     # An estimate, wrong by 5 % as a rule, first leaves out words that are far too common to be counted exactly.
-    rare = stored(used.join(most, "word", "left_semi").groupBy("word").agg(F.approx_count_distinct("copy", 0.05).alias("about")).join(most, "word")
+    rare = stored(_texts_with(docs, most).groupBy("word").agg(F.approx_count_distinct("copy", 0.05).alias("about")).join(most, "word")
                   .where(F.col("most") * 1.5 >= DISCLOSURE * F.col("about")).select("word"), "rare-words")
-    exact = used.join(rare, "word", "left_semi").groupBy("word").agg(F.count_distinct("copy").alias("texts"))
+    exact = _texts_with(docs, rare).groupBy("word").agg(F.count_distinct("copy").alias("texts"))
     return often.join(exact, "word").where(F.col("shared") >= DISCLOSURE * F.col("texts")).select("value", "word")
 
 
@@ -190,13 +219,11 @@ def personal_data(docs: DataFrame) -> DataFrame:
     values = held.join(stored(often, "often-values"), "value").groupBy("row").agg(F.collect_list("value").alias("values"))
     texts = stored(seen.select("row", "copy", "text").join(stored(values, "values"), "row"), "texts-with-values")
     different = texts.join(texts.groupBy("copy").agg(F.min("row").alias("row")).select("row"), "row", "left_semi")
-    marked = (_words_and_values(texts).select("row", "value", "word", "spans").join(stored(revealing_words(docs, different), "revealing"), ["value", "word"])
-              .groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list("spans"))).alias("words")))
-    start = lambda w: F.split_part(w, F.lit(":"), F.lit(2)).cast("long")
-    in_order = F.transform(F.array_sort(F.transform("words", lambda w: F.struct(start(w).alias("start"), w.alias("word")))), lambda w: w["word"])
+    words = (held.join(stored(revealing_words(docs, different), "revealing"), "value").groupBy("row").agg(F.collect_set("word").alias("words")))
+    marked = texts.select("row", "text").join(words, "row").mapInArrow(_marked, "row long, words string")
     return (seen.drop("text", "copy", "held").join(stored(marked, "marked"), "row", "left")
             .select("doc_id", *(f"n_{kind}" for kind in KINDS), "base_sha256",
-                    F.concat_ws(",", F.when(F.col("base") != "", F.col("base")), F.array_join(in_order, ",")).alias("spans")))
+                    F.concat_ws(",", F.when(F.col("base") != "", F.col("base")), F.when(F.col("words") != "", F.col("words"))).alias("spans")))
 
 
 def sanitised(text: str, spans: str) -> str:
