@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workline.llm.storage import stored
-from workline.llm.words import WORD
+from workline.llm.words import EDGE, WORD
 
 #: A line on this many sites or more is boilerplate.
 MIN_SITES = 6
@@ -19,13 +19,16 @@ MIN_SITES = 6
 SKETCH_ERROR = 0.1
 #: Estimates within this factor of the limit, over ten standard errors, are counted exactly.
 NEAR = 2.0
-#: Parts into which the occurrences of a line are dealt when they meet the list of boilerplate.
-SALTS = 16
+
+
+def _hash(line: Column) -> Column:
+    """Hash of a line, blanks at its ends and case aside."""
+    return F.xxhash64(F.lower(F.btrim(line, F.lit(EDGE))))
 
 
 def _hashes(text: Column) -> Column:
-    """Hash of each line, blanks at its ends and case aside; null for lines without a word."""
-    return F.transform(F.split(text, "\n"), lambda x: F.when(x.rlike(WORD), F.xxhash64(F.lower(F.trim(x)))))
+    """Hash of each line; null for lines without a word."""
+    return F.transform(F.split(text, "\n"), lambda x: F.when(x.rlike(WORD), _hash(x)))
 
 
 def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -34,21 +37,17 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
     ``lines`` has ``doc_id, site, line``; a null site is no site.  ``keeper`` is the
     smallest document with the line.
     """
-    spread = stored(lines.groupBy("line").agg(F.approx_count_distinct("site", SKETCH_ERROR).alias("sites"), F.min("doc_id").alias("keeper"))
+    # A line that one site repeats on very many pages is a single row from here on.
+    places = stored(lines.groupBy("line", "site").agg(F.min("doc_id").alias("keeper")), "line-sites")
+    spread = stored(places.groupBy("line").agg(F.approx_count_distinct("site", SKETCH_ERROR).alias("sites"), F.min("keeper").alias("keeper"))
                     .where(F.col("sites") >= min_sites / NEAR), "line-spread")
     near = spread.where(F.col("sites") < min_sites * NEAR)
-    exact = (_meet(lines, near.select("line")).groupBy("line").agg(F.count_distinct("site").alias("sites"))
+    exact = (places.join(near.select("line"), "line").groupBy("line").agg(F.count("site").alias("sites"))
              .where(F.col("sites") >= min_sites))
     return stored(spread.where(F.col("sites") >= min_sites * NEAR).select("line", "keeper")
                   .unionAll(near.join(exact.select("line"), "line").select("line", "keeper")), "boilerplate")
 
 
-def _meet(lines: DataFrame, listed: DataFrame) -> DataFrame:
-    """Lines joined with a list of hashes; the occurrences of a frequent line spread over ``SALTS`` tasks."""
-    salted = listed.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return lines.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")).join(salted, ["line", "salt"]).drop("salt")
-
-
 def without_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``, and ``n_removed_lines``.
 
@@ -61,11 +60,11 @@ def without_boilerplate(docs: DataFrame, site: str = "source", min_sites: int =
     lines = stored(docs.where("doc_id is not null").select("doc_id", F.col(site).cast("string").alias("site"),
                                                            F.explode(_hashes(F.col("text"))).alias("line"))
                    .where("line is not null"), "lines")
-    removed = (_meet(lines, boilerplate_lines(lines, min_sites)).where("doc_id <> keeper").groupBy("doc_id")
+    removed = (lines.join(boilerplate_lines(lines, min_sites), "line").where("doc_id <> keeper").groupBy("doc_id")
                .agg(F.collect_set("line").alias("lines")))
     listed = stored(removed.select(F.col("doc_id").alias("_cut_doc"), F.col("lines").alias("_cut_lines")), "removed-lines")
     kept = F.filter(F.split("text", "\n"), lambda x: ~F.coalesce(
-        F.array_contains("_cut_lines", F.xxhash64(F.lower(F.trim(x)))), F.lit(False)))
+        F.array_contains("_cut_lines", _hash(x)), F.lit(False)))
     joined = docs.drop("n_removed_lines").join(listed.hint("merge"), F.col("doc_id") == F.col("_cut_doc"), "left")
     return (joined.withColumn("_cut_kept", F.when(F.col("_cut_doc").isNotNull(), kept))
             .withColumn("n_removed_lines", F.coalesce(F.size(F.split("text", "\n")) - F.size("_cut_kept"), F.lit(0)).cast("long"))

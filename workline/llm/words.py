@@ -7,6 +7,8 @@ import xxhash
 
 #: Spark SQL pattern of one blank: space, tab, line feed, vertical tab, form feed, carriage return.
 BLANK = r"[\x20\x09-\x0D]"
+#: The same characters, as Spark SQL's trim functions take them.
+EDGE = " \t\n\v\f\r"
 #: Spark SQL pattern of one word: a longest run of other characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
