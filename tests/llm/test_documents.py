@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from workline.llm.line_dedup import without_boilerplate
 from workline.llm.mixing import mixed_documents, mixed_sources
 from workline.llm.ngram_join import near_copy_groups, occurrence_links, without_near_copies
 from workline.llm.packing import packed_sequences, packed_sequences_job
-from workline.llm.personal_data import personal_data, personal_spans, sanitised
+from workline.llm.personal_data import ROWS, _hash, _pairs, personal_data, personal_spans, sanitised
 from workline.llm.quality_rules import admissible_rejections, good_documents, quality_verdicts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -138,6 +139,13 @@ def test_shared_lines_stay_once(spark, nothing):
     assert without_boilerplate(nothing).count() == 0
 
 
+def test_shared_lines_with_other_blanks_at_their_ends(spark):
+    ends = ("", "\t", "\r", " ", "\f", "\v")
+    rows = [(k, f"\tSubscribe now{ends[k % 6]}\nown {k}", "en", f"s{k}", 0) for k in range(10)]
+    found = {r.doc_id: r.text for r in without_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {k: f"own {k}" if k else rows[0][1] for k in range(10)}
+
+
 def test_mix_meets_its_targets(docs, nothing):
     rows = mixed_sources(docs).collect()
     assert [tuple(r) for r in sorted(rows, key=lambda r: r.doc_id)] == [tuple(r) for r in sorted(mixed_sources(docs).collect(), key=lambda r: r.doc_id)]
@@ -185,6 +193,21 @@ def test_near_copies_are_packed_apart(spark, tmp_path):
     assert len({r.sequence_id for r in found if r.n_words == 200}) == 3
 
 
+def test_texts_that_share_an_id_are_packed_once(spark, tmp_path):
+    rows = [(1, "one text", "en", "a", 0), (1, "quite another text", "en", "b", 0), (2, "a third", "en", "c", 0)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted((r.doc_id, r.n_words) for r in packed_sequences_job(spark, str(tmp_path)).collect()) == [(1, 2), (1, 3), (2, 2)]
+
+
+def test_many_values_in_one_text_are_handed_on_in_parts():
+    # Made-up addresses for the test.
+    text = " ".join(f"word{k} a{k}@b.org" for k in range(1000))
+    values = [_hash(f"email a{k}@b.org") for k in range(1000)]
+    batch = pa.RecordBatch.from_pydict({"text": [text], "values": [values]})
+    sizes = [len(b) for b in _pairs(iter([batch]))]
+    assert sum(sizes) == 1_000_000 and max(sizes) == ROWS
+
+
 def test_personal_data_patterns():
     # Made-up values for the test.
     text = "x a.b@c.org, 10.0.0.1 and 999.1.1.1; card 4111 1111 1111 1111 or +1 (555) 010-9999."

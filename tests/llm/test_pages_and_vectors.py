@@ -1,8 +1,10 @@
 """Operators on web pages and embeddings, on small made-up rows."""
 
+import time
+
 import numpy as np
 
-from workline.llm.html_text import content_side, main_text, page_texts
+from workline.llm.html_text import content_side, main_text, page_texts, text_blocks
 from workline.llm.url_filter import propagated, url_verdicts
 from workline.llm.vector_dedup import cell_links, near_vectors
 
@@ -30,6 +32,22 @@ def test_names_do_not_outweigh_long_text():
     assert main_text(page) == f"The title\n{text}"
 
 
+def test_broken_pages_keep_their_text():
+    long = "Many words of an article that goes on and on for a while. " * 4
+    article = f"<article><p>{long}</p></article>"
+    for before in ("<button>", "<select><option>", "<svg>", "<noscript>", "<head>", "<script src=/a/>var a = 1;</script>", "<button/>", "</div></p>"):
+        assert long.strip() in main_text(before + article), before
+        assert "var a" not in main_text(before + article)
+    assert main_text(f"{article}<script>var a = 1;") == long.strip()
+
+
+def test_long_broken_pages_take_seconds():
+    for piece in ("<b ", "<i>", "<div>", "<!x ", "<a '", '<a "', "<button>", "<div></p></span></b1>", "<blockquote>a", "<!--", "</x"):
+        start = time.monotonic()
+        text_blocks(piece * (1_000_000 // len(piece)))
+        assert time.monotonic() - start < 30, piece
+
+
 def test_cut_is_minimal():
     rng = np.random.default_rng(2)
     for _ in range(60):
@@ -61,6 +79,14 @@ def test_hosts_that_link_to_blocked_ones(spark):
     assert found == {"spam.net": "block", "ring.org": "block", "good.org": "allow"}
 
 
+def test_only_links_to_follow_count(spark):
+    ordinary = "".join(f'<a class="x" href="http://h{k}.org/">' for k in range(10))
+    page = ordinary + '<script src="http://spam.net/a.js"></script><!-- <a href="//spam.net/"> --><img src="//spam.net/x.png"><script>"<a href=//spam.net>"'
+    rows = [(1, "http://spam.net/", ""), (2, "http://shop.org/", page), (3, "http://once.org/", ordinary + "<a href=http://spam.net/>")]
+    found = {r.host: r.verdict for r in url_verdicts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {"spam.net": "block", "shop.org": "allow", "once.org": "allow"}
+
+
 def test_widely_linked_blocked_hosts_block_their_linkers(spark):
     rows = [(0, "http://spam.net/", "")] + [(k, f"http://h{k}.org/", '<a href="http://spam.net/">') for k in range(1, 300)]
     rows += [(301, "http://good.org/", '<a href="http://fine.org/">'), (302, "http://fine.org/", "")]

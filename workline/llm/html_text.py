@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,6 +22,8 @@ NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+
 
 #: Elements whose content is no text of the page.
 HIDDEN = {"script", "style", "noscript", "template", "textarea", "svg", "iframe", "object", "head", "title", "select", "button"}
+#: Of these, the ones that only their own end tag ends; any other without an end tag hides nothing.
+RAW = {"script", "style", "textarea", "title"}
 #: Elements that stand within a line of text.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark",
           "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -55,7 +57,7 @@ NEXT, SIBLING = 3, 6
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "bad", "good", "node", "inside")
+    __slots__ = ("tag", "parent", "bad", "good", "node", "inside", "holder")
 
     def __init__(self, tag: str, parent: "_Element | None", attributes: str = ""):
         self.tag, self.parent, self.node, self.inside = tag, parent, -1, -1
@@ -73,6 +75,7 @@ class _Element:
             self.bad, self.good = self.bad + NAMED, 0
         elif (tag in CONTENT or good and not bad) and not self.bad:
             self.good += WITHIN
+        self.holder = parent.holder if parent and tag in LINES and self.bad == parent.bad else self
 
 
 def text_blocks(page: str) -> list[tuple[str, _Element, float]]:
@@ -84,14 +87,19 @@ def text_blocks(page: str) -> list[tuple[str, _Element, float]]:
         nonlocal parts, linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            holder = here
-            while holder.tag in LINES and holder.parent and holder.bad == holder.parent.bad:
-                holder = holder.parent
-            out.append((text, holder, linked / max(1, sum(map(len, parts)))))
+            out.append((text, here.holder, linked / max(1, sum(map(len, parts)))))
         parts, linked = [], 0
 
+    def leave() -> None:
+        nonlocal here
+        opened[here.tag] -= 1
+        here = here.parent
+
+    last = page.rfind(">") + 1  # what follows can be no tag
+    opened: Counter[str] = Counter()
+    without_end: set[str] = set()
     while True:
-        m = TOKEN.search(page, at)
+        m = TOKEN.search(page, at, last)
         piece = page[at : m.start() if m else len(page)]
         if piece:
             parts.append(piece)
@@ -104,9 +112,13 @@ def text_blocks(page: str) -> list[tuple[str, _Element, float]]:
             continue
         tag = tag.lower()
         if tag in HIDDEN and not end:
-            if not attributes.endswith("/"):
-                close = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
-                at = close.end() if close else at if tag == "head" else len(page)
+            close = None if tag in without_end else re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at, last)
+            if close:
+                at = close.end()
+            elif tag in RAW:
+                break
+            else:
+                without_end.add(tag)
             continue
         if tag == "a":
             in_link = not end
@@ -117,17 +129,17 @@ def text_blocks(page: str) -> list[tuple[str, _Element, float]]:
         flush()
         in_link = in_link and bool(end)
         if end:
-            element = here
-            while element and element.tag != tag:
-                element = element.parent
-            if element and element.parent:
-                here = element.parent
+            if opened[tag]:
+                while here.tag != tag:
+                    leave()
+                leave()
         elif tag not in VOID:
             ended = ENDED.get(tag, {"p"})
             while here.tag in ended and here.parent:
-                here = here.parent
+                leave()
             if tag not in ("html", "body"):
                 here = _Element(tag, here, attributes)
+                opened[tag] += 1
     flush()
     return out
 

@@ -21,11 +21,12 @@ DAMPING = 0.85
 #: The ranking ends when no score moves by more than this part of itself, or after so many rounds.
 TOLERANCE, ROUNDS = 1e-3, 20
 #: A host is blocked if at least this part of its score against the links comes from blocked hosts, and a smaller part of its score along them from allowed ones.
-DISTRUST = 0.05
+DISTRUST = 0.5
 #: Part of a host's pages that rules must judge alike to make the host a starting point.
 MAJORITY = 0.5
 
-LINK = r"""(?i)(?:href|src)\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
+#: A link to follow, with its host.  Comments and scripts match first and have none.
+LINK = r"""(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)|<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
 
 
 def _lower(host: Column) -> Column:
@@ -35,7 +36,7 @@ def _lower(host: Column) -> Column:
 def host_links(pages: DataFrame) -> DataFrame:
     """``source, target, n``: pages of one host that link to another host."""
     return (pages.select(F.col("host").alias("source"), F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(LINK), F.lit(1)))).alias("to"))
-             .select("source", _lower(F.col("to")).alias("target")).where("source <> target and source <> ''")
+             .select("source", _lower(F.col("to")).alias("target")).where("source <> target and source <> '' and target <> ''")
              .groupBy("source", "target").agg(F.count("*").alias("n")))
 
 
