@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, one written table after another.
 
 Run it on a cluster with ``corpus_pipeline.run(spark, folder)``.  Each stage reads what
-the one before it wrote, so a failed run can go on from the last finished table.
+the one before it wrote, so a lost executor never costs more than the stage at hand.
 """
 
 from __future__ import annotations
