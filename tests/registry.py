@@ -3,7 +3,7 @@
 import importlib
 from pathlib import Path
 
-MODULES = ["salary_reports", "headcount", "integrity", "courses", "maintenance", "runs", "reports", "prediction", "table_ops"]
+MODULES = ["salary_reports", "headcount", "integrity", "courses", "maintenance", "runs", "reports", "prediction", "table_ops", "staff"]
 SQL_DIR = Path(__file__).resolve().parents[1] / "workline" / "plans" / "sql"
 
 

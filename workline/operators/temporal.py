@@ -79,6 +79,19 @@ def close_latest_open(history: DataFrame, keys: DataFrame, as_of: dt.date, value
         hit.alias("closed"))
 
 
+def close_rows(history: DataFrame, closed: DataFrame, as_of: dt.date, value_col: str) -> DataFrame:
+    """``history`` with the end of every row that ``closed`` lists set to ``as_of``.
+
+    ``closed`` has distinct rows with the columns of ``history``; each closes all
+    of its copies.
+    """
+    same = [F.col(f"h.{c}").eqNullSafe(F.col(f"x.{c}")) for c in ("from_date", "to_date", value_col)]
+    joined = history.alias("h").join(closed.withColumn("_close", F.lit(True)).alias("x"),
+                                     [F.col("h.emp_no") == F.col("x.emp_no"), *same], "left")
+    return joined.select("h.emp_no", f"h.{value_col}", "h.from_date",
+                         F.when(F.col("x._close"), F.lit(as_of)).otherwise(F.col("h.to_date")).alias("to_date"))
+
+
 def open_intervals(rows: DataFrame, as_of: dt.date) -> DataFrame:
     """Stamp new rows as valid from ``as_of`` until the open end."""
     return rows.withColumns({"from_date": F.lit(as_of), "to_date": F.lit(OPEN_END)})

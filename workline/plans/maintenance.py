@@ -27,6 +27,7 @@ from __future__ import annotations
 import datetime as dt
 import heapq
 import uuid
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -35,15 +36,19 @@ from pyspark.sql import functions as F
 from workline.functions.dates import OPEN_END, as_of_date
 from workline.operators.keys import assign_next_keys
 from workline.operators.sequence import hot_keys, ordered_prefix, position_in_order
-from workline.operators.temporal import close_latest_open, current_rows
+from workline.operators.temporal import close_latest_open, close_rows, current_rows
 from workline.session import cut_lineage, scratch_root
-from workline.sources.publish import is_published, publish_tables, read_published
+from workline.sources.publish import NewerVersion, is_published, publish_tables, read_published
+from workline.sources.rewrite import rewritten
+from workline.sources.schemas import VALUE_COLUMN
 from workline.sources.tables import Tables, as_request_rows
 
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
 MIN_SALARY = 30000
 # Employees with more requests than this are split into ranges in the ordered passes.
 HOT_REQUESTS = 50_000
+# Up to so many employees are named one by one in the filters of a batch's scans.
+FEW_EMPLOYEES = 1_000
 
 HIRE_ARGS = ["birth_date", "first_name", "last_name", "gender", "dept_no", "salary", "title"]
 
@@ -144,7 +149,9 @@ def replay_requests(tables: dict[str, DataFrame], hire: DataFrame | None, salary
     ``tables`` holds employees, salaries, dept_emp and titles.  Returns the
     per-request ``outcomes`` (request_id, kind, emp_no, salary, error_code,
     closed_from_date, rows_closed, dept_closed) and the new ``employees``,
-    ``salaries``, ``dept_emp`` and ``titles`` tables.  Repeated deliveries of a
+    ``salaries``, ``dept_emp`` and ``titles`` tables.  ``changes`` has for each of
+    them the rows that were closed (as they were before) and those that were added.
+    Repeated deliveries of a
     request id count once.  Repeated history rows count as one row, so closing it
     closes every copy; all other stored rows are written as they are.
     """
@@ -247,19 +254,12 @@ def replay_requests(tables: dict[str, DataFrame], hire: DataFrame | None, salary
 
     closed_initial = (hit.select("emp_no", "salary", "from_date", "to_date")
                       .unionByName(simple_e.where("closed").select("emp_no", "salary", "from_date", "to_date"))
-                      .unionByName(heap_e.where("closed").select("emp_no", "salary", "from_date", "to_date"))
-                      .withColumn("_close", F.lit(True)))
-    keys = ["emp_no", "from_date", "to_date"]
-    s_join = tables["salaries"].alias("s").join(closed_initial.alias("x"),
-                                   [*[F.col(f"s.{k}") == F.col(f"x.{k}") for k in keys],
-                                    F.col("s.salary").eqNullSafe(F.col("x.salary"))], "left")
-    new_sal = s_join.select("s.emp_no", "s.salary", "s.from_date",
-                            F.when(F.col("x._close"), F.lit(as_of)).otherwise(F.col("s.to_date")).alias("to_date"))
+                      .unionByName(heap_e.where("closed").select("emp_no", "salary", "from_date", "to_date")))
     opened = simple_push.select("emp_no", "request_id", "new_salary", "closed").unionByName(
         heap_push.select("emp_no", "request_id", "new_salary", "closed"))
-    new_sal = new_sal.unionByName(opened.select(
+    added_sal = opened.select(
         "emp_no", F.col("new_salary").alias("salary"), F.lit(as_of).alias("from_date"),
-        F.when(F.col("closed"), F.lit(as_of)).otherwise(F.lit(OPEN_END)).alias("to_date")))
+        F.when(F.col("closed"), F.lit(as_of)).otherwise(F.lit(OPEN_END)).alias("to_date"))
 
     # Departments and titles: the j-th accepted departure closes the j-th row in closing order.
     ret_steps = steps.where(F.col("accepted") & (F.col("kind") == "retire")).select("emp_no", "request_id", "j_ret")
@@ -277,22 +277,18 @@ def replay_requests(tables: dict[str, DataFrame], hire: DataFrame | None, salary
     dep_hits = cut_lineage(close_side(dep_t, "dept_no"))
     tit_hits = cut_lineage(close_side(tit_t, "title"))
 
-    def apply_side(hist: DataFrame, value_col: str, hits: DataFrame, new_rows: DataFrame) -> DataFrame:
-        x = hits.where(~F.col("_new")).select("emp_no", value_col, "from_date", "to_date", F.lit(True).alias("_close"))
-        j = hist.alias("h").join(x.alias("x"), [*[F.col(f"h.{k}") == F.col(f"x.{k}") for k in keys],
-                                                F.col(f"h.{value_col}").eqNullSafe(F.col(f"x.{value_col}"))], "left")
-        kept = j.select("h.emp_no", f"h.{value_col}", "h.from_date",
-                        F.when(F.col("x._close"), F.lit(as_of)).otherwise(F.col("h.to_date")).alias("to_date"))
+    def side_changes(value_col: str, hits: DataFrame) -> tuple[DataFrame, DataFrame]:
         closed_new = hits.where(F.col("_new")).select("emp_no", F.lit(True).alias("_cn"))
-        added = (new_rows.join(closed_new, "emp_no", "left")
+        added = (hired.select("emp_no", value_col).join(closed_new, "emp_no", "left")
                  .select("emp_no", value_col, F.lit(as_of).alias("from_date"),
                          F.when(F.col("_cn"), F.lit(as_of)).otherwise(F.lit(OPEN_END)).alias("to_date")))
-        return kept.unionByName(added)
+        return hits.where(~F.col("_new")).select("emp_no", value_col, "from_date", "to_date"), added
 
-    new_dep = apply_side(tables["dept_emp"], "dept_no", dep_hits, hired.select("emp_no", "dept_no"))
-    new_tit = apply_side(tables["titles"], "title", tit_hits, hired.select("emp_no", "title"))
-    new_emp = emp_t.unionByName(accepted_h.select(
-        "emp_no", "birth_date", "first_name", "last_name", "gender", F.lit(as_of).alias("hire_date")))
+    changes = {"employees": (None, accepted_h.select(
+                   "emp_no", "birth_date", "first_name", "last_name", "gender", F.lit(as_of).alias("hire_date"))),
+               "salaries": (closed_initial, added_sal),
+               "dept_emp": side_changes("dept_no", dep_hits),
+               "titles": side_changes("title", tit_hits)}
 
     # Per-request outcomes.
     closed_from = (hit.select("emp_no", "request_id", F.col("from_date").alias("closed_from_date"))
@@ -331,26 +327,53 @@ def replay_requests(tables: dict[str, DataFrame], hire: DataFrame | None, salary
                 .unionByName(as_request_rows(salary, "salary")).unionByName(as_request_rows(retire, "retire")))
     rejects = requests.join(outcomes.where(F.col("error_code").isNotNull()).select("request_id", "error_code"),
                             "request_id")
-    return {"outcomes": outcomes, "employees": new_emp, "salaries": new_sal, "dept_emp": new_dep, "titles": new_tit,
-            "rejects": rejects}
+    after = {name: (tables[name] if closed is None else close_rows(tables[name], closed, as_of, VALUE_COLUMN[name]))
+             .unionByName(added) for name, (closed, added) in changes.items()}
+    return {"outcomes": outcomes, "rejects": rejects, "changes": changes} | after
+
+
+class RefusedRequests(ValueError):
+    """A strict batch held requests that fail their checks; nothing was published."""
+
+
+def _rows_of_named(tables: dict[str, DataFrame], *requests: DataFrame | None) -> dict[str, DataFrame]:
+    """``tables`` narrowed to the employees that requests name, if these are few; scans then skip most row groups."""
+    named = reduce(DataFrame.unionAll, [r.select("emp_no") for r in requests if r is not None])
+    ids = [r.emp_no for r in named.where("emp_no is not null").distinct().limit(FEW_EMPLOYEES + 1).collect()]
+    return tables if len(ids) > FEW_EMPLOYEES else {name: t.where(F.col("emp_no").isin(ids)) for name, t in tables.items()}
 
 
 def apply_batch(tables: dict[str, DataFrame], hire: DataFrame | None, salary: DataFrame | None,
                 retire: DataFrame | None, out_root: str, batch_id: str, as_of: dt.date = DEFAULT_AS_OF,
-                changed: tuple[str, ...] = ("employees", "salaries", "dept_emp", "titles")) -> DataFrame:
+                changed: tuple[str, ...] = ("employees", "salaries", "dept_emp", "titles"), whole_files: bool = False,
+                strict: bool = False, base: str | None = None) -> DataFrame:
     """Replay a batch and publish the changed tables, outcomes and rejects as one version.
 
     ``batch_id`` names the version: rerunning a batch that was already
     published applies nothing and returns the stored outcomes.
+
+    With ``whole_files`` the tables must read Parquet files without filters; only
+    files with changed rows are then written anew, and the new version shares
+    the others.  With ``strict`` a request that fails its checks raises
+    ``RefusedRequests`` before anything is published.  ``base`` is passed on to
+    ``publish_tables``.
     """
     spark = tables["salaries"].sparkSession
     if is_published(spark, out_root, batch_id):
+        if base is not None:
+            raise NewerVersion(f"{out_root} already has version {batch_id}")
         return read_published(spark, out_root, "outcomes", batch_id)
-    res = replay_requests(tables, hire, salary, retire, as_of)
-    out = {name: res[name] for name in changed}
+    source = _rows_of_named(tables, salary, retire) if whole_files and hire is None else tables
+    res = replay_requests(source, hire, salary, retire, as_of)
+    if strict:
+        codes = res["outcomes"].where("error_code is not null").groupBy("error_code").count().orderBy("error_code").collect()
+        if codes:
+            raise RefusedRequests(", ".join(f"{r['count']} {r.error_code}" for r in codes))
+    out = {name: rewritten(tables[name], *res["changes"][name], as_of, VALUE_COLUMN.get(name), source[name]) if whole_files else res[name]
+           for name in changed}
     out["outcomes"] = res["outcomes"]
     out["rejects"] = res["rejects"]
-    paths = publish_tables(out, out_root, batch_id)
+    paths = publish_tables(out, out_root, batch_id, spark=spark, base=base)
     return spark.read.parquet(paths["outcomes"])
 
 
@@ -358,28 +381,29 @@ def _hr(t: Tables) -> dict[str, DataFrame]:
     return {n: t.get(n) for n in ("employees", "salaries", "dept_emp", "titles")}
 
 
-def hire_employees(tables, hire_requests, out_root, batch_id, as_of=DEFAULT_AS_OF) -> DataFrame:
+# These four take the options of ``apply_batch``.
+def hire_employees(tables, hire_requests, out_root, batch_id, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
     """Apply a batch of new-hire requests; returns request_id, emp_no, error_code."""
-    o = apply_batch(tables, hire_requests, None, None, out_root, batch_id, as_of)
+    o = apply_batch(tables, hire_requests, None, None, out_root, batch_id, as_of, **options)
     return o.select("request_id", "emp_no", "error_code")
 
 
-def change_salaries(tables, salary_requests, out_root, batch_id, as_of=DEFAULT_AS_OF) -> DataFrame:
+def change_salaries(tables, salary_requests, out_root, batch_id, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
     """Apply a batch of salary changes; returns the closed row's start for accepted requests."""
-    o = apply_batch(tables, None, salary_requests, None, out_root, batch_id, as_of, changed=("salaries",))
+    o = apply_batch(tables, None, salary_requests, None, out_root, batch_id, as_of, changed=("salaries",), **options)
     return o.select("request_id", "emp_no", "salary", "error_code", "closed_from_date")
 
 
-def retire_employees(tables, retire_requests, out_root, batch_id, as_of=DEFAULT_AS_OF) -> DataFrame:
+def retire_employees(tables, retire_requests, out_root, batch_id, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
     """Apply a batch of departures; returns how many history rows each closed."""
     o = apply_batch(tables, None, None, retire_requests, out_root, batch_id, as_of,
-                    changed=("salaries", "dept_emp", "titles"))
+                    changed=("salaries", "dept_emp", "titles"), **options)
     return o.select("request_id", "emp_no", "error_code", F.col("rows_closed").cast("int").alias("rows_closed"))
 
 
-def replay_mixed_requests(tables, hire, salary, retire, out_root, batch_id, as_of=DEFAULT_AS_OF) -> DataFrame:
+def replay_mixed_requests(tables, hire, salary, retire, out_root, batch_id, as_of=DEFAULT_AS_OF, **options) -> DataFrame:
     """Apply all three kinds together in request_id order."""
-    o = apply_batch(tables, hire, salary, retire, out_root, batch_id, as_of)
+    o = apply_batch(tables, hire, salary, retire, out_root, batch_id, as_of, **options)
     return o.select("request_id", "kind", "emp_no", "error_code")
 
 
@@ -447,21 +471,21 @@ def hire_employees_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out_
                        batch_id: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     return hire_employees(_hr(t), t.hire_requests, out_root or _out(spark, "hire_employees"),
-                          batch_id or new_batch_id(), as_of_date(as_of))
+                          batch_id or new_batch_id(), as_of_date(as_of), whole_files=True)
 
 
 def change_salaries_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out_root: str | None = None,
                         batch_id: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     return change_salaries(_hr(t), t.salary_requests, out_root or _out(spark, "change_salaries"),
-                           batch_id or new_batch_id(), as_of_date(as_of))
+                           batch_id or new_batch_id(), as_of_date(as_of), whole_files=True)
 
 
 def retire_employees_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out_root: str | None = None,
                          batch_id: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     return retire_employees(_hr(t), t.retire_requests, out_root or _out(spark, "retire_employees"),
-                            batch_id or new_batch_id(), as_of_date(as_of))
+                            batch_id or new_batch_id(), as_of_date(as_of), whole_files=True)
 
 
 def replay_mixed_requests_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out_root: str | None = None,
@@ -469,24 +493,19 @@ def replay_mixed_requests_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_O
     t = Tables(spark, root)
     return replay_mixed_requests(_hr(t), t.hire_requests, t.salary_requests, t.retire_requests,
                                  out_root or _out(spark, "replay_mixed_requests"), batch_id or new_batch_id(),
-                                 as_of_date(as_of))
+                                 as_of_date(as_of), whole_files=True)
 
 
 def rejected_requests_summary_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, root)
-    out_root, batch = _out(spark, "replay_mixed_requests"), new_batch_id()
-    outcomes = apply_batch(_hr(t), t.hire_requests, t.salary_requests, t.retire_requests, out_root, batch,
-                           as_of_date(as_of))
-    return rejected_requests_summary(outcomes)
+    after = replay_requests(_hr(t), t.hire_requests, t.salary_requests, t.retire_requests, as_of_date(as_of))
+    return rejected_requests_summary(after["outcomes"])
 
 
 def headcount_after_requests_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, root)
-    out_root, batch = _out(spark, "replay_mixed_requests"), new_batch_id()
-    outcomes = apply_batch(_hr(t), t.hire_requests, t.salary_requests, t.retire_requests, out_root, batch,
-                           as_of_date(as_of))
-    dept = read_published(spark, out_root, "dept_emp", batch)
-    return headcount_after_requests(outcomes, dept, as_of_date(as_of))
+    after = replay_requests(_hr(t), t.hire_requests, t.salary_requests, t.retire_requests, as_of_date(as_of))
+    return headcount_after_requests(after["outcomes"], after["dept_emp"], as_of_date(as_of))
 
 
 def close_latest_open_rows_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -20,6 +20,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from workline.sources.schemas import SCHEMAS
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -49,18 +51,35 @@ def read_manifest(spark: SparkSession, root: str, version: str) -> dict:
     return json.loads(_read_text(spark, manifest_path(root, version)))
 
 
-def publish_tables(tables: dict[str, DataFrame | Callable[[str], None]], root: str, version: str,
-                   extra: Callable[[dict[str, str]], dict] | None = None,
-                   spark: SparkSession | None = None) -> dict[str, str]:
+Paths = dict[str, str | list[str]]
+
+
+class NewerVersion(RuntimeError):
+    """Another run published a version that this one did not start from."""
+
+
+def publish_tables(tables: dict[str, DataFrame | Callable[[str], list[str] | None]], root: str, version: str,
+                   extra: Callable[[Paths], dict] | None = None,
+                   spark: SparkSession | None = None, base: str | None = None) -> Paths:
     """Write every table of a version, then publish its manifest; returns the published table paths.
 
     A table is a DataFrame, written as plain Parquet, or a function that
     writes the table to the path it is given (for partitioned or clustered
-    layouts).  ``extra`` may add fields to the manifest, given the paths.
+    layouts); it may return the files and folders that make up the table, some
+    of which an earlier version may share.  ``extra`` may add fields to the
+    manifest, given the paths.
+
+    With ``base``, the version that the tables were made from, ``NewerVersion``
+    is raised and nothing becomes visible if that is no longer the newest one.
+    Writers that name ``base`` must take the next free name in order as
+    ``version``, so that of two writers only one can get it.  Tables that are
+    not given stay as they are in ``base``.
     """
     if spark is None:
         spark = next(v for v in tables.values() if isinstance(v, DataFrame)).sparkSession
     if is_published(spark, root, version):
+        if base is not None:
+            raise NewerVersion(f"{root} already has version {version}")
         return read_manifest(spark, root, version)["tables"]
     attempt = uuid.uuid4().hex
     paths = {name: f"{root.rstrip('/')}/versions/{version}/{attempt}/{name}" for name in tables}
@@ -68,7 +87,9 @@ def publish_tables(tables: dict[str, DataFrame | Callable[[str], None]], root: s
         if isinstance(table, DataFrame):
             table.write.mode("errorifexists").parquet(paths[name])
         else:
-            table(paths[name])
+            paths[name] = table(paths[name]) or paths[name]
+    if base is not None:
+        paths = read_manifest(spark, root, base)["tables"] | paths
     manifest = {"version": version, "attempt": attempt, "tables": paths}
     if extra is not None:
         manifest.update(extra(paths))
@@ -79,7 +100,11 @@ def publish_tables(tables: dict[str, DataFrame | Callable[[str], None]], root: s
     out = fs.create(tmp, False)
     out.write(bytearray(body.encode("utf-8")))
     out.close()
+    if base is not None and latest_version(spark, root)["version"] != base:
+        raise NewerVersion(f"{root} has a newer version than {base}")
     if not fs.rename(tmp, final):
+        if base is not None:
+            raise NewerVersion(f"{root} already has version {version}")
         if not fs.exists(final):
             raise RuntimeError(f"could not publish {final}")
         return read_manifest(spark, root, version)["tables"]
@@ -108,7 +133,15 @@ def read_published(spark: SparkSession, root: str, table: str, version: str | No
         if not is_published(spark, root, version):
             raise FileNotFoundError(f"version {version} is not published under {root}")
         man = read_manifest(spark, root, version)
-    return spark.read.parquet(man["tables"][table])
+    return read_paths(spark, table, man["tables"][table])
+
+
+def read_paths(spark: SparkSession, table: str, paths: str | list[str]) -> DataFrame:
+    """A table of a manifest: one folder, or the files and folders that make it up."""
+    if isinstance(paths, str):
+        return spark.read.parquet(paths)
+    reader = spark.read.option("recursiveFileLookup", True)
+    return (reader.schema(SCHEMAS[table]) if table in SCHEMAS else reader).parquet(*paths)
 
 
 def all_versions(spark: SparkSession, root: str) -> list[dict]:
