@@ -44,14 +44,13 @@ def rewritten(table: DataFrame, closed: DataFrame | None, added: DataFrame, as_o
             elif not rows.isEmpty():
                 touched = files
         out = sorted(files - touched)
+        new = added.select(table.columns)
         if touched:
-            old = read_files(table, sorted(touched))
-            close_rows(old, rows, as_of, value_col).write.parquet(f"{path}/closed")
-            out.append(f"{path}/closed")
-        if not added.isEmpty():
-            added.select(table.columns).write.parquet(f"{path}/added")
-            out.append(f"{path}/added")
-        return out
+            new = close_rows(read_files(table, sorted(touched)), rows, as_of, value_col).unionByName(new)
+        elif new.isEmpty():
+            return out
+        new.write.parquet(path)
+        return [*out, path]
 
     return write
 
