@@ -110,6 +110,6 @@ def packed_sequences(docs: DataFrame, copies: Column | None = None, capacity: in
 def packed_sequences_job(spark: SparkSession, folder: str) -> DataFrame:
     """Pack every document into sequences of 2048 words, exact and near copies apart."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    key = F.xxhash64("text")  # ids may be missing, or shared by different texts
+    key = F.xxhash64("doc_id", "text")  # ids may be missing, or shared by different texts
     groups = near_copy_groups(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("copies"), "component_id").distinct()
     return packed_sequences(docs, key, groups=groups)
