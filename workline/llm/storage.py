@@ -1,21 +1,5 @@
 """Intermediate tables in the session's shared scratch folder."""
 
-from __future__ import annotations
+from workline.session import stored
 
-import uuid
-
-from pyspark.sql import DataFrame
-
-from workline.session import scratch_root
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet to a fresh shared folder and return a frame reading it.
-
-    Cuts the lineage like a checkpoint, so a lost executor costs one read.  Unlike a
-    checkpoint the file sizes are known to the planner, which then broadcasts the
-    table in a later join only if it is small.
-    """
-    path = f"{scratch_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]
