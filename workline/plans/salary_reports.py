@@ -77,7 +77,11 @@ def largest_dept_by_year(salaries: DataFrame, dept_emp: DataFrame) -> DataFrame:
     The groups are matched on the count alone, so a group can be listed under
     several years; the result is a bag.
     """
-    groups = dept_year_groups(salaries, dept_emp)
+    return largest_groups(dept_year_groups(salaries, dept_emp))
+
+
+def largest_groups(groups: DataFrame) -> DataFrame:
+    """The groups of ``dept_year_groups`` whose size is the largest of some year, once for each such year."""
     top = groups.groupBy("year").agg(F.max("n").alias("_top"))
     return (top.join(groups.select("dept_no", F.col("n").alias("_top"), F.col("avg_sal").alias("avgsal")), "_top")
             .select("year", "dept_no", "avgsal"))
