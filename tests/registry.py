@@ -3,7 +3,8 @@
 import importlib
 from pathlib import Path
 
-MODULES = ["salary_reports", "headcount", "integrity", "courses", "maintenance", "runs", "reports", "prediction", "table_ops", "staff"]
+MODULES = ["salary_reports", "headcount", "integrity", "courses", "maintenance", "runs", "reports", "prediction", "table_ops", "staff", "kept_reports",
+           "request_log", "pay_reviews", "classes"]
 SQL_DIR = Path(__file__).resolve().parents[1] / "workline" / "plans" / "sql"
 
 
