@@ -51,12 +51,26 @@ def stored_rows(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     return read_folders(spark, published_paths(spark, table_dir, "accepted"), schema)
 
 
-def _publish_load(spark: SparkSession, table_dir: str, load_id: str, result_writer, accepted_writer) -> DataFrame:
-    """Tag a load once, then publish accepted and rejected rows together; reruns apply nothing twice."""
+class RefusedRows(ValueError):
+    """A strict load held rows that fail their checks; nothing was written."""
+
+
+def _publish_load(tagged: DataFrame, table_dir: str, name: str, load_id: str | None, accepted_writer, strict: bool) -> DataFrame:
+    """Tag a load once, then publish accepted and rejected rows together; reruns apply nothing twice.
+
+    The table is created if absent.  With ``strict``, ``RefusedRows`` is raised before anything
+    is written if any row would be rejected; such a load checks its rows twice.
+    """
+    spark, load_id = tagged.sparkSession, load_id or _load_id()
     if is_published(spark, table_dir, load_id):
         return spark.read.parquet(read_manifest(spark, table_dir, load_id)["result"])
+    if strict:
+        codes = tagged.where("error_code is not null").groupBy("error_code").count().orderBy("error_code").collect()
+        if codes:
+            raise RefusedRows(", ".join(f"{r['count']} {r.error_code}" for r in codes))
+    _ensure_created(spark, table_dir, name, accepted_writer)
     run = f"{table_dir}/runs/{uuid.uuid4().hex}"
-    result_writer(run)
+    tagged.write.parquet(run)
     result = spark.read.parquet(run)
     ok = F.col("error_code").isNull()
     publish_tables({"accepted": lambda path: accepted_writer(result.where(ok).drop("error_code"), path),
@@ -92,7 +106,7 @@ def validate_students(raw: DataFrame, stored: DataFrame | None = None) -> DataFr
                       "error_code")
 
 
-def load_students(raw: DataFrame, table_dir: str, load_id: str | None = None) -> DataFrame:
+def load_students(raw: DataFrame, table_dir: str, load_id: str | None = None, strict: bool = False) -> DataFrame:
     """Load raw students into ``table_dir``: accepted rows by birth-year range, rejects beside them.
 
     The table is created with its declared schema if absent, and stored rows
@@ -100,14 +114,13 @@ def load_students(raw: DataFrame, table_dir: str, load_id: str | None = None) ->
     and rejected rows as one version, so a stopped load leaves nothing half
     written and rerunning the same ``load_id`` applies nothing twice.  Accepted
     rows are clustered by email within each range, so that
-    :func:`stored_students_by_email` reads little.
+    :func:`stored_students_by_email` reads little.  With ``strict`` a row that fails
+    its checks raises ``RefusedRows`` before anything is written.
     """
     spark = raw.sparkSession
     write = lambda df, path: write_range_partitioned(df, path, sort_col="email")
-    _ensure_created(spark, table_dir, "students", write)
     stored = stored_rows(spark, table_dir, "students")
-    return _publish_load(spark, table_dir, load_id or _load_id(),
-                         lambda run: validate_students(raw, stored).write.parquet(run), write)
+    return _publish_load(validate_students(raw, stored), table_dir, "students", load_id, write, strict)
 
 
 def _tag_taken(rows: DataFrame, stored: DataFrame, key: str, code: str) -> DataFrame:
@@ -137,18 +150,16 @@ def validate_teachers(raw: DataFrame, stored: DataFrame | None = None) -> DataFr
     return j.select("teacher_no", "teacher_name", "phone_no", code.alias("error_code"))
 
 
-def load_teachers(raw: DataFrame, table_dir: str, load_id: str | None = None) -> DataFrame:
+def load_teachers(raw: DataFrame, table_dir: str, load_id: str | None = None, strict: bool = False) -> DataFrame:
     """Load raw teachers: accepted rows laid out for phone lookups, rejects kept with error_code.
 
     Phone numbers already stored in ``table_dir`` count for uniqueness; each
-    load is published as one version like :func:`load_students`.
+    load is published as one version like :func:`load_students`, which also explains ``strict``.
     """
     spark = raw.sparkSession
     write = lambda df, path: write_for_lookup(df, path, "phone_no")
-    _ensure_created(spark, table_dir, "teachers", write)
     stored = stored_rows(spark, table_dir, "teachers")
-    result = _publish_load(spark, table_dir, load_id or _load_id(),
-                           lambda run: validate_teachers(raw, stored).write.parquet(run), write)
+    result = _publish_load(validate_teachers(raw, stored), table_dir, "teachers", load_id, write, strict)
     return result.select("teacher_no", "phone_no", "error_code")
 
 
@@ -172,14 +183,12 @@ def validate_courses(raw: DataFrame, stored: DataFrame | None = None) -> DataFra
     return _tag_taken(raw.withColumn("_pre", code), stored, "course_no", "DUPLICATE_KEY").withColumnRenamed("_pre", "error_code")
 
 
-def load_courses(raw: DataFrame, table_dir: str, load_id: str | None = None) -> DataFrame:
-    """Load raw courses, publishing accepted and rejected rows together."""
+def load_courses(raw: DataFrame, table_dir: str, load_id: str | None = None, strict: bool = False) -> DataFrame:
+    """Load raw courses, publishing accepted and rejected rows together, or with ``strict`` all or none."""
     spark = raw.sparkSession
     write = lambda df, path: df.write.parquet(path)
-    _ensure_created(spark, table_dir, "courses", write)
     stored = stored_rows(spark, table_dir, "courses")
-    result = _publish_load(spark, table_dir, load_id or _load_id(),
-                           lambda run: validate_courses(raw, stored).write.parquet(run), write)
+    result = _publish_load(validate_courses(raw, stored), table_dir, "courses", load_id, write, strict)
     return result.select("course_no", "error_code")
 
 
