@@ -38,3 +38,8 @@ def test_per_department_top_k_is_limited_before_the_shuffle(spark, root):
 def test_single_employee_lookup_is_pushed_down(spark, root):
     text = JOBS["filter_equals"](spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(emp_no,10001)" in text
+
+
+def test_orphans_are_counted_without_joining_each_table(spark, root):
+    plan = _plan(JOBS["orphan_history_rows"](spark, root))
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning(emp_no") == 1

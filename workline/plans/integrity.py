@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -93,16 +94,19 @@ def history_integrity_report(tables: dict[str, DataFrame], as_of: dt.date = DEFA
 
 
 def orphan_history_rows(employees: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows of history tables and requests naming an employee missing from ``employees``."""
-    known = employees.select("emp_no").distinct()
-    parts = []
-    for name in ("salaries", "dept_emp", "titles", "dept_manager", "salary_requests", "retire_requests"):
-        c = tables[name].where(F.col("emp_no").isNotNull()).groupBy("emp_no").agg(F.count(F.lit(1)).alias("rows"))
-        parts.append(c.join(known, "emp_no", "left_anti").select(F.lit(name).alias("table_name"), "emp_no", "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Rows of history tables and requests naming an employee missing from ``employees``.
+
+    All tables are counted in one grouping by employee, with ``employees`` as one more
+    table, so a task holds a few counts for each of its employees and sorts nothing.
+    """
+    names = ("salaries", "dept_emp", "titles", "dept_manager", "salary_requests", "retire_requests")
+    marks = [df.where(F.col("emp_no").isNotNull()).select("emp_no", F.lit(k).alias("_table"))
+             for k, df in enumerate((employees, *(tables[name] for name in names)))]
+    counts = reduce(DataFrame.unionAll, marks).groupBy("emp_no").agg(
+        *[F.count_if(F.col("_table") == k).alias(name) for k, name in enumerate(("_known", *names))])
+    stack = ", ".join(f"'{name}', {name}" for name in names)
+    missing = counts.where(F.col("_known") == 0).selectExpr("emp_no", f"stack({len(names)}, {stack}) AS (table_name, rows)")
+    return missing.where(F.col("rows") > 0).select("table_name", "emp_no", "rows")
 
 
 EMPLOYEE_STRINGS = ["first_name", "last_name", "gender"]
