@@ -43,3 +43,7 @@ def test_single_employee_lookup_is_pushed_down(spark, root):
 def test_orphans_are_counted_without_joining_each_table(spark, root):
     plan = _plan(JOBS["orphan_history_rows"](spark, root))
     assert "Join" not in plan and plan.count("Exchange hashpartitioning(emp_no") == 1
+
+
+def test_request_review_makes_everyones_periods_once(spark, root):
+    assert "MapInArrow" not in _plan(JOBS["review_salary_requests"](spark, root))

@@ -20,18 +20,18 @@ def periods(rows: list[tuple]) -> Iterator[tuple]:
     Histories are numbered: 0 salaries, 1 departments, 2 titles.  Each keeps its valid rows in a
     heap with the latest start on top; a row that has ended is dropped once it comes to the top.
     """
-    valid: tuple[list, ...] = ([], [], [])
-    days = sorted({day for start, end, *_ in rows for day in (start, end)})
-    at, since, shown = 0, None, None
+    valid = paid, placed, titled = [], [], []
+    days = sorted({row[0] for row in rows} | {row[1] for row in rows})
+    at, count, since, shown = 0, len(rows), None, None
     for day in days:
-        while at < len(rows) and rows[at][0] == day:
+        while at < count and rows[at][0] == day:
             start, end, history, value = rows[at]
-            heapq.heappush(valid[history], (-start, value is None, value if value is not None else 0, end))
+            heapq.heappush(valid[history], (-start, value is None, 0 if value is None else value, end, value))
             at += 1
         for heap in valid:
             while heap and heap[0][3] <= day:
                 heapq.heappop(heap)
-        now = tuple(None if not heap or heap[0][1] else heap[0][2] for heap in valid) if valid[0] else None
+        now = (paid[0][4], placed[0][4] if placed else None, titled[0][4] if titled else None) if paid else None
         if now != shown:
             if shown is not None:
                 yield since, day, *shown
@@ -49,7 +49,9 @@ def _swept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     emp, rows = None, []
     for batch in batches:
         out: list[tuple] = []
-        for emp_no, start, end, history, number, text in zip(*(batch.column(c).to_pylist() for c in ROW)):
+        # Much faster than to_pylist; whole numbers stay whole beside missing ones.
+        columns = (batch.column(c).to_pandas(integer_object_nulls=True).tolist() for c in ROW)
+        for emp_no, start, end, history, number, text in zip(*columns):
             if emp_no != emp:
                 out += [(emp, *p) for p in periods(rows)]
                 emp, rows = emp_no, []
