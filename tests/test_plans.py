@@ -1,8 +1,12 @@
 """Physical plans: pushed filters, top-k before shuffles, and no Python in report plans."""
 
+import datetime as dt
+
 import pytest
 
 from registry import jobs
+from workline.plans.prediction import employee_features
+from workline.sources.tables import Tables
 
 JOBS = jobs()
 
@@ -47,3 +51,9 @@ def test_orphans_are_counted_without_joining_each_table(spark, root):
 
 def test_request_review_makes_everyones_periods_once(spark, root):
     assert "MapInArrow" not in _plan(JOBS["review_salary_requests"](spark, root))
+
+
+def test_employee_features_read_each_table_once(spark, root):
+    t = Tables(spark, root)
+    features = employee_features(t.employees, t.salaries, t.dept_emp, t.titles, dt.date(2025, 1, 1))
+    assert _plan(features).count("FileScan parquet") == 4

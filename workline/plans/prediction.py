@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from workline.functions.dates import as_of_date
 from workline.operators.temporal import current_rows
+from workline.session import stored
 from workline.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
@@ -35,15 +36,15 @@ def employee_features(employees: DataFrame, salaries: DataFrame, dept_emp: DataF
     """
     r = F.lit(ref)
     s = salaries.where(F.col("from_date") <= r).where(F.col("salary").isNotNull()).distinct()
-    paid = s.where(F.col("to_date") > r)
-    last = (paid if people is None else s).groupBy("emp_no").agg(F.max(F.struct("from_date", "salary")).alias("_c"))
-    cur = last if people is None else people.join(last, "emp_no", "left")
-    hist = s.groupBy("emp_no").agg(F.count(F.lit(1)).alias("raises"), F.min("salary").alias("_first"),
+    pay = F.struct("from_date", "salary")
+    hist = s.groupBy("emp_no").agg(F.max(pay if people is not None else F.when(F.col("to_date") > r, pay)).alias("_c"),
+                                   F.count(F.lit(1)).alias("raises"), F.min("salary").alias("_first"),
                                    F.max("from_date").alias("_last_change"))
+    known = hist.where(F.col("_c").isNotNull()) if people is None else people.join(hist, "emp_no", "left")
     e = employees.select("emp_no", "birth_date", "hire_date").dropDuplicates(["emp_no"])
     d = dept_emp.where(F.col("from_date") <= r).groupBy("emp_no").agg(F.count(F.lit(1)).alias("dept_rows"))
     t = titles.where(F.col("from_date") <= r).groupBy("emp_no").agg(F.count(F.lit(1)).alias("title_rows"))
-    j = cur.join(hist, "emp_no", "left").join(e, "emp_no", "left").join(d, "emp_no", "left").join(t, "emp_no", "left")
+    j = known.join(e, "emp_no", "left").join(d, "emp_no", "left").join(t, "emp_no", "left")
     sal = F.col("_c.salary").cast("double")
     return j.select(
         "emp_no",
@@ -69,7 +70,8 @@ def leaver_labels(salaries: DataFrame, ref: dt.date, horizon_days: int = 365) ->
 
 def train_leaver_model(tables: dict[str, DataFrame], ref: dt.date):
     feats = employee_features(tables["employees"], tables["salaries"], tables["dept_emp"], tables["titles"], ref)
-    data = feats.join(leaver_labels(tables["salaries"], ref), "emp_no").na.fill(0.0)
+    # The fits read their rows several times, so these are made once.
+    data = stored(feats.join(leaver_labels(tables["salaries"], ref), "emp_no").na.fill(0.0), "leaver-features")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="_raw")
     scaled = assembler.transform(data)
     scaler = StandardScaler(inputCol="_raw", outputCol="features").fit(scaled)
