@@ -57,3 +57,7 @@ def test_employee_features_read_each_table_once(spark, root):
     t = Tables(spark, root)
     features = employee_features(t.employees, t.salaries, t.dept_emp, t.titles, dt.date(2025, 1, 1))
     assert _plan(features).count("FileScan parquet") == 4
+
+
+def test_integrity_counts_share_the_distinct_rows(spark, root):
+    assert not any("salaries" in file for file in JOBS["history_integrity_report"](spark, root).inputFiles())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from workline.functions.dates import as_of_date
 from workline.functions.text import fold_trimmed, nfc_lower_trim
 from workline.operators.sequence import day_number, hot_keys, running_max_before, running_sum_by_value
-from workline.session import scratch_root
+from workline.session import cut_lineage, scratch_root, stored
 from workline.sources.publish import publish_tables
 from workline.sources.schemas import HISTORY_TABLES, VALUE_COLUMN
 from workline.sources.tables import Tables
@@ -40,23 +40,25 @@ def overlapping_pairs(history: DataFrame, keys: tuple[str, ...] = ("emp_no",),
     ev = F.explode(F.array(
         F.struct(day_number("from_date").alias("_day"), F.lit(1).alias("_s"), F.lit(0).alias("_q")),
         F.struct((day_number("to_date") - 1).alias("_day"), F.lit(0).alias("_s"), F.lit(1).alias("_q"))))
-    events = v.select(*k, ev.alias("_e")).select(*k, "_e.*")
+    events = lambda rows: rows.select(*k, ev.alias("_e")).select(*k, "_e.*")
 
-    def ordinary(e: DataFrame) -> DataFrame:
+    def ordinary(rows: DataFrame) -> DataFrame:
+        # Rows are dealt out before each becomes two events, which halves the shuffle.
+        e = events(rows.select(*k, "from_date", "to_date").repartition(*k))
         w = Window.partitionBy(*k).orderBy("_day", "_q").rowsBetween(Window.unboundedPreceding, 0)
         e = e.withColumn("_c", F.sum("_s").over(w))
         return e.groupBy(*k).agg(F.sum(F.when(F.col("_q") == 1, F.col("_c"))).alias("_cross"),
                                  F.sum("_s").alias("_n"))
 
-    hot = hot_keys(v, k, hot_threshold)
+    hot = cut_lineage(hot_keys(v, k, hot_threshold))
     if hot.isEmpty():
-        g = ordinary(events)
+        g = ordinary(v)
     else:
         hot = F.broadcast(hot)
-        cum = running_sum_by_value(events.join(hot, k, "left_semi"), k, "_day",
+        cum = running_sum_by_value(events(v.join(hot, k, "left_semi")), k, "_day",
                                    {"s": F.col("_s").cast("long"), "q": F.col("_q").cast("long")})
         warm = cum.groupBy(*k).agg(F.sum(F.col("q") * F.col("cum_s")).alias("_cross"), F.sum("s").alias("_n"))
-        g = ordinary(events.join(hot, k, "left_anti")).unionByName(warm)
+        g = ordinary(v.join(hot, k, "left_anti")).unionByName(warm)
     return g.select(*k, F.expr("_cross - _n * (_n + 1) div 2").alias("overlap"))
 
 
@@ -65,10 +67,11 @@ def interval_defects(history: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> Data
 
     ``history`` has ``table_name, emp_no, value, from_date, to_date``.  One
     grouping on every column yields both the distinct rows and their copy
-    counts, so repeats and the per-row defects cost a single shuffle.
+    counts.  Its result is stored, as all counts that follow read it.
     """
     k = ["table_name", "emp_no"]
     rows = history.groupBy(*history.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = stored(rows.drop("value"), "distinct-history-rows")
     per = rows.groupBy(*k).agg(
         F.sum(F.col("_copies") - 1).alias("REPEATED_ROW"),
         F.sum(F.col("to_date").isNull().cast("long")).alias("NULL_TO_DATE"),
