@@ -6,6 +6,7 @@ import pytest
 
 from registry import jobs
 from workline.plans.prediction import employee_features
+from workline.plans.reports import standard_reports
 from workline.sources.tables import Tables
 
 JOBS = jobs()
@@ -61,3 +62,9 @@ def test_employee_features_read_each_table_once(spark, root):
 
 def test_integrity_counts_share_the_distinct_rows(spark, root):
     assert not any("salaries" in file for file in JOBS["history_integrity_report"](spark, root).inputFiles())
+
+
+def test_reports_by_department_and_year_share_their_sums(spark, root):
+    found = standard_reports(Tables(spark, root), dt.date(2026, 1, 1))
+    for name in ("avg_salary_by_dept_year", "largest_dept_by_year"):
+        assert not any("salaries" in file for file in found[name].inputFiles())

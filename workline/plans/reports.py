@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from workline.functions.dates import as_of_date
 from workline.functions.sql_functions import register_current_salary
 from workline.plans import salary_reports as sr
-from workline.session import scratch_root
+from workline.session import scratch_root, stored
 from workline.sources.derived import derive_salaries_from_orders
 from workline.sources.publish import publish_tables, read_published
 from workline.sources.schemas import HISTORY_TABLES
@@ -33,11 +33,12 @@ def publish_hr_version(tables: dict[str, DataFrame], root: str, version: str) ->
 
 def standard_reports(t: Tables, as_of: dt.date) -> dict[str, DataFrame]:
     """The seven standard workforce reports for one pinned reporting date."""
+    groups = stored(sr.dept_year_groups(t.salaries, t.dept_emp), "dept-year-groups")  # two reports need them
     return {
         "avg_salary_by_year": sr.avg_salary_by_year(t.salaries),
         "current_avg_salary_by_dept": sr.current_avg_salary_by_dept(t.salaries, t.dept_emp, as_of),
-        "avg_salary_by_dept_year": sr.avg_salary_by_dept_year(t.salaries, t.dept_emp),
-        "largest_dept_by_year": sr.largest_dept_by_year(t.salaries, t.dept_emp),
+        "avg_salary_by_dept_year": sr.avg_salary_by_dept_year(t.salaries, t.dept_emp, groups),
+        "largest_dept_by_year": sr.largest_dept_by_year(t.salaries, t.dept_emp, groups),
         "longest_serving_manager": sr.longest_serving_manager(t.dept_manager, t.employees, as_of),
         "top_salary_deviation": sr.top_salary_deviation(t.salaries, t.dept_emp, as_of, 10),
         "payroll_within_budget": sr.payroll_within_budget(t.salaries, as_of, 500000),
