@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from registry import jobs
+from workline.operators.temporal import close_rows
 from workline.plans.prediction import employee_features
 from workline.plans.reports import standard_reports
 from workline.sources.tables import Tables
@@ -68,3 +69,9 @@ def test_reports_by_department_and_year_share_their_sums(spark, root):
     found = standard_reports(Tables(spark, root), dt.date(2026, 1, 1))
     for name in ("avg_salary_by_dept_year", "largest_dept_by_year"):
         assert not any("salaries" in file for file in found[name].inputFiles())
+
+
+def test_only_current_rows_are_looked_up_for_closing(spark, root):
+    salaries, day = Tables(spark, root).salaries, dt.date(2026, 1, 1)
+    closed = spark.createDataFrame([(1, 50000, day, dt.date(9999, 1, 1))], salaries.schema)
+    assert "GreaterThan(to_date,2026-01-01)" in _plan(close_rows(salaries, closed, day, "salary"))

@@ -15,7 +15,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workline.operators.temporal import close_rows
+from workline.operators.temporal import close_rows, current_rows
 from workline.session import stored
 
 
@@ -28,7 +28,7 @@ def rewritten(table: DataFrame, closed: DataFrame | None, added: DataFrame, as_o
               where: DataFrame | None = None) -> Callable[[str], list[str]]:
     """A writer for ``publish_tables``: closes the ``closed`` rows of ``table`` and appends ``added``.
 
-    ``table`` must read whole Parquet files, without filters.  ``where`` may narrow it to rows
+    ``table`` must read whole Parquet files, without filters, and ``closed`` rows are current on ``as_of``.  ``where`` may narrow it to rows
     that include all closed ones, so that the search for their files can skip the rest.
     """
     def write(path: str) -> list[str]:
@@ -37,7 +37,7 @@ def rewritten(table: DataFrame, closed: DataFrame | None, added: DataFrame, as_o
         if closed is not None:
             rows = stored(closed, "closed-rows")
             if len(files) > 1:
-                hit = ((where if where is not None else table).withColumn("_file", F.col("_metadata.file_path")).alias("h")
+                hit = (current_rows(where if where is not None else table, as_of).withColumn("_file", F.col("_metadata.file_path")).alias("h")
                        .join(rows.alias("x"), [F.col("h.emp_no") == F.col("x.emp_no"), *(
                            F.col(f"h.{c}").eqNullSafe(F.col(f"x.{c}")) for c in ("from_date", "to_date", value_col))], "left_semi"))
                 touched = {_plain(r[0]) for r in hit.select("_file").distinct().collect()}  # at most one name per file
