@@ -6,8 +6,10 @@ import pytest
 
 from registry import jobs
 from workline.operators.temporal import close_rows
+from workline.plans.maintenance import replay_requests
 from workline.plans.prediction import employee_features
 from workline.plans.reports import standard_reports
+from workline.plans.runs import WORKFORCE
 from workline.sources.tables import Tables
 
 JOBS = jobs()
@@ -75,3 +77,10 @@ def test_only_current_rows_are_looked_up_for_closing(spark, root):
     salaries, day = Tables(spark, root).salaries, dt.date(2026, 1, 1)
     closed = spark.createDataFrame([(1, 50000, day, dt.date(9999, 1, 1))], salaries.schema)
     assert "GreaterThan(to_date,2026-01-01)" in _plan(close_rows(salaries, closed, day, "salary"))
+
+
+def test_replay_reads_current_salaries_once(spark, root):
+    t = Tables(spark, root)
+    found = replay_requests({name: t.get(name) for name in WORKFORCE}, t.hire_requests, t.salary_requests, t.retire_requests)
+    closed, _ = found["changes"]["salaries"]
+    assert not any("salaries.parquet" in file for file in closed.inputFiles())

@@ -37,7 +37,7 @@ from workline.functions.dates import OPEN_END, as_of_date
 from workline.operators.keys import assign_next_keys
 from workline.operators.sequence import hot_keys, ordered_prefix, position_in_order
 from workline.operators.temporal import close_latest_open, close_rows, current_rows
-from workline.session import cut_lineage, scratch_root
+from workline.session import cut_lineage, scratch_root, stored
 from workline.sources.publish import NewerVersion, is_published, publish_tables, read_published
 from workline.sources.rewrite import rewritten
 from workline.sources.schemas import VALUE_COLUMN
@@ -72,15 +72,12 @@ def validate_hires(hire_requests: DataFrame, titles: DataFrame, min_salary: int
     return j.select(*h.columns, rounded.alias("salary_whole"), code.alias("error_code"))
 
 
-def _ranked_current(history: DataFrame, value_col: str, as_of: dt.date, emps: DataFrame,
-                    extra: DataFrame | None = None) -> DataFrame:
-    """Current rows of the listed employees (plus ``extra`` rows), numbered in closing order."""
-    cur = current_rows(history, as_of).join(emps, "emp_no", "left_semi").select(
-        "emp_no", value_col, "from_date", "to_date", F.lit(False).alias("_new"))
-    if extra is not None:
-        cur = cur.unionByName(extra)
-    return position_in_order(cur, ["emp_no"], "from_date", [F.col(value_col).asc_nulls_first(), F.col("to_date").asc()],
-                             "_pos")
+def _current_of(history: DataFrame, as_of: dt.date, emps: DataFrame, name: str) -> DataFrame:
+    """Distinct current rows of the listed employees, stored: a replay asks for them several times.
+
+    The employees are picked out first, so each row of the history moves at most once.
+    """
+    return stored(current_rows(history, as_of).join(emps, "emp_no", "left_semi").distinct(), f"current-{name}")
 
 
 def _heap_closures(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -157,8 +154,6 @@ def replay_requests(tables: dict[str, DataFrame], hire: DataFrame | None, salary
     """
     spark = tables["salaries"].sparkSession
     emp_t = tables["employees"]
-    closes = salary is not None or retire is not None
-    sal_t, dep_t, tit_t = (tables[n].distinct() if closes else tables[n] for n in ("salaries", "dept_emp", "titles"))
     empty_hire = spark.createDataFrame([], "request_id bigint, submitted_at timestamp, birth_date date, "
                                            "first_name string, last_name string, gender string, dept_no string, "
                                            "salary decimal(12,2), title string")
@@ -169,10 +164,9 @@ def replay_requests(tables: dict[str, DataFrame], hire: DataFrame | None, salary
     retire = retire.dropDuplicates(["request_id"])
 
     # Hires: checks do not depend on other requests; keys follow request order.
-    tagged = validate_hires(hire, tit_t, min_salary)
-    tagged = cut_lineage(tagged)
-    accepted_h = cut_lineage(assign_next_keys(emp_t, tagged.where(F.col("error_code").isNull()), "emp_no",
-                                              "request_id"))
+    tagged = validate_hires(hire, tables["titles"], min_salary)
+    tagged = stored(tagged, "checked-hires")
+    accepted_h = stored(assign_next_keys(emp_t, tagged.where(F.col("error_code").isNull()), "emp_no", "request_id"), "hires")
     hires = accepted_h.unionByName(tagged.where(F.col("error_code").isNotNull())
                                    .withColumn("emp_no", F.lit(None).cast("bigint")))
 
@@ -187,7 +181,7 @@ def replay_requests(tables: dict[str, DataFrame], hire: DataFrame | None, salary
     emps = events.select("emp_no").distinct()
     hot = hot_keys(events, "emp_no", hot_threshold)
 
-    cur = current_rows(sal_t, as_of).join(emps, "emp_no", "left_semi")
+    cur = _current_of(tables["salaries"], as_of, emps, "salaries")
     stats = cur.groupBy("emp_no").agg(
         F.count(F.lit(1)).alias("c0"),
         F.sum((F.col("from_date") > F.lit(as_of)).cast("int")).alias("h0"),
@@ -201,13 +195,13 @@ def replay_requests(tables: dict[str, DataFrame], hire: DataFrame | None, salary
         cold = ev.join(F.broadcast(hot), "emp_no", "left_anti")
         warm = ev.join(F.broadcast(hot), "emp_no", "left_semi")
         steps = _ordered_steps(cold, None).unionByName(_ordered_steps(warm, hot))
-    steps = cut_lineage(steps)
+    steps = stored(steps, "steps")
     flagged = steps.groupBy("emp_no").agg(F.max(F.col("multi").cast("int")).alias("_f")).where(F.col("_f") == 1) \
         .select("emp_no")
 
     # Which initial salary row each H or L pop closes.
     pop_emps = steps.where(F.col("pop")).select("emp_no").distinct()
-    ranked = current_rows(sal_t, as_of).join(pop_emps, "emp_no", "left_semi").select(
+    ranked = cur.join(pop_emps, "emp_no", "left_semi").select(
         "emp_no", "salary", "from_date", "to_date",
         F.when(F.col("from_date") > F.lit(as_of), "H").when(F.col("from_date") == F.lit(as_of), "E")
         .otherwise("L").alias("cls"))
@@ -216,7 +210,7 @@ def replay_requests(tables: dict[str, DataFrame], hire: DataFrame | None, salary
     targets = (steps.where(F.col("is_h") | F.col("is_l"))
                .select("emp_no", "request_id", F.when(F.col("is_h"), "H").otherwise("L").alias("cls"),
                        F.when(F.col("is_h"), F.col("k")).otherwise(F.col("j_l")).alias("pos")))
-    hit = cut_lineage(targets.join(ranked, ["emp_no", "cls", "pos"]))
+    hit = stored(targets.join(ranked, ["emp_no", "cls", "pos"]), "closed-salaries")
 
     # Rows opened on the run date: closed when a later pop takes them.
     last_p = steps.where(F.col("is_p")).groupBy("emp_no").agg(F.max("request_id").alias("_lastp"))
@@ -266,16 +260,17 @@ def replay_requests(tables: dict[str, DataFrame], hire: DataFrame | None, salary
     ret_emps = ret_steps.select("emp_no").distinct()
     hired = accepted_h.select("emp_no", "dept_no", "title")
 
-    def close_side(hist: DataFrame, value_col: str):
+    def close_side(name: str, value_col: str):
         extra = (hired.join(ret_emps, "emp_no", "left_semi")
                  .select("emp_no", value_col, F.lit(as_of).alias("from_date"), F.lit(OPEN_END).alias("to_date"),
                          F.lit(True).alias("_new")))
-        rk = _ranked_current(hist, value_col, as_of, ret_emps, extra)
-        hits = ret_steps.join(rk.withColumnRenamed("_pos", "j_ret"), ["emp_no", "j_ret"])
-        return hits
+        now = _current_of(tables[name], as_of, ret_emps, name).select("emp_no", value_col, "from_date", "to_date", F.lit(False).alias("_new"))
+        ranked = position_in_order(now.unionByName(extra), ["emp_no"], "from_date",
+                                   [F.col(value_col).asc_nulls_first(), F.col("to_date").asc()], "j_ret")
+        return stored(ret_steps.join(ranked, ["emp_no", "j_ret"]), f"closed-{name}")
 
-    dep_hits = cut_lineage(close_side(dep_t, "dept_no"))
-    tit_hits = cut_lineage(close_side(tit_t, "title"))
+    dep_hits = close_side("dept_emp", "dept_no")
+    tit_hits = close_side("titles", "title")
 
     def side_changes(value_col: str, hits: DataFrame) -> tuple[DataFrame, DataFrame]:
         closed_new = hits.where(F.col("_new")).select("emp_no", F.lit(True).alias("_cn"))
@@ -322,7 +317,7 @@ def replay_requests(tables: dict[str, DataFrame], hire: DataFrame | None, salary
                                           F.lit(None).cast("int").alias("rows_closed"),
                                           F.col("dept_no").alias("dept_closed"),
                                           F.col("salary_whole").alias("salary"))))
-    outcomes = cut_lineage(outcomes)
+    outcomes = stored(outcomes, "outcomes")
     requests = (as_request_rows(hire.dropDuplicates(["request_id"]), "hire")
                 .unionByName(as_request_rows(salary, "salary")).unionByName(as_request_rows(retire, "retire")))
     rejects = requests.join(outcomes.where(F.col("error_code").isNotNull()).select("request_id", "error_code"),
