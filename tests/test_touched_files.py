@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from workline.plans import runs
 from workline.plans.maintenance import RefusedRequests, apply_batch, replay_requests
 from workline.sources.publish import NewerVersion, latest_version, publish_tables, read_published
-from workline.sources.rewrite import _plain
+from workline.sources.rewrite import _plain, rewritten
 from workline.sources.tables import Tables
 
 AS_OF = dt.date(2026, 1, 1)
@@ -90,3 +90,12 @@ def test_a_writer_of_an_old_version_is_refused(spark, tmp_path):
         with pytest.raises(NewerVersion):
             publish_tables({"a": rows}, store, version, base="1")
     assert read_published(spark, store, "a").count() == 6 and read_published(spark, store, "b").count() == 3
+
+
+def test_files_are_not_searched_if_no_row_was_closed(spark, t, tmp_path):
+    t.salaries.repartition(2).write.parquet(f"{tmp_path}/given")
+    table = spark.read.schema(t.salaries.schema).parquet(f"{tmp_path}/given")
+    none = spark.createDataFrame([], table.schema)
+    # Rows that come from no file cannot be searched for one.
+    write = rewritten(table, none, table.limit(1), AS_OF, "salary", where=none)
+    assert write(f"{tmp_path}/new") == [*sorted(map(_plain, table.inputFiles())), f"{tmp_path}/new"]

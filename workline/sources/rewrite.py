@@ -36,12 +36,14 @@ def rewritten(table: DataFrame, closed: DataFrame | None, added: DataFrame, as_o
         touched: set[str] = set()
         if closed is not None:
             rows = stored(closed, "closed-rows")
-            if len(files) > 1:
+            if rows.isEmpty():
+                pass  # nothing to look for, as in a batch of hires
+            elif len(files) > 1:
                 hit = (current_rows(where if where is not None else table, as_of).withColumn("_file", F.col("_metadata.file_path")).alias("h")
                        .join(rows.alias("x"), [F.col("h.emp_no") == F.col("x.emp_no"), *(
                            F.col(f"h.{c}").eqNullSafe(F.col(f"x.{c}")) for c in ("from_date", "to_date", value_col))], "left_semi"))
                 touched = {_plain(r[0]) for r in hit.select("_file").distinct().collect()}  # at most one name per file
-            elif not rows.isEmpty():
+            else:
                 touched = files
         out = sorted(files - touched)
         new = added.select(table.columns)
