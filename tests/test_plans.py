@@ -84,3 +84,8 @@ def test_replay_reads_current_salaries_once(spark, root):
     found = replay_requests({name: t.get(name) for name in WORKFORCE}, t.hire_requests, t.salary_requests, t.retire_requests)
     closed, _ = found["changes"]["salaries"]
     assert not any("salaries.parquet" in file for file in closed.inputFiles())
+
+
+def test_salaries_are_not_sorted_to_find_names(spark, root):
+    plan = _plan(JOBS["join_inner"](spark, root))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan

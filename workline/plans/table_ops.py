@@ -157,7 +157,8 @@ def join_inner_job(spark: SparkSession, root: str) -> DataFrame:
     """Salary rows with the employee's names (many-to-one equi-join on emp_no)."""
     t = Tables(spark, root)
     e = t.employees.select("emp_no", "first_name", "last_name").distinct()
-    return t.salaries.join(e, "emp_no").select("emp_no", "salary", "from_date", "to_date", "first_name", "last_name")
+    # Tasks hold one row for each employee, rather than sort all of their salaries.
+    return t.salaries.join(e.hint("shuffle_hash"), "emp_no").select("emp_no", "salary", "from_date", "to_date", "first_name", "last_name")
 
 
 def join_current_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
