@@ -1,6 +1,7 @@
 """Physical plans: pushed filters, top-k before shuffles, and no Python in report plans."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -89,3 +90,8 @@ def test_replay_reads_current_salaries_once(spark, root):
 def test_salaries_are_not_sorted_to_find_names(spark, root):
     plan = _plan(JOBS["join_inner"](spark, root))
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_headcounts_hold_no_row_for_each_year_of_an_employee(spark, root):
+    plan = _plan(JOBS["largest_dept_by_headcount_per_year"](spark, root))
+    assert not re.search(r"keys=\[[^]]*year#[^]]*emp_no#", plan)
