@@ -7,6 +7,7 @@ import pytest
 
 from registry import jobs
 from workline.operators.temporal import close_rows
+from workline.plans.kept_reports import report_sums
 from workline.plans.maintenance import replay_requests
 from workline.plans.prediction import employee_features
 from workline.plans.reports import standard_reports
@@ -95,3 +96,8 @@ def test_salaries_are_not_sorted_to_find_names(spark, root):
 def test_headcounts_hold_no_row_for_each_year_of_an_employee(spark, root):
     plan = _plan(JOBS["largest_dept_by_headcount_per_year"](spark, root))
     assert not re.search(r"keys=\[[^]]*year#[^]]*emp_no#", plan)
+
+
+def test_report_sums_read_each_table_once(spark, root):
+    t = Tables(spark, root)
+    assert _plan(report_sums(t.salaries, t.dept_emp, dt.date(2026, 1, 1))).count("FileScan parquet") == 2

@@ -19,7 +19,7 @@ from workline.functions.numeric import exact_ratio, round_whole
 from workline.plans.maintenance import new_batch_id
 from workline.plans.runs import WORKFORCE, apply_requests_by_month
 from workline.plans.salary_reports import largest_groups
-from workline.session import cut_lineage, scratch_root
+from workline.session import scratch_root, stored
 from workline.sources.publish import all_versions, is_published, publish_tables, read_paths, read_published
 from workline.sources.tables import Tables
 
@@ -35,10 +35,13 @@ def report_sums(salaries: DataFrame, dept_emp: DataFrame, as_of: dt.date) -> Dat
     by_year = (salaries.distinct().groupBy("emp_no", F.year("from_date").alias("year"))
                .agg(*(total(value).alias(name) for name, total, value in zip(SUMS, (F.sum,) * 3 + (now,) * 3, (paid, known, one) * 2))))
     stays = dept_emp.where("dept_no is not null").distinct().groupBy("emp_no", "dept_no").agg(F.sum(one).alias("_m"), now(one).alias("_m_now"))
+    stays = stays.groupBy("emp_no").agg(F.collect_list(F.struct("dept_no", "_m", "_m_now")).alias("_stays"))
+    # Each salary row also counts once without a department, so both kinds of sums come from one pass.
+    without = F.array(F.struct(F.lit(None).cast("string").alias("dept_no"), F.lit(1).cast("long").alias("_m"), F.lit(1).cast("long").alias("_m_now")))
+    parts = by_year.join(stays, "emp_no", "left").select(
+        "year", *SUMS, F.inline(F.when(F.col("_stays").isNull(), without).otherwise(F.concat("_stays", without))))
     times = lambda name: F.col(name) * F.col("_m_now" if name.startswith("now_") else "_m")
-    by_dept = by_year.join(stays, "emp_no").groupBy("year", "dept_no").agg(*(F.sum(times(name)).alias(name) for name in SUMS))
-    whole = by_year.groupBy("year").agg(*(F.sum(name).alias(name) for name in SUMS))
-    return by_dept.unionByName(whole.withColumn("dept_no", F.lit(None).cast("string")))
+    return parts.groupBy("year", "dept_no").agg(*(F.sum(times(name)).alias(name) for name in SUMS))
 
 
 def standard_reports(sums: DataFrame) -> DataFrame:
@@ -80,12 +83,12 @@ def refresh_reports(tables: dict[str, DataFrame], store: str, reports: str) -> D
         if not is_published(spark, reports, version):
             ended = read_published(spark, reports, "ends", "start").where((F.col("to_date") > F.lit(since)) & (F.col("to_date") <= F.lit(day)))
             named = read_paths(spark, "outcomes", run["tables"]["outcomes"]).where("error_code is null")
-            touched = cut_lineage(named.select("emp_no").unionAll(ended.select("emp_no")).distinct())
+            touched = stored(named.select("emp_no").unionAll(ended.select("emp_no")).distinct(), "touched")
             part = lambda state, as_of: report_sums(*(state[name].join(touched, "emp_no", "left_semi") for name in after), as_of)
             taken_out = part(before, since).select("year", "dept_no", *((-F.col(name)).alias(name) for name in SUMS))
             sums = (read_published(spark, reports, "sums", last).unionByName(taken_out).unionByName(part(after, day))
                     .groupBy("year", "dept_no").agg(*(F.sum(name).alias(name) for name in SUMS)).where("rows > 0"))
-            sums = cut_lineage(sums)
+            sums = stored(sums, "sums")
             publish_tables({"sums": sums, "reports": standard_reports(sums)}, reports, version)
         done.append(read_published(spark, reports, "reports", version).select(F.lit(day).alias("run_date"), "*"))
         before, last, since = after, version, day
