@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from workline.llm.components import components
 from workline.llm.storage import stored
-from workline.llm.words import WordHashes, mixed, shingles
+from workline.llm.words import mixed, shingles
 
 #: Min-hash keys of each document.
 KEYS = 24
@@ -54,30 +54,34 @@ def _sketches(words: int):
     odd = mixed(np.arange(1, KEYS + 1, dtype=np.uint64)) | np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
         for batch in batches:
-            n, low, high, keys = [], [], [], []
-            for text in batch.column("text").cast(pa.binary()):
-                s = shingles(text.as_py(), words, known)
-                n.append(len(s))
-                low.append(int(s.sum(dtype=np.uint64).view(np.int64)))
-                high.append(int(mixed(s).sum(dtype=np.uint64).view(np.int64)))
-                keys.append(mixed((s[None, :] * odd[:, None]).min(axis=1) + odd).view(np.int64) if len(s) else [])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(low, pa.int64()),
-                 pa.array(high, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "low", "high", "keys"])
+            for a, b, s, bounds in shingles(batch.column("text"), words):
+                n = np.diff(bounds)
+                some = n > 0
+                at = bounds[:-1][some]
+                low, high = np.zeros(b - a, np.uint64), np.zeros(b - a, np.uint64)
+                keys = np.empty((len(at), KEYS), np.uint64)
+                if len(at):
+                    low[some] = np.add.reduceat(s, at)
+                    high[some] = np.add.reduceat(mixed(s), at)
+                    for k in range(KEYS):
+                        keys[:, k] = np.minimum.reduceat(s * odd[k], at)
+                ends = np.concatenate([[0], np.cumsum(some) * KEYS]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id")[a:b], pa.array(n, pa.int64()), pa.array(low.view(np.int64)), pa.array(high.view(np.int64)),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(mixed(keys + odd).view(np.int64).ravel()))],
+                    ["doc_id", "n_shingles", "low", "high", "keys"])
 
     return run
 
 
 def _sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
         for batch in batches:
-            held = [shingles(t.as_py(), words, known).tobytes() for t in batch.column("text").cast(pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("cells"),
-                                              pa.array(held, pa.binary())], ["doc_id", "cells", "shingles"])
+            for a, b, s, bounds in shingles(batch.column("text"), words):
+                held = pa.Array.from_buffers(pa.binary(), b - a, [None, pa.array(8 * bounds, pa.int32()).buffers()[1], pa.py_buffer(s)])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[a:b], batch.column("cells")[a:b], held],
+                                                 ["doc_id", "cells", "shingles"])
 
     return run
 

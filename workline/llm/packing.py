@@ -7,14 +7,17 @@ carries a bitmap of the sources and one of the groups of copies in it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workline.llm.ngram_join import near_copy_groups
 from workline.llm.storage import stored
-from workline.llm.words import WORD
+from workline.llm.words import word_counts
 
 #: Words of a sequence.
 CAPACITY = 2048
@@ -75,6 +78,12 @@ def best_fit(sizes: np.ndarray, sources: np.ndarray, copies: np.ndarray, capacit
     return bins, places
 
 
+def _sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with the number of words in place of the text."""
+    for batch in batches:
+        yield batch.drop_columns("text").append_column("size", pa.array(word_counts(batch.column("text"))))
+
+
 def packed_sequences(docs: DataFrame, copies: Column | None = None, capacity: int = CAPACITY, groups: DataFrame | None = None) -> DataFrame:
     """One row per piece: ``doc_id, piece, first_word, n_words, sequence_id, place``.
 
@@ -85,8 +94,8 @@ def packed_sequences(docs: DataFrame, copies: Column | None = None, capacity: in
     Null sources count as one source, repeated rows as copies.
     """
     group = F.xxhash64("text") if copies is None else copies
-    sized = docs.select("doc_id", F.col("source").cast("string").alias("source"), group.alias("copies"),
-                        F.regexp_count("text", F.lit(WORD)).cast("long").alias("size")).where("size > 0")
+    texts = docs.select("doc_id", F.col("source").cast("string").alias("source"), group.alias("copies"), F.col("text").cast("string"))
+    sized = texts.mapInArrow(_sized, texts.drop("text").schema.add("size", "long")).where("size > 0")
     if groups is not None:  # joined here, where texts are already measured and need not move
         sized = sized.join(groups, "copies", "left").withColumn("copies", F.coalesce("component_id", "copies"))
     pieces = stored(sized.select("doc_id", "source", "copies", "size", F.explode(F.sequence(
