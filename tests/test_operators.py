@@ -44,6 +44,23 @@ def test_with_previous_hot_split(spark):
     assert sorted(got.select("k", "id", "prev_d").collect()) == sorted(want.collect())
 
 
+def test_raises_skip_copies_and_keep_rows_without_dates_or_number(spark):
+    import datetime as dt
+    from workline.plans.salary_reports import salary_raises
+    rnd = random.Random(5)
+    day = lambda: rnd.choice([None, *(dt.date(2020, 1, d) for d in range(1, 7))])
+    rows = [(0 if rnd.random() < 0.6 else rnd.choice([None, 1, 2]), rnd.choice([None, 0, 10, 20, 30]), day(), day()) for _ in range(150)]
+    df = spark.createDataFrame(rows + rows[::2], "emp_no long, salary long, from_date date, to_date date")
+    order = lambda r: (r[2] is not None, r[2] or dt.date.min, r[3] is None, r[3] or dt.date.min, r[1])
+    want = []
+    for emp in {r[0] for r in rows}:
+        own = sorted({r for r in rows if r[0] == emp and r[1] is not None}, key=order)
+        want += [(emp, b[2], a[1], b[1]) for a, b in zip(own, own[1:])]
+    for threshold in (20, 100_000):
+        got = salary_raises(df, threshold).select("emp_no", "from_date", "old_salary", "new_salary").collect()
+        assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, want))
+
+
 def test_running_max_before(spark):
     df = spark.createDataFrame(_rows(), "k long, id long, d int, v long")
     got = running_max_before(df, "id", "v", width=32)

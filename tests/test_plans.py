@@ -101,3 +101,8 @@ def test_headcounts_hold_no_row_for_each_year_of_an_employee(spark, root):
 def test_report_sums_read_each_table_once(spark, root):
     t = Tables(spark, root)
     assert _plan(report_sums(t.salaries, t.dept_emp, dt.date(2026, 1, 1))).count("FileScan parquet") == 2
+
+
+def test_raises_need_no_shuffle_for_repeated_rows(spark, root):
+    plan = _plan(JOBS["avg_raise_pct_by_year"](spark, root))
+    assert not re.search(r"hashpartitioning\(emp_no[^)]*salary", plan)

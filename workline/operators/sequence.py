avg_raise_pct_by_year: shuffle salary rows once to find the row before

Symptom: The report shuffled every salary row several times: to drop repeated rows, to count rows per employee, to order them, and to look up the last row of each range.
Evidence: On 8.2 million salary rows (0.06 GB) it wrote 669 MB and read 816 MB of shuffle data and took 928 task seconds a GB; last rows were kept for every employee, though only employees split by day need them.
Fix: with_previous looks up last rows only for employees with very many rows, and sorts without extra key columns. Repeated rows follow each other in the sorted order and are left out there.
Effect: at 1 GB of input CPU 1057 -> 392 s, shuffle 7.40 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.62 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 705 -> 403 MB; at 6 GB of input CPU 5344 -> 1472 s, shuffle 47.64 -> 8.63 GB, spill 0.00 -> 0.00 GB, read 7.73 -> 9.72 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 604 -> 302 MB; with hot keys, at 1 GB of input CPU 1066 -> 498 s, shuffle 7.14 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.69 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 705 -> 370 MB.

@@ -120,28 +120,24 @@ def with_previous(df: DataFrame, key: str, order: list[Column], carry: list[str]
     sub-range is windowed on its own and its first row takes the last row of
     the nearest earlier sub-range.  Other keys use a single range, so a key
     holding a large share of all rows never lands in one window partition.
+    Last rows are looked up for ``hot`` keys only; all others are shuffled once.
     """
-    base = df
-    if hot is not None and split is not None:
-        base = base.join(F.broadcast(hot), key, "left").withColumn(
-            "_sub", F.when(F.col("_hot"), split).otherwise(F.lit(0)).cast("long")).drop("_hot")
-    else:
-        base = base.withColumn("_sub", F.lit(0).cast("long"))
-    okeys = [o.alias(f"_k{i}") for i, o in enumerate(order)]
-    base = base.select("*", *okeys)
-    knames = [f"_k{i}" for i in range(len(order))]
-    w = Window.partitionBy(key, "_sub").orderBy(*knames)
-    inner = base.select("*", F.row_number().over(w).alias("_rn"),
-                        *[F.lag(c).over(w).alias(f"prev_{c}") for c in carry])
-    last = base.groupBy(key, "_sub").agg(
-        F.max(F.struct(*[F.col(k) for k in knames], *[F.col(c).alias(f"_c_{c}") for c in carry])).alias("_last"))
+    before = lambda w: [F.lag(c).over(w).alias(f"prev_{c}") for c in carry]
+    if hot is None or split is None:
+        return df.select("*", *before(Window.partitionBy(key).orderBy(*order)))
+    base = df.join(F.broadcast(hot), key, "left").withColumn(
+        "_sub", F.when(F.col("_hot"), split).otherwise(F.lit(0)).cast("long"))
+    w = Window.partitionBy(key, "_sub").orderBy(*order)
+    inner = base.drop("_hot").select("*", F.row_number().over(w).alias("_rn"), *before(w))
+    last = base.where(F.col("_hot")).groupBy(key, "_sub").agg(
+        F.max(F.struct(*[o.alias(f"_k{i}") for i, o in enumerate(order)],
+                       *[F.col(c).alias(f"_c_{c}") for c in carry])).alias("_last"))
     wb = Window.partitionBy(key).orderBy("_sub")
     bridge = last.select(key, "_sub", F.lag("_last").over(wb).alias("_pl"))
     out = inner.join(bridge, [key, "_sub"], "left")
     first = F.col("_rn") == 1
-    cols = [c for c in df.columns]
-    return out.select(*cols, *[F.when(first, F.col(f"_pl._c_{c}")).otherwise(F.col(f"prev_{c}")).alias(f"prev_{c}")
-                               for c in carry])
+    return out.select(*df.columns, *[F.when(first, F.col(f"_pl._c_{c}")).otherwise(F.col(f"prev_{c}")).alias(f"prev_{c}")
+                                     for c in carry])
 
 
 def day_number(c: str | Column) -> Column:

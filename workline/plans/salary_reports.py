@@ -9,8 +9,9 @@ rows before it reaches a shuffle.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from workline.functions.dates import as_of_date
@@ -312,12 +313,15 @@ def salary_raises(salaries: DataFrame, hot_threshold: int = HOT_KEY_ROWS) -> Dat
     Rows are distinct with a salary, ordered by start, then end (NULL last),
     then salary.  Decreases are negative raises.  The previous row comes from
     a skew-safe lookup, so the pooled record's many rows are split by day.
+    Copies of a row follow each other in this order, so they are left out there
+    instead of being looked for in a shuffle of their own.
     """
-    rows = salaries.where(F.col("salary").isNotNull()).distinct()
+    rows = salaries.where(F.col("salary").isNotNull())
     order = [F.col("from_date"), F.col("to_date").isNull(), F.col("to_date"), F.col("salary")]
-    prev = with_previous(rows, "emp_no", order, ["salary"], hot_keys(rows, "emp_no", hot_threshold),
-                         day_number("from_date"))
-    pairs = prev.where(F.col("prev_salary").isNotNull())
+    value = ["salary", "from_date", "to_date"]
+    prev = with_previous(rows, "emp_no", order, value, hot_keys(rows, "emp_no", hot_threshold), day_number("from_date"))
+    copy = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"prev_{c}")) for c in value])
+    pairs = prev.where(F.col("prev_salary").isNotNull() & ~copy)
     raise_ = F.col("salary") - F.col("prev_salary")
     return pairs.select(
         "emp_no", "from_date", F.col("prev_salary").alias("old_salary"), F.col("salary").alias("new_salary"),
