@@ -104,6 +104,35 @@ def test_overlapping_pairs_both_paths_match_brute_force(spark):
         assert {e: got.get(e, 0) for e in want} == want
 
 
+def test_interval_defects_match_brute_force(spark):
+    import datetime as dt
+    from itertools import combinations
+    from workline.plans.integrity import interval_defects
+    rnd = random.Random(13)
+    base, as_of = dt.date(2020, 1, 1), dt.date(2020, 3, 1)
+    rows = []
+    for _ in range(400):
+        emp = 0 if rnd.random() < 0.4 else rnd.randint(1, 60)
+        start = base + dt.timedelta(days=rnd.randint(0, 90))
+        end = rnd.choice([None, *[start + dt.timedelta(days=rnd.randint(-2, 25))] * 9])
+        rows.append((rnd.choice(["salaries", "titles"]), emp, rnd.choice([None, "a", "b"]), rnd.choice([None, *[start] * 9]), end))
+    rows += rows[::5] + [("titles", 99, None, None, None)]
+    want = {}
+    for key in {r[:2] for r in rows}:
+        own = [r for r in rows if r[:2] == key]
+        once = set(own)
+        dated = [(r[3], r[4]) for r in once if r[3] and r[4]]
+        current = sum(r[4] is not None and r[4] > as_of for r in once)
+        counts = {"REPEATED_ROW": len(own) - len(once), "NULL_TO_DATE": sum(r[4] is None for r in once),
+                  "REVERSED": sum(b < a for a, b in dated), "ZERO_LENGTH": sum(a == b for a, b in dated),
+                  "MULTIPLE_CURRENT": current if current > 1 else 0,
+                  "OVERLAP": sum(a < d and c < b for (a, b), (c, d) in combinations([x for x in dated if x[0] < x[1]], 2))}
+        want.update({(*key, issue): n for issue, n in counts.items() if n})
+    df = spark.createDataFrame(rows, "table_name string, emp_no long, value string, from_date date, to_date date")
+    for threshold in (30, 100_000):
+        assert {tuple(r)[:3]: r.n for r in interval_defects(df, as_of, threshold).collect()} == want
+
+
 def test_position_in_order_hot_path_matches_row_number(spark):
     import datetime as dt
     from workline.operators.sequence import position_in_order

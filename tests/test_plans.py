@@ -7,6 +7,7 @@ import pytest
 
 from registry import jobs
 from workline.operators.temporal import close_rows
+from workline.plans.integrity import interval_defects
 from workline.plans.kept_reports import report_sums
 from workline.plans.maintenance import replay_requests
 from workline.plans.prediction import employee_features
@@ -106,3 +107,13 @@ def test_report_sums_read_each_table_once(spark, root):
 def test_raises_need_no_shuffle_for_repeated_rows(spark, root):
     plan = _plan(JOBS["avg_raise_pct_by_year"](spark, root))
     assert not re.search(r"hashpartitioning\(emp_no[^)]*salary", plan)
+
+
+def test_sound_history_rows_are_not_stored_for_integrity_counts(spark):
+    day = lambda n: dt.date(2020, 1, 1) + dt.timedelta(days=n)
+    sound = [("titles", emp, "Engineer", day(n), day(n + 10)) for emp in range(5) for n in range(0, 100, 10)]
+    history = spark.createDataFrame([*sound, ("titles", 9, "Engineer", day(5), day(1))],
+                                    "table_name string, emp_no long, value string, from_date date, to_date date")
+    found = interval_defects(history)
+    assert [tuple(r) for r in found.collect()] == [("titles", 9, "REVERSED", 1)]
+    assert spark.read.parquet(*found.inputFiles()).count() == 1

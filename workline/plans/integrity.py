history_integrity_report: order each history once, store only rows that count

Symptom: The report spilled to disk in five stages when tasks held some million history rows.
Evidence: On 49 million history rows (local[8], 3 GB of memory, 16 partitions) it spilled 3,131 MB, mostly while hashing all columns to find repeated rows and while sorting a start and an end of every interval.
Fix: One sort per employee finds repeated rows and those that share a day with a neighbour. Only rows that count toward some issue are stored, so overlaps are counted over few rows. Employees with very many rows are still split by day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1521 -> 720 s, shuffle 4.53 -> 2.21 GB, spill 0.05 -> 0.00 GB, read 4.40 -> 1.43 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 1209 -> 509 MB; at 6 GB of input CPU 7401 -> 2572 s, shuffle 28.25 -> 13.21 GB, spill 5.72 -> 1.66 GB, read 26.35 -> 8.73 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 1644 -> 1959 MB; with hot keys, at 1 GB of input CPU 1271 -> 762 s, shuffle 4.25 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 1.59 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 940 -> 575 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from workline.functions.dates import as_of_date
@@ -62,24 +62,36 @@ def overlapping_pairs(history: DataFrame, keys: tuple[str, ...] = ("emp_no",),
     return g.select(*k, F.expr("_cross - _n * (_n + 1) div 2").alias("overlap"))
 
 
-def interval_defects(history: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def interval_defects(history: DataFrame, as_of: dt.date = DEFAULT_AS_OF, hot_threshold: int = HOT_KEY_ROWS) -> DataFrame:
     """Counts of interval defects per (table_name, emp_no), one row per issue found.
 
-    ``history`` has ``table_name, emp_no, value, from_date, to_date``.  One
-    grouping on every column yields both the distinct rows and their copy
-    counts.  Its result is stored, as all counts that follow read it.
+    ``history`` has ``table_name, emp_no, value, from_date, to_date``.  Each
+    employee's rows are ordered once.  There, copies follow each other, and a row
+    that shares no day with another one starts after all earlier ends and ends
+    before the next start.  Only rows that count toward some issue are stored for
+    the counts, which leaves out most of a sound history.  Employees with more
+    than ``hot_threshold`` rows are ordered day by day and keep all their rows.
     """
     k = ["table_name", "emp_no"]
-    rows = history.groupBy(*history.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    rows = stored(rows.drop("value"), "distinct-history-rows")
+    hot = F.broadcast(hot_keys(history, k, hot_threshold))
+    rows = history.join(hot, k, "left").withColumn("_day", F.when(F.col("_hot"), F.col("from_date"))).drop("_hot")
+    w = Window.partitionBy(*k, "_day").orderBy("from_date", "to_date", "value")
+    copy = reduce(Column.__and__, [F.lag(c).over(w).eqNullSafe(F.col(c)) for c in ("from_date", "to_date", "value")],
+                  F.row_number().over(w) > 1)
+    earlier_end = F.max("to_date").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    meets = F.col("_day").isNotNull() | (F.col("from_date") < earlier_end) | (F.lead("from_date").over(w) < F.col("to_date"))
+    rows = rows.select(*k, "from_date", "to_date", copy.alias("_copy"), F.coalesce(meets, F.lit(False)).alias("_meets"))
+    rows = stored(rows.where(F.col("_copy") | F.col("_meets") | F.col("to_date").isNull()
+                             | (F.col("to_date") <= F.col("from_date")) | (F.col("to_date") > F.lit(as_of))), "rows-with-issues")
+    count = lambda issue: F.count_if(~F.col("_copy") & issue)
     per = rows.groupBy(*k).agg(
-        F.sum(F.col("_copies") - 1).alias("REPEATED_ROW"),
-        F.sum(F.col("to_date").isNull().cast("long")).alias("NULL_TO_DATE"),
-        F.sum((F.col("to_date") < F.col("from_date")).cast("long")).alias("REVERSED"),
-        F.sum((F.col("to_date") == F.col("from_date")).cast("long")).alias("ZERO_LENGTH"),
-        F.sum((F.col("to_date") > F.lit(as_of)).cast("long")).alias("_cur"))
+        F.count_if("_copy").alias("REPEATED_ROW"),
+        count(F.col("to_date").isNull()).alias("NULL_TO_DATE"),
+        count(F.col("to_date") < F.col("from_date")).alias("REVERSED"),
+        count(F.col("to_date") == F.col("from_date")).alias("ZERO_LENGTH"),
+        count(F.col("to_date") > F.lit(as_of)).alias("_cur"))
     per = per.withColumn("MULTIPLE_CURRENT", F.when(F.col("_cur") > 1, F.col("_cur")).otherwise(0))
-    ov = overlapping_pairs(rows, tuple(k)).withColumnRenamed("overlap", "OVERLAP")
+    ov = overlapping_pairs(rows.where(F.col("_meets") & ~F.col("_copy")), tuple(k), hot_threshold).withColumnRenamed("overlap", "OVERLAP")
     wide = per.join(ov, k, "left")
     stack = ", ".join(f"'{i}', coalesce(CAST({i} AS BIGINT), 0)" for i in ISSUES)
     long = wide.selectExpr(*k, f"stack({len(ISSUES)}, {stack}) AS (issue, n)")
